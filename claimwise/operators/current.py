@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,9 @@ def bucket_of(key_col: str, buckets: int):
 
 
 def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key: str,
-                      order_col: str, buckets: int = 64) -> None:
+                      order_col: str, buckets: int = 64,
+                      summary: Callable[[DataFrame], DataFrame] | None = None,
+                      summary_dir: str | None = None) -> None:
     """Upsert ``batch`` into a Parquet table partitioned by ``bucket`` of ``key``.
 
     Only the buckets the batch touches are read, merged and rewritten (dynamic
@@ -55,24 +59,40 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
     rows are checkpointed to the shared checkpoint folder before the overwrite, which
     cuts the lineage to the files being replaced; a failed task re-reads the
     checkpoint, not a half-written bucket. Replaying a batch is a no-op.
+
+    ``summary`` maps the merged rows of the touched buckets (with their ``bucket``
+    column) to a small per-bucket summary, rewritten for the same buckets under
+    ``summary_dir``; summing it over buckets gives table-wide figures that stay
+    consistent with the table under replays.
     """
     from claimwise.session import checkpoint_root
     checkpoint_root(spark)
     keyed = batch.withColumn("bucket", bucket_of(key, buckets))
-    try:
-        existing = spark.read.parquet(table_dir)
-    except Exception:  # first write: no table yet
-        existing = None
+    existing = _read_or_none(spark, table_dir)
     if existing is None:
         merged = latest_per_key(keyed, key, order_col)
     else:
-        touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]  # <= buckets ints
+        # The distinct bucket numbers of the batch: at most ``buckets`` small ints.
+        touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
+        if not touched:
+            return
         old = existing.where(F.col("bucket").isin(touched)).select(*keyed.columns)
         merged = merge_latest(old, keyed, key, order_col)
     merged = merged.checkpoint(eager=True)
     (merged.repartition("bucket").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table_dir))
+    if summary is not None and summary_dir is not None:
+        (summary(merged).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("bucket").parquet(summary_dir))
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:  # no table written there yet
+        return None
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:

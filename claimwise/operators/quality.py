@@ -13,19 +13,17 @@ from claimwise.functions.parse import is_amount_violation, is_date_violation
 from claimwise.functions.text import MISSING_TEXT
 
 
-def duplicate_profile(raw: DataFrame, dedupe: Callable[[DataFrame], DataFrame] | None = None,
+def duplicate_profile(raw: DataFrame, key_columns: Iterable[str] | None = None,
                       table_name: str = "table") -> DataFrame:
     """One row: rows before and after dropping exact repeats (NULL equals NULL).
 
-    Both counts come from one aggregation over the rows grouped by their content:
-    rows_before sums the group sizes, rows_after counts the groups.
+    One aggregation over the rows grouped by their content gives both counts:
+    rows_before sums the group sizes, rows_after counts the groups. When the data
+    promises that rows equal on ``key_columns`` are copies, grouping on those
+    columns gives the same counts more cheaply.
     """
-    if dedupe is not None:
-        before = raw.agg(F.count("*").alias("rows_before"))
-        after = dedupe(raw).agg(F.count("*").alias("rows_after"))
-        return before.select(F.lit(table_name).alias("table_name"), "rows_before",
-                             after.scalar().alias("rows_after"))
-    groups = raw.groupBy(*raw.columns).agg(F.count("*").alias("__n"))
+    keys = list(key_columns) if key_columns else raw.columns
+    groups = raw.groupBy(*keys).agg(F.count("*").alias("__n"))
     return groups.agg(F.lit(table_name).alias("table_name"),
                       F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("rows_before"),
                       F.count("*").alias("rows_after"))
