@@ -21,10 +21,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.option("inferSchema", False).csv(path)
 
 
+# Timestamps are written and read with microseconds so they round-trip exactly.
+TIMESTAMP_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+                     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def read_json(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """JSON records (JSON Lines, or a one-line array). Fields are matched by name:
     an absent key gives NULL and extra keys are ignored when ``schema`` is given."""
-    reader = spark.read
+    reader = spark.read.options(**TIMESTAMP_OPTIONS)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
@@ -44,13 +49,13 @@ def _write(df: DataFrame, fmt: str, path: str, mode: str, partition_by=(), **opt
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Replace a folder with headered CSV parts; returns data rows written."""
-    return _write(df, "csv", path, mode, header=True)
+    return _write(df, "csv", path, mode, header=True, **TIMESTAMP_OPTIONS)
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> int:
     """Replace a folder with JSON record files; NULL fields are omitted and read
     back as NULL. Returns rows written."""
-    return _write(df, "json", path, mode)
+    return _write(df, "json", path, mode, **TIMESTAMP_OPTIONS)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> int:
