@@ -38,7 +38,7 @@ def join_subscriber_groups(subscribers: DataFrame, bridge: DataFrame, insurers:
     """
     return (subscribers_with_subgroup(subscribers)
             .join(bridge.select("subgrp_id", "grp_id"), "subgrp_id")
-            .join(insurers.select("grp_id", "grp_name", "grp_type", "premium_written"), "grp_id"))
+            .join(insurers, "grp_id"))
 
 
 def pairs_per_sub_and_type(subscribers: DataFrame, bridge: DataFrame, insurers: DataFrame) -> DataFrame:
