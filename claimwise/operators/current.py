@@ -88,11 +88,14 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
                 .partitionBy("bucket").parquet(summary_dir))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # no table written there yet
-        return None
+    return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:

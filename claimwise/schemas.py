@@ -26,6 +26,31 @@ RAW_CLAIMS_SCHEMA = T.StructType([
     T.StructField("received_at", T.TimestampNTZType()),
 ])
 
+# Raw layouts of every table (DDL text or a StructType), so reads need no
+# schema-inference pass.
+RAW_SCHEMAS = {
+    "claims": RAW_CLAIMS_SCHEMA,
+    "patients": (
+        "patient_id bigint, patient_name string, patient_gender string, "
+        "patient_birth_date string, patient_phone string, disease_name string, city string, "
+        "hospital_id string"),
+    "subscribers": (
+        "sub_id string, first_name string, last_name string, street string, birth_date string, "
+        "gender string, phone string, country string, city string, zip_code string, "
+        "subgrp_id string, elig_ind string, eff_date string, term_date string"),
+    "encounters": (
+        "encounter_id bigint, patient_id bigint, hospital_id string, cashless_flag boolean, "
+        "total_charges decimal(18,2), procedure_name string, procedure_date date"),
+    "subgroups": ("subgrp_id string, subgrp_name string, monthly_premium string"),
+    "diseases": ("subgrp_id string, disease_id bigint, disease_name string"),
+    "hospitals": (
+        "hospital_id string, hospital_name string, city string, state string, country string"),
+    "insurers": (
+        "country string, premium_written string, zipcode string, grp_id string, grp_name string, "
+        "grp_type string, city string, year int"),
+    "group_subgroups": ("subgrp_id string, grp_id string"),
+}
+
 CLAIMS_COLUMNS = ("claim_id", "patient_id", "sub_id", "claim_amount", "claim_date",
                   "claim_status", "claim_type", "disease_name", "received_at")
 PATIENTS_COLUMNS = ("patient_id", "patient_name", "patient_gender", "patient_birth_date",

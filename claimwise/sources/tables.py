@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimwise.schemas import RAW_SCHEMAS
+
 
 def table_path(input_dir: str, name: str) -> str:
     """Location of raw table ``name`` (``<input_dir>/<name>.parquet``)."""
@@ -13,9 +15,12 @@ def table_path(input_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Scan raw table ``name``. Parquet keeps the scan columnar, so projections
-    and filters downstream are pushed into the reader."""
-    return spark.read.parquet(table_path(input_dir, name))
+    """Scan raw table ``name`` with its declared layout (no schema-inference job).
+    Parquet keeps the scan columnar, so projections and filters downstream are
+    pushed into the reader."""
+    schema = RAW_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(input_dir, name))
 
 
 class RawTables:
