@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def labelled(features: DataFrame) -> DataFrame:
                   .when(F.col("claim_status") == "ACCEPTED", 0.0))
 
 
-def rejection_pipeline(max_iter: int = 50, reg: float = 0.001) -> Pipeline:
+def rejection_pipeline(max_iter: int = 30, reg: float = 0.001) -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="claim_type", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
@@ -50,7 +51,7 @@ def train_and_score(features: DataFrame, model_dir: str, holdout_mod: int = 5,
     """Fit on decided claims outside the holdout, save the model to ``model_dir``,
     report the holdout AUC, and return (claim_id, p_rejected) for holdout and
     undecided claims."""
-    data = labelled(features)
+    data = labelled(features).persist(StorageLevel.MEMORY_AND_DISK)
     holdout = F.col("claim_id") % holdout_mod == 0
     train = data.where(F.col("label").isNotNull() & ~holdout)
     model = rejection_pipeline().fit(train)
@@ -64,7 +65,9 @@ def train_and_score(features: DataFrame, model_dir: str, holdout_mod: int = 5,
     log.info("claim rejection model: holdout AUC %.4f, saved to %s", auc, model_dir)
     if report is not None:
         report.update({"holdout_auc": auc, "model_dir": model_dir})
-    return scored.select("claim_id", "p_rejected")
+    out = scored.select("claim_id", "p_rejected").checkpoint(eager=True)
+    data.unpersist()
+    return out
 
 
 def claim_rejection_model(spark: SparkSession, input_dir: str, model_dir: str | None = None,

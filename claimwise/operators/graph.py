@@ -50,19 +50,29 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return spokes.unionByName(hubs).where(F.col("src") != F.col("dst")).distinct()
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Order-free fingerprint of an edge set (count and two hash sums), one aggregate.
+    Equal fingerprints of consecutive rounds mean the edge set stopped changing."""
+    h = F.xxhash64("src", "dst")
+    row = edges.agg(F.count("*"), F.sum(h.cast("decimal(38,0)")),
+                    F.sum(F.hash("dst", "src").cast("decimal(38,0)"))).first()
+    return tuple(row)
+
+
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
                          max_rounds: int = 60) -> DataFrame:
     """(node, component) for every node of ``edges`` (src, dst) and ``vertices``
     (column ``node``): component is the smallest node reachable from it."""
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     current = current.checkpoint(eager=True)
+    signature = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
-        changed = (nxt.join(current, ["src", "dst"], "left_anti").limit(1).count()
-                   + current.join(nxt, ["src", "dst"], "left_anti").limit(1).count())
+        nxt_signature = _signature(nxt)
         current = nxt
-        if changed == 0:
+        if nxt_signature == signature:
             break
+        signature = nxt_signature
     else:
         raise RuntimeError("connected components did not converge")
     labels = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))

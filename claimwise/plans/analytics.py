@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.functions.text import is_present
+from claimwise.operators import cleaning as C
 from claimwise.operators import graph as G
 from claimwise.operators import sketches as S
 from claimwise.operators.quantiles import exact_group_quantiles, rank_within_groups
@@ -23,7 +24,10 @@ def approx_distinct_patients_by_disease(spark: SparkSession, input_dir: str, rsd
     eight patients is 12.5%), so those groups take an exact distinct count: at most
     ``exact_below`` (disease, patient) pairs per small disease, a bounded pass.
     """
-    claims = Inputs(spark, input_dir).claims.select("disease_name", "patient_id")
+    # Distinct counts do not change when exact repeats are kept, so the repeat
+    # removal of the cleaner (a shuffle) is skipped here.
+    claims = C.fill_missing_text(C.typed_claims(Inputs(spark, input_dir).raw("claims"))) \
+        .select("disease_name", "patient_id")
     approx = claims.groupBy("disease_name").agg(
         F.approx_count_distinct("patient_id", rsd).alias("approx"))
     small = approx.where(F.col("approx") < exact_below).select("disease_name")

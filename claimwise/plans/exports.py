@@ -15,7 +15,7 @@ from claimwise.operators import current as CUR
 from claimwise.operators.reference import LOADERS, REFERENCE_TABLE_NAMES
 from claimwise.plans import reports as P
 from claimwise.plans.cleaning import CLEANED_VIEWS_SQL, CURRENT_CLAIMS_SQL
-from claimwise.plans.inputs import Inputs
+from claimwise.plans.inputs import Inputs, StoredInputs
 from claimwise.session import scratch_path
 from claimwise.sources import warehouse as W
 from claimwise.sources.files import read_json, write_csv, write_json, write_parquet
@@ -40,10 +40,9 @@ def export_reports_csv(spark: SparkSession, input_dir: str, output_dir: str | No
     """Write each of the eleven reports to its own headered CSV folder (replacing
     earlier output); one row per report with the data rows written."""
     out = output_dir or scratch_path(spark, "reports_csv")
-    rows = []
-    for name, job in P.ELEVEN_REPORTS:
-        kwargs = {"as_of": as_of} if "as_of" in job.__code__.co_varnames else {}
-        rows.append((name, write_csv(job(spark, input_dir, **kwargs), f"{out}/{name}")))
+    shared = StoredInputs.write(spark, input_dir, scratch_path(spark, "report_inputs"))
+    rows = [(name, write_csv(df, f"{out}/{name}"))
+            for name, df in P.eleven_reports(shared, as_of).items()]
     return spark.createDataFrame(rows, "report string, rows_written bigint")
 
 
@@ -65,14 +64,20 @@ def publish_warehouse(spark: SparkSession, input_dir: str, output_dir: str | Non
         cleaned[REFERENCE_TABLE_NAMES[raw_name]] = LOADERS[raw_name](t.raw(raw_name))
     for table, df in cleaned.items():
         counts.append(("cleaned", table, W.load_table(df, f"{cleaned_db}.{table}")))
-    for name, job in P.ELEVEN_REPORTS:
-        kwargs = {"as_of": as_of} if "as_of" in job.__code__.co_varnames else {}
-        counts.append(("results", name, W.load_table(job(spark, input_dir, **kwargs),
-                                                     f"{results_db}.{name}")))
+    # The reports read the tables just published, so nothing is cleaned twice.
+    published = StoredInputs(spark, input_dir,
+                             lambda name: spark.table(f"{cleaned_db}.{_PUBLISHED[name]}"))
+    for name, df in P.eleven_reports(published, as_of).items():
+        counts.append(("results", name, W.load_table(df, f"{results_db}.{name}")))
     log.info("published %s", counts)
     return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
 
 
+# Published cleaned table of each shared input.
+_PUBLISHED = {"claims": "claims", "patients": "patients", "subscribers": "subscriber",
+              "bridge": "group_subgroup", "insurers": "groups"}
+
+
 def write_claims_by_month(current: DataFrame, table_dir: str) -> int:
     """Write current-state claims partitioned by arrival month. Dynamic partition
     overwrite replaces only the months present in ``current``, so rewriting one

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.operators import cleaning as C
@@ -64,3 +66,49 @@ class Inputs:
     @property
     def subgroups(self) -> DataFrame:
         return R.load_subgroups(self.raw("subgroups"))
+
+
+class StoredInputs(Inputs):
+    """Inputs whose cleaned and loaded tables were written once to a folder.
+
+    Jobs that compute many results from the same cleaned tables (publishing,
+    report exports) clean each table once, write it, and read it back for every
+    result instead of re-cleaning the raw tables per result.
+    """
+
+    CLEANED = ("claims", "patients", "subscribers", "bridge", "insurers")
+
+    def __init__(self, spark: SparkSession, input_dir: str, read: Callable[[str], DataFrame]):
+        super().__init__(spark, input_dir)
+        self._read = read
+
+    @classmethod
+    def write(cls, spark: SparkSession, input_dir: str, folder: str) -> "StoredInputs":
+        """Clean/load the shared tables of ``input_dir`` into ``folder``."""
+        fresh = Inputs(spark, input_dir)
+        for name in cls.CLEANED:
+            getattr(fresh, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+        return cls(spark, input_dir, lambda name: spark.read.parquet(f"{folder}/{name}"))
+
+    def _stored(self, name: str) -> DataFrame:
+        return self._read(name)
+
+    @property
+    def claims(self) -> DataFrame:
+        return self._stored("claims")
+
+    @property
+    def patients(self) -> DataFrame:
+        return self._stored("patients")
+
+    @property
+    def subscribers(self) -> DataFrame:
+        return self._stored("subscribers")
+
+    @property
+    def bridge(self) -> DataFrame:
+        return self._stored("bridge")
+
+    @property
+    def insurers(self) -> DataFrame:
+        return self._stored("insurers")

@@ -88,6 +88,23 @@ ELEVEN_REPORTS = (
 )
 
 
+def eleven_reports(t: Inputs, as_of=AS_OF) -> dict[str, DataFrame]:
+    """The eleven published reports over the tables of ``t`` (lazy plans)."""
+    return {
+        "disease_max_claims": R.disease_max_claims(t.claims),
+        "subscribers_age_lt_30_subgroup": R.subscribers_age_lt_30_subgroup(t.subscribers, as_of),
+        "group_max_subgroups": R.group_max_subgroups(t.bridge),
+        "hospital_most_patients": R.hospital_most_patients(t.patients),
+        "subgroup_most_subscriptions": R.subgroup_most_subscriptions(t.subscribers),
+        "total_rejected_claims": R.total_rejected_claims(t.claims),
+        "city_most_claims": R.city_most_claims(t.claims, t.patients),
+        "policy_type_most_subscribed": R.policy_type_most_subscribed(t.subscribers, t.bridge, t.insurers),
+        "avg_monthly_premium": R.avg_monthly_premium(t.subscribers, t.bridge, t.insurers),
+        "most_profitable_group": R.most_profitable_group(t.insurers),
+        "patients_below_18_cancer": R.patients_below_18_cancer(t.patients, as_of),
+    }
+
+
 # ------------------------------------------------------------------ further reports
 
 def subscribers_by_gender(spark: SparkSession, input_dir: str) -> DataFrame:
