@@ -136,3 +136,18 @@ def test_weighted_pairs_equal_explicit_pairs(spark, subs, bridge, insurers):
                 .agg(F.sum("n").alias("n")).collect()}
     explicit = Counter(r.grp_type for r in PO.join_subscriber_groups(s, b, i).collect())
     assert weighted == dict(explicit)
+
+
+def test_counts_and_claims_patients_join(spark):
+    from claimwise.operators.aggregates import (count_rows_by, count_values_by, count_where,
+                                                join_claims_patients)
+    df = spark.createDataFrame([("a", None), ("a", "NA"), ("a", "x"), ("b", "x")], "k string, v string")
+    assert dict(count_rows_by(df, ["k"]).collect()) == {"a": 3, "b": 1}
+    assert dict(count_values_by(df, ["k"], "v").collect()) == {"a": 2, "b": 1}
+    assert count_where(df.where("false"), F.col("v") == "x").first()[0] == 0
+    claims = spark.createDataFrame([(1, 10, "Flu"), (2, 99, "Flu"), (3, None, "Flu")],
+                                   "claim_id int, patient_id int, disease_name string")
+    patients = spark.createDataFrame([(10, "Cold", "A"), (10, "Cold", "B")],
+                                     "patient_id int, disease_name string, city string")
+    joined = join_claims_patients(claims, patients)
+    assert joined.count() == 2 and {"disease_name", "patient_disease_name"} <= set(joined.columns)
