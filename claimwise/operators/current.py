@@ -49,7 +49,7 @@ def bucket_of(key_col: str, buckets: int):
 
 
 def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key: str,
-                      order_col: str, buckets: int = 64,
+                      order_col: str, buckets: int = 256,
                       summary: Callable[[DataFrame], DataFrame] | None = None,
                       summary_dir: str | None = None) -> None:
     """Upsert ``batch`` into a Parquet table partitioned by ``bucket`` of ``key``.
@@ -79,7 +79,9 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
         old = existing.where(F.col("bucket").isin(touched)).select(*keyed.columns)
         merged = merge_latest(old, keyed, key, order_col)
     merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite")
+    # Rebalance by bucket: files group by bucket, and adaptive execution splits a
+    # large bucket over several tasks instead of writing it from one.
+    (merged.hint("rebalance", "bucket").write.mode("overwrite")
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy("bucket").parquet(table_dir))
     if summary is not None and summary_dir is not None:

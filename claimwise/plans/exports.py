@@ -40,9 +40,11 @@ def export_reports_csv(spark: SparkSession, input_dir: str, output_dir: str | No
     """Write each of the eleven reports to its own headered CSV folder (replacing
     earlier output); one row per report with the data rows written."""
     out = output_dir or scratch_path(spark, "reports_csv")
-    shared = StoredInputs.write(spark, input_dir, scratch_path(spark, "report_inputs"))
+    # Each report reads only the raw columns it needs (one to three per table), so
+    # computing each from the raw folder scans less than materialising the cleaned
+    # tables first.
     rows = [(name, write_csv(df, f"{out}/{name}"))
-            for name, df in P.eleven_reports(shared, as_of).items()]
+            for name, df in P.eleven_reports(Inputs(spark, input_dir), as_of).items()]
     return spark.createDataFrame(rows, "report string, rows_written bigint")
 
 
@@ -83,7 +85,9 @@ def write_claims_by_month(current: DataFrame, table_dir: str) -> int:
     overwrite replaces only the months present in ``current``, so rewriting one
     month leaves the others unchanged."""
     by_month = current.withColumn("month", month_start("received_at"))
-    return write_parquet(by_month.repartition("month"), table_dir, partition_by=("month",))
+    # Rebalance (not repartition) by month: adaptive execution splits a large month
+    # over several tasks and files instead of one task per month.
+    return write_parquet(by_month.hint("rebalance", "month"), table_dir, partition_by=("month",))
 
 
 def read_claims_months(spark: SparkSession, table_dir: str, months=None) -> DataFrame:
@@ -102,7 +106,7 @@ def claims_partitioned_store(spark: SparkSession, input_dir: str, output_dir: st
 
 
 def merge_claims_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame,
-                       buckets: int = 64) -> DataFrame:
+                       buckets: int = 256) -> DataFrame:
     """Upsert a batch of raw claim records into the current-state claims table at
     ``table_dir`` (bucketed by claim_id) and report what changed.
 

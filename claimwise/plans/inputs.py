@@ -69,27 +69,16 @@ class Inputs:
 
 
 class StoredInputs(Inputs):
-    """Inputs whose cleaned and loaded tables were written once to a folder.
-
-    Jobs that compute many results from the same cleaned tables (publishing,
-    report exports) clean each table once, write it, and read it back for every
-    result instead of re-cleaning the raw tables per result.
+    """Inputs whose cleaned and loaded tables are already stored (for instance the
+    tables just published to the warehouse): ``read(name)`` returns the stored
+    ``claims``, ``patients``, ``subscribers``, ``bridge`` or ``insurers`` table, so
+    results computed after a publish read them instead of cleaning again.
     """
 
-    CLEANED = ("claims", "patients", "subscribers", "bridge", "insurers")
-
     def __init__(self, spark: SparkSession, input_dir: str, read: Callable[[str], DataFrame]):
         super().__init__(spark, input_dir)
         self._read = read
 
-    @classmethod
-    def write(cls, spark: SparkSession, input_dir: str, folder: str) -> "StoredInputs":
-        """Clean/load the shared tables of ``input_dir`` into ``folder``."""
-        fresh = Inputs(spark, input_dir)
-        for name in cls.CLEANED:
-            getattr(fresh, name).write.mode("overwrite").parquet(f"{folder}/{name}")
-        return cls(spark, input_dir, lambda name: spark.read.parquet(f"{folder}/{name}"))
-
     def _stored(self, name: str) -> DataFrame:
         return self._read(name)
 

@@ -47,7 +47,7 @@ def disease_counts_per_bucket(merged: DataFrame) -> DataFrame:
 
 def start_claims_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
                         pattern: str = CLAIM_FILES, max_files_per_trigger: int | None = None,
-                        buckets: int = 64, available_now: bool = True):
+                        buckets: int = 256, available_now: bool = True):
     """Start (or resume) the ingest of the feed into the current-state claims table.
 
     Each micro-batch is reduced to its latest version per claim_id, cleaned, and
