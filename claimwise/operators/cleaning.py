@@ -115,18 +115,19 @@ def typed_claims(raw: DataFrame, status_map: Mapping[str, str] = CLAIM_STATUS_MA
 
 
 def clean_claims_unfilled(raw: DataFrame, status_map=CLAIM_STATUS_MAP,
-                          dedupe_on: Iterable[str] | None = ("claim_id", "received_at")) -> DataFrame:
+                          dedupe_on: Iterable[str] | None = None) -> DataFrame:
     """Claims after de-duplication and typing, before NULL text becomes 'NA'.
 
-    Raw claims promise that rows equal in (claim_id, received_at) are copies, so
-    de-duplicating on that key equals whole-row distinct while hashing and
-    comparing two columns instead of nine. Pass ``dedupe_on=None`` for whole rows.
+    Repeats are whole raw rows. Whole-row distinct runs as a hash aggregate keyed
+    on every column; distinct on a key subset would carry the other columns in
+    ``first()`` buffers, which Spark can only run as a sort-based aggregate.
     """
-    return typed_claims(drop_duplicate_rows(raw, dedupe_on), status_map)
+    return typed_claims(drop_duplicate_rows(select_by_name(raw, RAW_CLAIMS_SCHEMA), dedupe_on),
+                        status_map)
 
 
 def clean_claims(raw: DataFrame, status_map=CLAIM_STATUS_MAP,
-                 dedupe_on=("claim_id", "received_at")) -> DataFrame:
+                 dedupe_on: Iterable[str] | None = None) -> DataFrame:
     """Raw claim records -> cleaned claims, one row per surviving raw record.
 
     ``claim_amount`` becomes decimal(18,2) from plain decimal text, ``claim_date`` a
@@ -209,8 +210,8 @@ def clean_group_subgroups(raw: DataFrame, dedupe_after: bool = False) -> DataFra
 
 
 def drop_repeated_encounters(raw: DataFrame) -> DataFrame:
-    """Encounters promise that rows equal in encounter_id are copies."""
-    return drop_duplicate_rows(raw.select(*ENCOUNTERS_COLUMNS), ["encounter_id"])
+    """Encounters without exact repeated rows (a hash aggregate on every column)."""
+    return drop_duplicate_rows(raw.select(*ENCOUNTERS_COLUMNS))
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:
@@ -244,8 +245,7 @@ def typed_group_subgroups(deduped: DataFrame) -> DataFrame:
 # The four cleaned tables, by raw table name: (drop repeats, row-wise typing).
 # A cleaner is ``fill_missing_text(typed(dedupe(raw)))``.
 TABLE_CLEANERS = {
-    "claims": (lambda raw: drop_duplicate_rows(select_by_name(raw, RAW_CLAIMS_SCHEMA),
-                                               ("claim_id", "received_at")),
+    "claims": (lambda raw: drop_duplicate_rows(select_by_name(raw, RAW_CLAIMS_SCHEMA)),
                typed_claims),
     "patients": (lambda raw: drop_duplicate_rows(raw.select(*PATIENTS_COLUMNS)),
                  typed_patients),
