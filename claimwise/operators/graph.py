@@ -59,38 +59,74 @@ def _signature(edges: DataFrame) -> tuple:
     return tuple(row)
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
-                         max_rounds: int = 60) -> DataFrame:
-    """(node, component) for every node of ``edges`` (src, dst) and ``vertices``
-    (column ``node``): component is the smallest node reachable from it."""
-    current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    current = current.checkpoint(eager=True)
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """(node, nid): every distinct node with a 64-bit id in the nodes' sort order,
+    so the smallest id of a group is its smallest node. The sort is range
+    partitioned; the numbering is checkpointed so every later join sees the same ids."""
+    numbered = (nodes.where(F.col("node").isNotNull()).distinct().orderBy("node")
+                .withColumn("nid", F.monotonically_increasing_id()))
+    return numbered.checkpoint(eager=True)
+
+
+def _component_ids(current: DataFrame, max_rounds: int) -> DataFrame:
+    """Large-star / small-star rounds over (src, dst) long ids until the edge set
+    stops changing; returns the converged star edges (node -> smallest id)."""
+    current = current.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     signature = _signature(current)
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint(eager=True)
         nxt_signature = _signature(nxt)
         current = nxt
         if nxt_signature == signature:
-            break
+            return current
         signature = nxt_signature
-    else:
-        raise RuntimeError("connected components did not converge")
-    labels = current.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("component"))
-    nodes = current.select(F.col("dst").alias("node"))
+    raise RuntimeError("connected components did not converge")
+
+
+def _label(numbered: DataFrame, id_edges: DataFrame, max_rounds: int) -> DataFrame:
+    """(node, component) from numbered nodes and edges between their ids."""
+    stars = _component_ids(id_edges, max_rounds)
+    labels = stars.groupBy(F.col("src").alias("nid")).agg(F.min("dst").alias("cid"))
+    names = numbered.select(F.col("nid").alias("cid"), F.col("node").alias("component"))
+    with_label = (numbered.join(labels, "nid", "left")
+                  .select("node", F.coalesce("cid", "nid").alias("cid")))
+    return with_label.join(names, "cid").select("node", "component")
+
+
+def connected_components(edges: DataFrame, vertices: DataFrame | None = None,
+                         max_rounds: int = 60) -> DataFrame:
+    """(node, component) for every node of ``edges`` (src, dst) and ``vertices``
+    (column ``node``): component is the smallest node reachable from it.
+
+    Nodes are numbered once (order-preserving), so every round groups and
+    shuffles 64-bit ids with hash aggregates instead of strings.
+    """
+    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
     if vertices is not None:
         nodes = nodes.unionByName(vertices.select("node"))
-    nodes = nodes.unionByName(current.select(F.col("src").alias("node"))).distinct()
-    return (nodes.join(labels, "node", "left")
-                 .select("node", F.coalesce("component", "node").alias("component")))
+    numbered = _numbered(nodes)
+    ids = numbered.select(F.col("node").alias("__n"), F.col("nid").alias("__id"))
+    id_edges = (edges.join(ids.withColumnRenamed("__n", "src"), "src")
+                     .select(F.col("__id").alias("src"), "dst")
+                     .join(ids.withColumnRenamed("__n", "dst"), "dst")
+                     .select("src", F.col("__id").alias("dst")))
+    return _label(numbered, id_edges, max_rounds)
 
 
-def link_by_shared_values(df: DataFrame, node: str, key_sets: Iterable[Sequence[str]]) -> DataFrame:
+def link_by_shared_values(df: DataFrame, node: str, key_sets: Iterable[Sequence[str]],
+                          max_rounds: int = 60) -> DataFrame:
     """(node, component, size): nodes linked when they share every column of any
-    one key set, taken transitively; ``size`` counts the component's nodes."""
+    one key set, taken transitively; ``size`` counts the component's nodes.
+
+    Records are numbered once; each key set then links every member of a key
+    group to the group's smallest id (a star, never all pairs).
+    """
+    numbered = _numbered(df.select(F.col(node).alias("node")))
+    keyed = df.withColumnRenamed(node, "node").join(numbered, "node")
     edges = None
     for keys in key_sets:
-        part = star_edges(df, node, keys)
+        part = star_edges(keyed, "nid", keys)
         edges = part if edges is None else edges.unionByName(part)
-    comps = connected_components(edges, df.select(F.col(node).alias("node")).distinct())
+    comps = _label(numbered, edges, max_rounds)
     sizes = comps.groupBy("component").agg(F.count("*").alias("size"))
     return comps.join(sizes, "component").select(F.col("node").alias(node), "component", "size")

@@ -136,7 +136,8 @@ def patients_cashless_high_charges(patients: DataFrame, encounters: DataFrame,
                    .agg(F.bool_or(F.col("cashless_flag")).alias("cashless"),
                         F.sum("total_charges").alias("total_charges")))
     kept = per_patient.where(F.col("cashless") & (F.col("total_charges") >= F.lit(at_least)))
-    names = patients.groupBy("patient_id").agg(F.min("patient_name").alias("patient_name"))
+    names = (patients.select("patient_id", "patient_name").join(kept.select("patient_id"), "patient_id", "left_semi")
+             .groupBy("patient_id").agg(F.min("patient_name").alias("patient_name")))
     return (kept.join(names, "patient_id")
                 .select("patient_id", "patient_name",
                         F.col("total_charges").cast("decimal(28,2)").alias("total_charges")))
@@ -196,7 +197,7 @@ def rejection_rate_by_hospital(current: DataFrame, patients: DataFrame, hospital
     home = patients.groupBy("patient_id").agg(F.min("hospital_id").alias("hospital_id"))
     per_hospital = (per_patient.join(home, "patient_id").groupBy("hospital_id")
                     .agg(F.sum("d").alias("decided"), F.sum("r").alias("rejected")))
-    names = hospitals.select("hospital_id", "hospital_name").dropDuplicates(["hospital_id"])
+    names = hospitals.select("hospital_id", "hospital_name")  # hospital_id is unique
     return (per_hospital.join(names, "hospital_id", "left")
             .select("hospital_id", "hospital_name", "decided", "rejected",
                     _rate(F.col("rejected"), F.col("decided")).alias("rate")))
@@ -266,12 +267,15 @@ def claim_versions(claims: DataFrame) -> DataFrame:
     Cleaned claims hold one row per (claim_id, received_at), so the row count per
     claim is the number of distinct arrivals and one plain aggregate suffices.
     """
+    # Statuses travel as small integer codes so the aggregation buffers stay
+    # fixed-width and Spark runs a hash (not sort) aggregate.
+    code = F.xxhash64("claim_status")
     per = claims.groupBy("claim_id").agg(
         F.count("*").alias("versions"),
         F.min("received_at").alias("first_received"),
         F.max("received_at").alias("last_received"),
-        F.min_by("claim_status", "received_at").alias("__first"),
-        F.max_by("claim_status", "received_at").alias("__last"))
+        F.min_by(code, "received_at").alias("__first"),
+        F.max_by(code, "received_at").alias("__last"))
     return (per.where(F.col("versions") >= 2)
                .select("claim_id", "versions", "first_received", "last_received",
                        (F.col("__first") != F.col("__last")).alias("status_changed")))
@@ -297,11 +301,15 @@ def patient_conflicting_records(patients: DataFrame) -> DataFrame:
     """Patient ids with two or more distinct cleaned rows, and which columns differ."""
     cols = [c for c in patients.columns if c != "patient_id"]
     distinct_rows = patients.distinct()
-    aggs = [F.count("*").alias("rows")]
+    # Count distinct rows per id first (a hash aggregate), then compare values only
+    # for the few ids with two or more rows.
+    multi = (distinct_rows.groupBy("patient_id").agg(F.count("*").alias("rows"))
+             .where(F.col("rows") >= 2))
+    aggs = [F.first("rows").alias("rows")]
     for c in cols:
         aggs += [F.min(c).alias(f"__min_{c}"), F.max(c).alias(f"__max_{c}"),
                  F.count(c).alias(f"__cnt_{c}")]
-    per = distinct_rows.groupBy("patient_id").agg(*aggs).where(F.col("rows") >= 2)
+    per = distinct_rows.join(multi, "patient_id").groupBy("patient_id").agg(*aggs)
     flags = [F.when((F.col(f"__min_{c}") != F.col(f"__max_{c}"))
                     | ((F.col(f"__cnt_{c}") > 0) & (F.col(f"__cnt_{c}") < F.col("rows"))),
                     F.lit(c)) for c in sorted(cols)]
@@ -337,7 +345,7 @@ def encounter_charges_by_hospital(encounters: DataFrame, hospitals: DataFrame) -
            .agg(F.count("*").alias("visits"),
                 F.sum("total_charges").cast("decimal(28,2)").alias("charges"),
                 F.count_if(F.col("cashless_flag")).alias("cashless_visits")))
-    names = hospitals.select("hospital_id", "hospital_name").dropDuplicates(["hospital_id"])
+    names = hospitals.select("hospital_id", "hospital_name")  # hospital_id is unique
     return (per.join(names, "hospital_id", "left")
                .select("hospital_id", "hospital_name", "visits", "charges", "cashless_visits"))
 
@@ -390,7 +398,7 @@ def disease_subgroup_claims(current: DataFrame, diseases: DataFrame, subgroups:
     per_subgroup = (mapped.groupBy("subgrp_id")
                     .agg(F.sum("claims").alias("claims"),
                          F.sum("amount").cast("decimal(28,2)").alias("amount")))
-    names = subgroups.select("subgrp_id", "subgrp_name").dropDuplicates(["subgrp_id"])
+    names = subgroups.select("subgrp_id", "subgrp_name")  # subgrp_id is unique
     return (per_subgroup.join(names, "subgrp_id", "left")
             .select("subgrp_id", "subgrp_name", "claims", "amount"))
 
@@ -400,6 +408,6 @@ def eligible_subgroup_subscriptions(subscribers: DataFrame, subgroups: DataFrame
     per = (subscribers.where((F.col("elig_ind") == "Y") & is_present("subgrp_id"))
            .select("subgrp_id", "sub_id").distinct()
            .groupBy("subgrp_id").agg(F.count("*").alias("subscribers")))
-    plans = subgroups.select("subgrp_id", "subgrp_name", "monthly_premium").dropDuplicates(["subgrp_id"])
+    plans = subgroups.select("subgrp_id", "subgrp_name", "monthly_premium")  # subgrp_id is unique
     return (per.join(plans, "subgrp_id", "left")
                .select("subgrp_id", "subgrp_name", "monthly_premium", "subscribers"))
