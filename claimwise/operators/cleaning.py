@@ -114,20 +114,26 @@ def typed_claims(raw: DataFrame, status_map: Mapping[str, str] = CLAIM_STATUS_MA
     )
 
 
+# Raw claims promise that rows equal in these columns are exact copies.
+CLAIM_COPY_KEY = ("claim_id", "received_at")
+
+
 def clean_claims_unfilled(raw: DataFrame, status_map=CLAIM_STATUS_MAP,
-                          dedupe_on: Iterable[str] | None = None) -> DataFrame:
+                          dedupe_on: Iterable[str] | None = CLAIM_COPY_KEY) -> DataFrame:
     """Claims after de-duplication and typing, before NULL text becomes 'NA'.
 
-    Repeats are whole raw rows. Whole-row distinct runs as a hash aggregate keyed
-    on every column; distinct on a key subset would carry the other columns in
-    ``first()`` buffers, which Spark can only run as a sort-based aggregate.
+    Copies share (claim_id, received_at), so de-duplicating on that key equals
+    whole-row distinct, and a query that needs only some claim columns still
+    scans only those (the other columns are pruned through the de-duplication).
+    ``dedupe_on=None`` compares whole rows: a hash aggregate keyed on every
+    column, best when every column is needed anyway (as when writing the table).
     """
     return typed_claims(drop_duplicate_rows(select_by_name(raw, RAW_CLAIMS_SCHEMA), dedupe_on),
                         status_map)
 
 
 def clean_claims(raw: DataFrame, status_map=CLAIM_STATUS_MAP,
-                 dedupe_on: Iterable[str] | None = None) -> DataFrame:
+                 dedupe_on: Iterable[str] | None = CLAIM_COPY_KEY) -> DataFrame:
     """Raw claim records -> cleaned claims, one row per surviving raw record.
 
     ``claim_amount`` becomes decimal(18,2) from plain decimal text, ``claim_date`` a
@@ -209,15 +215,17 @@ def clean_group_subgroups(raw: DataFrame, dedupe_after: bool = False) -> DataFra
     return fill_missing_text(clean_group_subgroups_unfilled(raw, dedupe_after))
 
 
-def drop_repeated_encounters(raw: DataFrame) -> DataFrame:
-    """Encounters without exact repeated rows (a hash aggregate on every column)."""
-    return drop_duplicate_rows(raw.select(*ENCOUNTERS_COLUMNS))
+def drop_repeated_encounters(raw: DataFrame, on: Iterable[str] | None = ("encounter_id",)) -> DataFrame:
+    """Encounters without exact repeated rows. Encounters promise that rows equal in
+    encounter_id are copies, so keying on it lets queries prune unused columns;
+    ``on=None`` compares whole rows (a hash aggregate on every column)."""
+    return drop_duplicate_rows(raw.select(*ENCOUNTERS_COLUMNS), on)
 
 
 def clean_encounters(raw: DataFrame) -> DataFrame:
     """Hospital visits: repeats dropped, procedure and hospital text stripped,
     missing tokens made NULL and then 'NA'; other columns unchanged."""
-    df = drop_repeated_encounters(raw)
+    df = drop_repeated_encounters(raw, on=None)
     text = _clean_text_columns(df, ["hospital_id", "procedure_name"])
     return fill_missing_text(df.withColumns(text)).select(*ENCOUNTERS_COLUMNS)
 
@@ -243,7 +251,8 @@ def typed_group_subgroups(deduped: DataFrame) -> DataFrame:
 
 
 # The four cleaned tables, by raw table name: (drop repeats, row-wise typing).
-# A cleaner is ``fill_missing_text(typed(dedupe(raw)))``.
+# A cleaner is ``fill_missing_text(typed(dedupe(raw)))``. These write or profile
+# every column, so repeats are whole rows (hash aggregate on all columns).
 TABLE_CLEANERS = {
     "claims": (lambda raw: drop_duplicate_rows(select_by_name(raw, RAW_CLAIMS_SCHEMA)),
                typed_claims),
