@@ -411,3 +411,40 @@ def eligible_subgroup_subscriptions(subscribers: DataFrame, subgroups: DataFrame
     plans = subgroups.select("subgrp_id", "subgrp_name", "monthly_premium")  # subgrp_id is unique
     return (per.join(plans, "subgrp_id", "left")
                .select("subgrp_id", "subgrp_name", "monthly_premium", "subscribers"))
+
+
+def disease_cost_summary(current: DataFrame) -> DataFrame:
+    """Per disease: current claims, claims with an amount, total, mean, exact
+    median (linear interpolation) and largest amount.
+
+    The median comes from the range-partitioned group ranks, so the commonest
+    disease is not sorted by one task.
+    """
+    from claimwise.operators.quantiles import exact_group_quantiles
+    base = current.groupBy("disease_name").agg(
+        F.count("*").alias("claims"), F.count("claim_amount").alias("amounts"),
+        F.sum("claim_amount").cast("decimal(28,2)").alias("amount_total"),
+        F.max("claim_amount").alias("amount_max"))
+    medians = exact_group_quantiles(current, "disease_name", "claim_amount", [0.5])
+    return (base.join(medians.select("disease_name", F.col("q0").alias("amount_median")),
+                      "disease_name", "left")
+            .select("disease_name", "claims", "amounts", "amount_total",
+                    F.when(F.col("amounts") > 0, F.col("amount_total").cast("double") / F.col("amounts"))
+                     .alias("amount_mean"),
+                    "amount_median", "amount_max"))
+
+
+def claims_by_hospital_state(current: DataFrame, patients: DataFrame, hospitals: DataFrame) -> DataFrame:
+    """Current claims and claimed amount per state of the patient's hospital (the
+    smallest hospital_id among the patient's cleaned rows); ``hospitals`` is the
+    cleaned directory, so an unknown state is 'NA' and an unknown hospital gives a
+    NULL state."""
+    per_patient = (current.where(F.col("patient_id").isNotNull()).groupBy("patient_id")
+                   .agg(F.count("*").alias("c"), F.sum("claim_amount").alias("a")))
+    home = patients.groupBy("patient_id").agg(F.min("hospital_id").alias("hospital_id"))
+    per_hospital = (per_patient.join(home, "patient_id").groupBy("hospital_id")
+                    .agg(F.sum("c").alias("c"), F.sum("a").alias("a")))
+    states = hospitals.select("hospital_id", "state")  # hospital_id is unique
+    return (per_hospital.join(states, "hospital_id", "left").groupBy("state")
+            .agg(F.count("*").alias("hospitals"), F.sum("c").alias("claims"),
+                 F.sum("a").cast("decimal(28,2)").alias("amount")))

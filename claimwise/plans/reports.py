@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.operators import reports as R
-from claimwise.plans.cleaning import CLEANED_VIEWS_SQL
+from claimwise.plans.cleaning import CLEANED_VIEWS_SQL, HOSPITAL_DIRECTORY_CLEAN_SQL
 from claimwise.plans.inputs import Inputs
 
 AS_OF = R.AS_OF
@@ -224,6 +224,16 @@ def eligible_subgroup_subscriptions(spark: SparkSession, input_dir: str) -> Data
     return R.eligible_subgroup_subscriptions(t.subscribers, t.subgroups)
 
 
+def disease_cost_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    return R.disease_cost_summary(Inputs(spark, input_dir).current_claims)
+
+
+def claims_by_hospital_state(spark: SparkSession, input_dir: str) -> DataFrame:
+    from claimwise.operators.cleaning import clean_hospitals
+    t = Inputs(spark, input_dir)
+    return R.claims_by_hospital_state(t.current_claims, t.patients, clean_hospitals(t.raw("hospitals")))
+
+
 # ------------------------------------------------------------------ SQL statements
 
 def _age(birth: str, as_of: dt.date = AS_OF) -> str:
@@ -447,3 +457,18 @@ ELIGIBLE_SUBGROUP_SUBSCRIPTIONS_SQL = V + """SELECT s.subgrp_id, g.subgrp_name,
 FROM c_subscribers s LEFT JOIN l_subgroups g ON s.subgrp_id = g.subgrp_id
 WHERE s.elig_ind = 'Y' AND s.subgrp_id IS NOT NULL AND s.subgrp_id <> 'NA'
 GROUP BY s.subgrp_id, g.subgrp_name, g.monthly_premium"""
+
+DISEASE_COST_SUMMARY_SQL = V + """SELECT disease_name, count(*) AS claims,
+  count(claim_amount) AS amounts, CAST(sum(claim_amount) AS DECIMAL(28,2)) AS amount_total,
+  sum(claim_amount)::DOUBLE / nullif(count(claim_amount), 0) AS amount_mean,
+  quantile_cont(claim_amount::DOUBLE, 0.5) AS amount_median, max(claim_amount) AS amount_max
+FROM cur_claims GROUP BY disease_name"""
+
+CLAIMS_BY_HOSPITAL_STATE_SQL = V + """, home AS (
+  SELECT patient_id, min(hospital_id) AS hospital_id FROM c_patients GROUP BY patient_id),
+per_hospital AS (
+  SELECT h.hospital_id, count(*) AS c, sum(c.claim_amount) AS a
+  FROM cur_claims c JOIN home h ON c.patient_id = h.patient_id GROUP BY h.hospital_id),
+dir AS (""" + HOSPITAL_DIRECTORY_CLEAN_SQL + """)
+SELECT d.state, count(*) AS hospitals, sum(p.c) AS claims, CAST(sum(p.a) AS DECIMAL(28,2)) AS amount
+FROM per_hospital p LEFT JOIN dir d ON p.hospital_id = d.hospital_id GROUP BY d.state"""
