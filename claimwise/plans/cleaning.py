@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimwise.operators import cleaning as C
 from claimwise.operators.reference import LOADERS, REFERENCE_TABLE_NAMES
+from claimwise.plans.concurrent import run_all
 from claimwise.session import scratch_path
 from claimwise.sources.files import write_parquet
 from claimwise.sources.tables import read_raw
@@ -105,17 +106,17 @@ def hospital_directory_clean(spark: SparkSession, input_dir: str) -> DataFrame:
     return C.clean_hospitals(read_raw(spark, input_dir, "hospitals"))
 
 
-def load_reference_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_reference_tables(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                          max_parallel: int = 4) -> DataFrame:
     """Write insurers, hospitals, diseases and subgroups as typed tables (groups,
     hospital, disease, subgroup) without cleaning; one row per table with the rows
-    written (counted during the write)."""
+    written (counted during the write). The four writes run side by side."""
     out = output_dir or scratch_path(spark, "reference")
-    rows = []
-    for raw_name, loader in LOADERS.items():
-        name = REFERENCE_TABLE_NAMES[raw_name]
-        n = write_parquet(loader(read_raw(spark, input_dir, raw_name)), f"{out}/{name}")
-        rows.append((name, n))
-    return spark.createDataFrame(rows, "table_name string, rows_written bigint")
+    names = [REFERENCE_TABLE_NAMES[raw_name] for raw_name in LOADERS]
+    written = run_all([lambda raw_name=raw_name, loader=loader: write_parquet(
+        loader(read_raw(spark, input_dir, raw_name)), f"{out}/{REFERENCE_TABLE_NAMES[raw_name]}")
+        for raw_name, loader in LOADERS.items()], max_parallel)
+    return spark.createDataFrame(list(zip(names, written)), "table_name string, rows_written bigint")
 
 
 # ---------------------------------------------------------------- SQL statements

@@ -15,6 +15,7 @@ from claimwise.operators import current as CUR
 from claimwise.operators.reference import LOADERS, REFERENCE_TABLE_NAMES
 from claimwise.plans import reports as P
 from claimwise.plans.cleaning import CLEANED_VIEWS_SQL, CURRENT_CLAIMS_SQL
+from claimwise.plans.concurrent import run_all
 from claimwise.plans.inputs import Inputs, StoredInputs
 from claimwise.session import scratch_path
 from claimwise.sources import warehouse as W
@@ -36,20 +37,23 @@ def export_cleaned_claims_json(spark: SparkSession, input_dir: str, output_dir:
 
 
 def export_reports_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                       as_of=P.AS_OF) -> DataFrame:
+                       as_of=P.AS_OF, max_parallel: int = 4) -> DataFrame:
     """Write each of the eleven reports to its own headered CSV folder (replacing
     earlier output); one row per report with the data rows written."""
     out = output_dir or scratch_path(spark, "reports_csv")
     # Each report reads only the raw columns it needs (one to three per table), so
     # computing each from the raw folder scans less than materialising the cleaned
     # tables first.
-    rows = [(name, write_csv(df, f"{out}/{name}"))
-            for name, df in P.eleven_reports(Inputs(spark, input_dir), as_of).items()]
+    reports = P.eleven_reports(Inputs(spark, input_dir), as_of)
+    written = run_all([lambda name=name, df=df: write_csv(df, f"{out}/{name}")
+                       for name, df in reports.items()], max_parallel)
+    rows = list(zip(reports, written))
     return spark.createDataFrame(rows, "report string, rows_written bigint")
 
 
 def publish_warehouse(spark: SparkSession, input_dir: str, output_dir: str | None = None,
-                      as_of=P.AS_OF, cleaned_db: str = "cleaned", results_db: str = "results") -> DataFrame:
+                      as_of=P.AS_OF, cleaned_db: str = "cleaned", results_db: str = "results",
+                      max_parallel: int = 4) -> DataFrame:
     """Raw folder -> cleaned tables -> eleven reports -> typed catalog tables.
 
     Creates both namespaces and the eighteen tables if absent, replaces every
@@ -64,13 +68,16 @@ def publish_warehouse(spark: SparkSession, input_dir: str, output_dir: str | Non
                "group_subgroup": t.bridge}
     for raw_name in ("insurers", "hospitals", "diseases"):
         cleaned[REFERENCE_TABLE_NAMES[raw_name]] = LOADERS[raw_name](t.raw(raw_name))
-    for table, df in cleaned.items():
-        counts.append(("cleaned", table, W.load_table(df, f"{cleaned_db}.{table}")))
+    loaded = run_all([lambda table=table, df=df: W.load_table(df, f"{cleaned_db}.{table}")
+                      for table, df in cleaned.items()], max_parallel)
+    counts += [("cleaned", table, n) for table, n in zip(cleaned, loaded)]
     # The reports read the tables just published, so nothing is cleaned twice.
     published = StoredInputs(spark, input_dir,
                              lambda name: spark.table(f"{cleaned_db}.{_PUBLISHED[name]}"))
-    for name, df in P.eleven_reports(published, as_of).items():
-        counts.append(("results", name, W.load_table(df, f"{results_db}.{name}")))
+    results = P.eleven_reports(published, as_of)
+    loaded = run_all([lambda name=name, df=df: W.load_table(df, f"{results_db}.{name}")
+                      for name, df in results.items()], max_parallel)
+    counts += [("results", name, n) for name, n in zip(results, loaded)]
     log.info("published %s", counts)
     return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
 
