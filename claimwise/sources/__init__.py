@@ -1,5 +1,5 @@
 """Sources and sinks: raw tables, file exports and the typed warehouse."""
 
-from claimwise.sources.tables import RawTables, read_raw, table_path
+from claimwise.sources.tables import read_raw, table_path
 
-__all__ = ["RawTables", "read_raw", "table_path"]
+__all__ = ["read_raw", "table_path"]

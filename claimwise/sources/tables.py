@@ -21,16 +21,3 @@ def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     schema = RAW_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(input_dir, name))
-
-
-class RawTables:
-    """Lazy access to the raw tables of one input folder."""
-
-    def __init__(self, spark: SparkSession, input_dir: str):
-        self.spark = spark
-        self.input_dir = input_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_raw(self.spark, self.input_dir, name)
