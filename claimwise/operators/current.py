@@ -33,7 +33,8 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str, order_col: str)
 def merge_stats(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """One row: batch keys new to the target (inserted), batch keys already in it
     (updated), and the number of keys after the merge (total). One full outer join
-    of the distinct keys of both sides."""
+    of the distinct keys of both sides; for a bucketed table prefer
+    ``bucketed_merge_stats``, which reads only the buckets the batch touches."""
     tkeys = target.select(key).distinct().withColumn("__t", F.lit(True))
     bkeys = batch.select(key).distinct().withColumn("__b", F.lit(True))
     both = tkeys.join(bkeys, key, "full")
@@ -43,6 +44,30 @@ def merge_stats(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         F.count("*").alias("total"))
 
 
+def bucketed_merge_stats(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
+                         buckets: int) -> tuple[int, int, int]:
+    """(inserted, updated, total) for upserting ``batch`` into the bucketed
+    current-state table at ``table_dir``.
+
+    A batch key can only match target keys of its own bucket, so the target is
+    read with a bucket filter (partition pruning) and joined on keys; the table's
+    row count (one row per key) comes from the Parquet footers.
+    """
+    bkeys = (batch.select(key).distinct()
+             .withColumn("bucket", bucket_of(key, buckets)))
+    if not path_exists(spark, table_dir):
+        inserted = bkeys.count()
+        return inserted, 0, inserted
+    table = spark.read.parquet(table_dir)
+    touched = [r.bucket for r in bkeys.select("bucket").distinct().collect()]  # <= buckets ints
+    tkeys = table.where(F.col("bucket").isin(touched)).select(key, "bucket")
+    row = (bkeys.join(tkeys.withColumn("__t", F.lit(True)), [key, "bucket"], "left")
+           .agg(F.count_if(F.col("__t").isNull()).alias("inserted"),
+                F.count_if(F.col("__t")).alias("updated")).first())
+    total = table.count() + row.inserted
+    return row.inserted, row.updated, total
+
+
 def bucket_of(key_col: str, buckets: int):
     """Stable bucket number of a key, used to partition stored current-state tables."""
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")

@@ -118,15 +118,14 @@ def merge_claims_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame
     ``table_dir`` (bucketed by claim_id) and report what changed.
 
     The batch is reduced to its latest version per claim_id and cleaned; the
-    statistics (inserted, updated, total) are taken against the table before the
-    merge, then only the touched buckets are rewritten. Merging the same batch
-    again changes nothing in the table.
+    statistics (inserted, updated, total) are taken against the touched buckets of
+    the table before the merge, then only those buckets are rewritten. Merging the
+    same batch again changes nothing in the table.
     """
     batch = C.current_claims(batch_raw)
-    target = CUR.read_current_table(spark, table_dir)
-    stats = CUR.merge_stats(target, batch, "claim_id").first()
+    stats = CUR.bucketed_merge_stats(spark, table_dir, batch, "claim_id", buckets)
     CUR.upsert_into_table(spark, batch, table_dir, "claim_id", "received_at", buckets)
-    return spark.createDataFrame([tuple(stats)], "inserted bigint, updated bigint, total bigint")
+    return spark.createDataFrame([stats], "inserted bigint, updated bigint, total bigint")
 
 
 # ---------------------------------------------------------------- SQL statements
