@@ -15,8 +15,14 @@ from claimwise.models import rejection, segments
 from claimwise.plans import analytics as A
 from claimwise.plans.inputs import Inputs
 
+from conftest import data_root
 
-def test_approx_distinct_patients_within_bounds(spark, sf_mid):
+MID_AND_ODD = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+
+
+@MID_AND_ODD
+def test_approx_distinct_patients_within_bounds(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     t = Inputs(spark, sf_mid)
     exact = dict(t.claims.groupBy("disease_name").agg(F.countDistinct("patient_id")).collect())
     got = dict(A.approx_distinct_patients_by_disease(spark, sf_mid).collect())
@@ -26,7 +32,9 @@ def test_approx_distinct_patients_within_bounds(spark, sf_mid):
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
 
 
-def test_percentiles_are_present_values_near_exact_rank(spark, sf_mid):
+@MID_AND_ODD
+def test_percentiles_are_present_values_near_exact_rank(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     cur = Inputs(spark, sf_mid).current_claims
     amounts = {}
     for r in cur.where(F.col("claim_amount").isNotNull()).select("claim_type", "claim_amount").collect():
@@ -43,7 +51,9 @@ def test_percentiles_are_present_values_near_exact_rank(spark, sf_mid):
             assert lo - 0.01 * n <= q * n <= hi + 1 + 0.01 * n
 
 
-def test_heavy_hitters_contract(spark, sf_mid):
+@MID_AND_ODD
+def test_heavy_hitters_bounds_on_claims(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     claims = Inputs(spark, sf_mid).claims
     n = claims.count()
     exact = dict(claims.groupBy("disease_name").count().collect())
@@ -52,7 +62,9 @@ def test_heavy_hitters_contract(spark, sf_mid):
     assert all(exact[d] >= 0.009 * n and abs(exact[d] - e) <= 0.001 * n for d, e in got.items())
 
 
-def test_audit_sample_contract(spark, sf_mid):
+@MID_AND_ODD
+def test_audit_sample_rules(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     cur = Inputs(spark, sf_mid).current_claims
     sizes = dict(cur.groupBy("claim_type").count().collect())
     a = A.claim_audit_sample(spark, sf_mid, seed=9).collect()
@@ -97,7 +109,9 @@ def test_identity_resolution_links_exact_matches(spark, sf_mid):
         assert persons[f"P:{m.patient_id}"] == persons[f"S:{m.sub_id}"]
 
 
-def test_policy_history_versions(spark, sf_mid):
+@MID_AND_ODD
+def test_policy_history_versions(spark, folder):
+    sf_mid = os.path.join(data_root(), folder)
     hist = A.subscriber_policy_history(spark, sf_mid)
     subs = Inputs(spark, sf_mid).subscribers.distinct()
     assert hist.count() == subs.count()
