@@ -57,7 +57,7 @@ def claim_amount_percentiles(spark: SparkSession, input_dir: str, accuracy: int
 def heavy_hitter_diseases(spark: SparkSession, input_dir: str, share: float = 0.01) -> DataFrame:
     """Diseases with at least ``share`` of the cleaned claim rows, from one
     bounded-memory Misra-Gries pass."""
-    return S.heavy_hitters(Inputs(spark, input_dir).claims, "disease_name", share)
+    return S.heavy_hitters(Inputs(spark, input_dir).claims_columns("disease_name"), "disease_name", share)
 
 
 def claim_audit_sample(spark: SparkSession, input_dir: str, fraction: float = 0.01,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimwise.operators import cleaning as C
 from claimwise.operators import reference as R
+from claimwise.schemas import RAW_CLAIMS_SCHEMA
 from claimwise.sources.tables import read_raw
 
 
@@ -30,6 +31,20 @@ class Inputs:
     def claims(self) -> DataFrame:
         return C.clean_claims(self.raw("claims"))
 
+    def claims_columns(self, *columns: str) -> DataFrame:
+        """Cleaned claims restricted to ``columns`` (cleaned names).
+
+        Copies share (claim_id, received_at), so distinct over those two plus the
+        raw columns behind ``columns`` removes exactly the repeats. Every column
+        is then a grouping key (a hash aggregate) and the scan reads only those
+        raw columns.
+        """
+        raw_of = {"claim_status": "claim_or_rejected"}
+        needed = ["claim_id", "received_at"] + [raw_of.get(c, c) for c in columns
+                                                if c not in ("claim_id", "received_at")]
+        raw = C.select_by_name(self.raw("claims"), RAW_CLAIMS_SCHEMA).select(*needed).distinct()
+        return C.fill_missing_text(C.typed_claims(raw)).select(*columns)
+
     @property
     def current_claims(self) -> DataFrame:
         return C.current_claims(self.raw("claims"))

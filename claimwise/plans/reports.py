@@ -24,7 +24,7 @@ AS_OF = R.AS_OF
 # ------------------------------------------------------------------ the eleven reports
 
 def disease_max_claims(spark: SparkSession, input_dir: str) -> DataFrame:
-    return R.disease_max_claims(Inputs(spark, input_dir).claims)
+    return R.disease_max_claims(Inputs(spark, input_dir).claims_columns("disease_name"))
 
 
 def subscribers_age_lt_30_subgroup(spark: SparkSession, input_dir: str, as_of=AS_OF,
@@ -45,12 +45,12 @@ def subgroup_most_subscriptions(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def total_rejected_claims(spark: SparkSession, input_dir: str) -> DataFrame:
-    return R.total_rejected_claims(Inputs(spark, input_dir).claims)
+    return R.total_rejected_claims(Inputs(spark, input_dir).claims_columns("claim_status"))
 
 
 def city_most_claims(spark: SparkSession, input_dir: str) -> DataFrame:
     t = Inputs(spark, input_dir)
-    return R.city_most_claims(t.claims, t.patients)
+    return R.city_most_claims(t.claims_columns("patient_id"), t.patients)
 
 
 def policy_type_most_subscribed(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def avg_plan_premium_per_subscriber(spark: SparkSession, input_dir: str) -> Data
 
 
 def disease_claim_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
-    return R.disease_claim_ranking(Inputs(spark, input_dir).claims)
+    return R.disease_claim_ranking(Inputs(spark, input_dir).claims_columns("disease_name"))
 
 
 def claims_preview(spark: SparkSession, input_dir: str, n: int = 20) -> DataFrame:
@@ -171,11 +171,13 @@ def insurer_subscriber_exposure(spark: SparkSession, input_dir: str) -> DataFram
 
 def claims_without_subscriber(spark: SparkSession, input_dir: str) -> DataFrame:
     t = Inputs(spark, input_dir)
-    return R.claims_without_subscriber(t.claims, t.subscribers)
+    return R.claims_without_subscriber(t.claims_columns("claim_id", "received_at", "sub_id"),
+                                       t.subscribers)
 
 
 def claim_versions(spark: SparkSession, input_dir: str) -> DataFrame:
-    return R.claim_versions(Inputs(spark, input_dir).claims)
+    return R.claim_versions(
+        Inputs(spark, input_dir).claims_columns("claim_id", "received_at", "claim_status"))
 
 
 def patient_subscriber_match(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -196,7 +198,8 @@ def age_band_distribution(spark: SparkSession, input_dir: str, as_of=AS_OF) -> D
 
 
 def late_claim_arrivals(spark: SparkSession, input_dir: str, days: int = 120) -> DataFrame:
-    return R.late_claim_arrivals(Inputs(spark, input_dir).claims, days)
+    return R.late_claim_arrivals(
+        Inputs(spark, input_dir).claims_columns("claim_date", "received_at"), days)
 
 
 def encounter_charges_by_hospital(spark: SparkSession, input_dir: str) -> DataFrame:
