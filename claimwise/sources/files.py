@@ -59,4 +59,8 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=()) -> int:
+    """Write Parquet; with ``partition_by``, an overwrite replaces only the
+    partitions present in ``df`` (dynamic partition overwrite)."""
+    if partition_by:
+        return _write(df, "parquet", path, mode, partition_by, partitionOverwriteMode="dynamic")
     return _write(df, "parquet", path, mode, partition_by)
