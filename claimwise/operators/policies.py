@@ -21,14 +21,15 @@ def subscribers_with_subgroup(subscribers: DataFrame) -> DataFrame:
     return subscribers.where(is_present("subgrp_id"))
 
 
-def weighted_pairs(subscribers: DataFrame, bridge: DataFrame, insurers: DataFrame) -> DataFrame:
-    """(subgrp_id, grp_id, grp_type, premium_written, n): each row stands for ``n``
+def weighted_pairs(subscribers: DataFrame, bridge: DataFrame, insurers: DataFrame,
+                   insurer_columns=("grp_type", "premium_written")) -> DataFrame:
+    """(subgrp_id, grp_id, *insurer_columns, n): each row stands for ``n``
     identical subscriber-insurer pairs."""
     per_subgroup = (subscribers_with_subgroup(subscribers)
                     .groupBy("subgrp_id").agg(F.count("*").alias("n")))
     return (per_subgroup
             .join(bridge.select("subgrp_id", "grp_id"), "subgrp_id")
-            .join(insurers.select("grp_id", "grp_type", "premium_written"), "grp_id"))
+            .join(insurers.select("grp_id", *insurer_columns), "grp_id"))
 
 
 def join_subscriber_groups(subscribers: DataFrame, bridge: DataFrame, insurers: DataFrame) -> DataFrame:

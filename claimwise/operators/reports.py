@@ -242,9 +242,7 @@ def subscribers_active_on_date(subscribers: DataFrame, on="2024-06-30") -> DataF
 def insurer_subscriber_exposure(subscribers: DataFrame, bridge: DataFrame, insurers: DataFrame) -> DataFrame:
     """Per insurer: subscriber pairs reaching it, and the distinct subgroups they come through."""
     pairs = weighted_pairs(subscribers, bridge.select("subgrp_id", "grp_id").distinct(),
-                           insurers.select("grp_id", F.lit(None).alias("grp_type"),
-                                           F.lit(None).alias("premium_written"))
-                           .dropDuplicates(["grp_id"]))
+                           insurers.select("grp_id").distinct(), insurer_columns=())
     return (pairs.groupBy("grp_id")
             .agg(F.sum("n").alias("subscribers"),
                  F.count_distinct("subgrp_id").alias("subgroups")))

@@ -34,3 +34,20 @@ def test_scan_is_pruned_to_used_columns(spark, sf_small):
     text = "\n".join(claims_scan)
     assert "disease_name" not in text or "patients" in text
     assert "claim_amount" not in text
+
+
+@pytest.mark.parametrize("name", ["city_most_claims", "policy_type_most_subscribed",
+                                  "disease_claim_ranking", "claims_by_insurer_type"])
+def test_results_do_not_depend_on_partitioning(spark, sf_small, name):
+    from conftest import rows_of_spark, same_rows
+    job = getattr(reports, name)
+    base = rows_of_spark(job(spark, sf_small))
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        for parts, adaptive in (("3", "false"), ("17", "true")):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            assert same_rows(rows_of_spark(job(spark, sf_small)), base)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
