@@ -55,7 +55,7 @@ def bucketed_merge_stats(spark: SparkSession, table_dir: str, batch: DataFrame,
     """
     bkeys = (batch.select(key).distinct()
              .withColumn("bucket", bucket_of(key, buckets)))
-    if not path_exists(spark, table_dir):
+    if not table_exists(spark, table_dir):
         inserted = bkeys.count()
         return inserted, 0, inserted
     table = spark.read.parquet(table_dir)
@@ -92,6 +92,7 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
     """
     from claimwise.session import checkpoint_root
     checkpoint_root(spark)
+    buckets = table_buckets(spark, table_dir, buckets)
     keyed = batch.withColumn("bucket", bucket_of(key, buckets))
     existing = _read_or_none(spark, table_dir)
     if existing is None:
@@ -115,14 +116,37 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
                 .partitionBy("bucket").parquet(summary_dir))
 
 
+def table_buckets(spark: SparkSession, table_dir: str, default: int) -> int:
+    """The bucket count of the table at ``table_dir``: the one stored when the table
+    was first written (in ``_bucketing``, which Parquet readers skip), else
+    ``default``, which is then stored. A key must always map to the same bucket,
+    so a table keeps its count for life."""
+    marker = f"{table_dir}/_bucketing"
+    if path_exists(spark, marker):
+        return int(spark.read.json(marker).first()["buckets"])
+    spark.createDataFrame([(default,)], "buckets int").coalesce(1).write.mode("overwrite").json(marker)
+    return default
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def table_exists(spark: SparkSession, table_dir: str) -> bool:
+    """Whether the table holds data: its folder has an entry that is not hidden
+    (hidden names start with ``_`` or ``.``, like the bucketing marker)."""
+    if not path_exists(spark, table_dir):
+        return False
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return any(not st.getPath().getName().startswith(("_", "."))
+               for st in fs.listStatus(jpath))
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if path_exists(spark, path) else None
+    return spark.read.parquet(path) if table_exists(spark, path) else None
 
 
 def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:

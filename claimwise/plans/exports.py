@@ -123,6 +123,7 @@ def merge_claims_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame
     same batch again changes nothing in the table.
     """
     batch = C.current_claims(batch_raw)
+    buckets = CUR.table_buckets(spark, table_dir, buckets)
     stats = CUR.bucketed_merge_stats(spark, table_dir, batch, "claim_id", buckets)
     CUR.upsert_into_table(spark, batch, table_dir, "claim_id", "received_at", buckets)
     return spark.createDataFrame([stats], "inserted bigint, updated bigint, total bigint")

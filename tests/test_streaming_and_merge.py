@@ -111,3 +111,16 @@ def test_older_version_arriving_late_is_ignored(spark):
     CUR.upsert_into_table(spark, C.current_claims(new), table, "claim_id", "received_at")
     CUR.upsert_into_table(spark, C.current_claims(old), table, "claim_id", "received_at")
     assert CUR.read_current_table(spark, table).first().claim_status == "REJECTED"
+
+
+def test_table_keeps_its_bucket_count(spark):
+    schema = "claim_id bigint, claim_or_rejected string, received_at timestamp_ntz"
+    rows = spark.createDataFrame([(i, "Y", None) for i in range(50)], schema).withColumn(
+        "received_at", F.lit("2024-05-01 00:00:00").cast("timestamp_ntz"))
+    table = tempfile.mkdtemp(prefix="buckets-") + "/t"
+    CUR.upsert_into_table(spark, C.current_claims(rows), table, "claim_id", "received_at", buckets=8)
+    later = rows.withColumn("received_at", F.lit("2024-06-01 00:00:00").cast("timestamp_ntz"))
+    CUR.upsert_into_table(spark, C.current_claims(later), table, "claim_id", "received_at", buckets=64)
+    out = CUR.read_current_table(spark, table)
+    assert out.count() == 50 and out.select("claim_id").distinct().count() == 50
+    assert spark.read.parquet(table).select("bucket").distinct().count() <= 8
