@@ -151,3 +151,27 @@ def test_counts_and_claims_patients_join(spark):
                                      "patient_id int, disease_name string, city string")
     joined = join_claims_patients(claims, patients)
     assert joined.count() == 2 and {"disease_name", "patient_disease_name"} <= set(joined.columns)
+
+
+def test_type2_history_snapshots(spark):
+    import datetime as dt
+
+    from claimwise.operators.history import apply_snapshot, start_history
+    schema = "sub_id string, term_date date, city string"
+    day1, day2 = dt.date(2024, 1, 1), dt.date(2024, 6, 1)
+    first = spark.createDataFrame([("S1", dt.date(2025, 1, 1), "A"), ("S2", None, "B"),
+                                   ("S3", dt.date(2026, 1, 1), "C")], schema)
+    second = spark.createDataFrame([("S1", dt.date(2025, 6, 30), "A"), ("S2", None, "B"),
+                                    ("S4", None, "D")], schema)
+    hist = start_history(first, "sub_id", ["term_date", "city"], day1)
+    hist = apply_snapshot(hist, second, "sub_id", ["term_date", "city"], day2)
+    rows = sorted((r.sub_id, r.term_date, r.valid_from, r.valid_to, r.is_current) for r in hist.collect())
+    assert rows == [
+        ("S1", dt.date(2025, 1, 1), day1, day2, False),
+        ("S1", dt.date(2025, 6, 30), day2, None, True),
+        ("S2", None, day1, None, True),
+        ("S3", dt.date(2026, 1, 1), day1, day2, False),
+        ("S4", None, day2, None, True),
+    ]
+    again = apply_snapshot(hist, second, "sub_id", ["term_date", "city"], day2)
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in hist.collect())
