@@ -122,7 +122,9 @@ def merge_claims_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame
     the table before the merge, then only those buckets are rewritten. Merging the
     same batch again changes nothing in the table.
     """
-    batch = C.current_claims(batch_raw)
+    # The cleaned latest batch is used twice (statistics, then the upsert), so it
+    # is checkpointed once instead of being recomputed from the raw records.
+    batch = C.current_claims(batch_raw).checkpoint(eager=True)
     buckets = CUR.table_buckets(spark, table_dir, buckets)
     stats = CUR.bucketed_merge_stats(spark, table_dir, batch, "claim_id", buckets)
     CUR.upsert_into_table(spark, batch, table_dir, "claim_id", "received_at", buckets)

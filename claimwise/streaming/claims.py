@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,11 +61,16 @@ def start_claims_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     counts_dir = os.path.join(state_dir, "disease_counts")
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
-        if batch_df.isEmpty():
-            return
-        latest = C.current_claims(batch_df)
-        CUR.upsert_into_table(batch_df.sparkSession, latest, table_dir, "claim_id",
-                              "received_at", buckets, disease_counts_per_bucket, counts_dir)
+        # The micro-batch is read by several actions (bucket list, merge), so it is
+        # kept once instead of re-reading its source files for each.
+        latest = C.current_claims(batch_df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if latest.isEmpty():
+                return
+            CUR.upsert_into_table(batch_df.sparkSession, latest, table_dir, "claim_id",
+                                  "received_at", buckets, disease_counts_per_bucket, counts_dir)
+        finally:
+            latest.unpersist()
 
     stream = claims_stream(spark, landing_dir, pattern, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(apply)
