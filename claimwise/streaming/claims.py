@@ -135,3 +135,6 @@ FROM (SELECT DISTINCT claim_id, received_at, claim_or_rejected FROM claims) d GR
 
 RUNNING_DISEASE_CLAIM_COUNTS_SQL = f"""WITH cur AS ({CURRENT_CLAIMS_SQL})
 SELECT disease_name, count(*) AS claims FROM cur GROUP BY disease_name"""
+
+# The final current-state table equals the latest cleaned version per claim_id.
+CLAIMS_STREAM_INGEST_SQL = CURRENT_CLAIMS_SQL
