@@ -175,3 +175,15 @@ def test_type2_history_snapshots(spark):
     ]
     again = apply_snapshot(hist, second, "sub_id", ["term_date", "city"], day2)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in hist.collect())
+
+
+def test_ordering_first_rows_and_global_figures(spark):
+    from claimwise.operators.ranking import first_rows, global_avg, global_max, sort_descending
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", None)], "k string, n int")
+    assert [r.k for r in sort_descending(df.where("n is not null"), "n", ["k"]).collect()] == ["c", "a", "b"]
+    assert [r.k for r in first_rows(df, 2, ["k"]).collect()] == ["a", "b"]
+    assert global_max(df, "n", "m").first().m == 5
+    assert global_avg(df, "n", "a").first().a == pytest.approx(3.0)
+    empty = df.where("false")
+    assert global_max(empty, "n", "m").first().m is None
+    assert global_avg(empty, "n", "a").first().a is None
