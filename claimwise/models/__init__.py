@@ -1,0 +1 @@
+"""Spark ML models over claims and patients."""
