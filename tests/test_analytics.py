@@ -125,3 +125,26 @@ def test_claim_networks_are_rings_of_ties(spark, sf_mid, min_shared):
     rings = A.suspicious_claim_networks(spark, sf_mid, min_shared=min_shared).collect()
     assert all(r.members == r.subscribers + r.patients and r.members >= 3 for r in rings)
     assert all(0 < r.density <= 1 for r in rings)
+
+
+def test_identity_resolution_fuzzy_links(spark):
+    """Made-up people: spelling and phone-format variants of one person link; a
+    namesake with another birth date and phone does not."""
+    folder = tempfile.mkdtemp(prefix="identity-")
+    patients = spark.createDataFrame([
+        (1, "Jon", "Male", "1980-02-03", "+00 0123456789", "Flu", "C1", "H1"),
+        (2, "Maria", "Female", "1990-01-01", "+00 0999999999", "Flu", "C1", "H1")],
+        "patient_id bigint, patient_name string, patient_gender string, patient_birth_date string, "
+        "patient_phone string, disease_name string, city string, hospital_id string")
+    subs = spark.createDataFrame([
+        ("SUBID1", "John", "0123-456-789", "1980-02-03"),
+        ("SUBID2", "Maria", "+00 0111111111", "1975-05-05")],
+        "sub_id string, first_name string, phone string, birth_date string")
+    for c in ("last_name", "street", "gender", "country", "city", "zip_code", "subgrp_id",
+              "elig_ind", "eff_date", "term_date"):
+        subs = subs.withColumn(c, F.lit(None).cast("string"))
+    patients.write.parquet(os.path.join(folder, "patients.parquet"))
+    subs.write.parquet(os.path.join(folder, "subscribers.parquet"))
+    persons = {r.record_id: r.person_id for r in A.person_identity_resolution(spark, folder).collect()}
+    assert persons["P:1"] == persons["S:SUBID1"]
+    assert persons["P:2"] != persons["S:SUBID2"]
