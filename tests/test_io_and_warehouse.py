@@ -99,3 +99,13 @@ def test_month_store_rewrites_one_month_only(spark, sf_small):
              .withColumnRenamed("count", "rows").collect()}
     assert after[months[0]] == 1
     assert all(after[m] == counts[m] for m in months[1:])
+
+
+def test_report_csv_export_replaces_and_counts_rows(spark, sf_small):
+    out = tempfile.mkdtemp(prefix="reports-csv-")
+    first = dict(exports.export_reports_csv(spark, sf_small, out).collect())
+    second = dict(exports.export_reports_csv(spark, sf_small, out).collect())
+    assert first == second and len(first) == 11
+    for name, n in second.items():
+        back = spark.read.option("header", True).csv(os.path.join(out, name))
+        assert back.count() == n
