@@ -167,38 +167,44 @@ def same_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, like: np.
                for lo, hi in chunks(lengths))
 
 
-BLOCK_SCHEMA = "block long, id long, codes array<int>, shard int, slots array<int>, words array<binary>"
+def packed(**columns: pa.Array) -> bytes:
+    """Columns as one compressed value, which Spark moves and stores as it is."""
+    batch, out = pa.record_batch(columns), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def unpacked(value: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value).read_next_batch()
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values))
+
+
+#: Rows without a shard hold a block's documents, the others its words of one shard.
+BLOCKS = "block long, shard int, data binary"
 
 
 def _split(path: str, shards: int):
     """Documents as word numbers, and each block's distinct words dealt to shards."""
-    schema = pa.schema([("block", pa.int64()), ("id", pa.int64()), ("codes", pa.list_(pa.int32())),
-                        ("shard", pa.int32()), ("slots", pa.list_(pa.int32())), ("words", pa.list_(pa.binary()))])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         special = list(vocabulary(path).special)
         for batch in batches:
             data, offsets = flat_bytes(batch["text"])
             for lo, hi in chunks(np.diff(offsets), BLOCK_BYTES):
                 codes, counts, words = numbered_words(data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], special)
-                block = uuid.uuid4().int >> 65
-                ends = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
-                n = hi - lo
-                none = lambda kind, size: pa.nulls(size, kind)
-                yield pa.record_batch([
-                    pa.array(np.full(n, block)), batch["id"].slice(lo, n),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(codes.astype(np.int32))),
-                    none(schema.field(3).type, n), none(schema.field(4).type, n), none(schema.field(5).type, n)], schema=schema)
-                table = pa.array(words, pa.binary())
                 shard = np.array([zlib.crc32(w) % shards for w in words], np.int32)
-                order = np.argsort(shard, kind="stable").astype(np.int32)
+                slots = np.argsort(shard, kind="stable").astype(np.int32)
                 used, sizes = np.unique(shard, return_counts=True)
-                cuts = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-                n = len(used)
-                yield pa.record_batch([
-                    pa.array(np.full(n, block)), none(pa.int64(), n), none(schema.field(2).type, n), pa.array(used),
-                    pa.ListArray.from_arrays(cuts, pa.array(order)),
-                    pa.ListArray.from_arrays(cuts, table.take(pa.array(order)))], schema=schema)
+                table = pa.array(words, pa.binary())
+                rows = [packed(id=batch["id"].slice(lo, hi - lo), codes=lists(codes.astype(np.int32), counts))]
+                for own in np.split(slots, np.cumsum(sizes)[:-1]) if len(words) else ():
+                    rows.append(packed(slots=pa.array(own), words=table.take(pa.array(own))))
+                yield pa.record_batch([pa.array(np.full(len(rows), uuid.uuid4().int >> 65)),
+                                       pa.array([None, *used.tolist()], pa.int32()), pa.array(rows, pa.binary())],
+                                      ["block", "shard", "data"])
     return run
 
 
@@ -208,18 +214,18 @@ def _encode(path: str):
         vocab = vocabulary(path)
         known: dict[bytes, list[int]] = {}
         for batch in batches:
-            sizes, ids = [], []
-            for words in batch["words"]:
+            rows = []
+            for value in batch["data"]:
+                own = unpacked(value.as_buffer())
                 found = []
-                for word in words.values.to_pylist():
+                for word in own["words"].to_pylist():
                     tokens = known.get(word)
                     if tokens is None:
                         tokens = known[word] = vocab.encode_word(word)
                     found.append(tokens)
-                sizes.append(np.array([len(x) for x in found], np.int32))
-                ids.append(np.array([i for x in found for i in x], np.int32))
-            yield pa.record_batch([batch["block"], batch["slots"], pa.array(sizes, pa.list_(pa.int32())),
-                                   pa.array(ids, pa.list_(pa.int32()))], ["block", "slots", "sizes", "ids"])
+                ids = np.array([i for tokens in found for i in tokens], np.int32)
+                rows.append(packed(slots=own["slots"], ids=lists(ids, np.array([len(tokens) for tokens in found]))))
+            yield pa.record_batch([batch["block"], pa.array(rows, pa.binary())], ["block", "data"])
     return run
 
 
@@ -235,32 +241,33 @@ def encoded_documents(docs: DataFrame, tokenizer: str, summary: Callable, schema
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     name = f"word_blocks_{uuid.uuid4().hex[:12]}"
-    (texts.mapInArrow(_split(tokenizer, shards), BLOCK_SCHEMA)
-     .write.bucketBy(shards, "block").option("compression", "zstd").option("path", scratch_path(spark, "word-blocks"))
+    (texts.mapInArrow(_split(tokenizer, shards), BLOCKS)
+     .write.bucketBy(shards, "block").option("compression", "none").option("path", scratch_path(spark, "word-blocks"))
      .saveAsTable(name))
     blocks = spark.table(name)
-    ids = (blocks.where("words is not null").select("shard", "block", "slots", "words").repartition(shards, "shard")
-           .select("block", "slots", "words")
-           .mapInArrow(_encode(tokenizer), "block long, slots array<int>, sizes array<int>, ids array<int>"))
+    ids = (blocks.where("shard is not null").repartition(shards, "shard").select("block", "data")
+           .mapInArrow(_encode(tokenizer), "block long, data binary"))
 
     def joined(texts: pa.Table, words: pa.Table) -> pa.Table:
-        flat = lambda column: np.concatenate([np.empty(0, np.int32), *(c.flatten().to_numpy() for c in column.chunks)])
-        slots, sizes, tokens = flat(words["slots"]), flat(words["sizes"]).astype(np.int64), flat(words["ids"])
+        parts = [unpacked(value.as_buffer()) for value in words["data"]]
+        slots = np.concatenate([np.empty(0, np.int64), *(part["slots"].to_numpy() for part in parts)]).astype(np.int64)
+        sizes = np.concatenate([np.empty(0, np.int64), *(part["ids"].value_lengths().to_numpy() for part in parts)])
+        tokens = np.concatenate([np.empty(0, np.int32), *(part["ids"].flatten().to_numpy() for part in parts)])
         starts, lengths = np.empty(len(slots), np.int64), np.empty(len(slots), np.int64)
         starts[slots], lengths[slots] = np.cumsum(sizes) - sizes, sizes
         out = []
-        for batch in texts.to_batches():
-            counts = batch["codes"].value_lengths().to_numpy()
-            codes = batch["codes"].flatten().to_numpy()
+        for value in texts["data"]:
+            block = unpacked(value.as_buffer())
+            counts, codes = block["codes"].value_lengths().to_numpy(), block["codes"].flatten().to_numpy()
             word_ends = np.concatenate(([0], np.cumsum(counts)))
-            for lo, hi in chunks(counts, 1 << 19):
+            for lo, hi in chunks(counts, 1 << 18):
                 part = codes[word_ends[lo]:word_ends[hi]]
-                token_ends = np.concatenate(([0], np.cumsum(lengths[part])))
-                out.append(summary(batch["id"].slice(lo, hi - lo), tokens[gathered(starts[part], lengths[part])],
+                token_ends = np.concatenate(([0], np.cumsum(lengths[part]))).astype(np.int64)
+                out.append(summary(block["id"].slice(lo, hi - lo), tokens[gathered(starts[part], lengths[part])],
                                    token_ends[word_ends[lo:hi + 1] - word_ends[lo]]))
         return pa.Table.from_batches(out)
 
-    stored = blocks.where("codes is not null").select("block", "id", "codes")
+    stored = blocks.where("shard is null").select("block", "data")
     return stored.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(joined, schema)
 
 
