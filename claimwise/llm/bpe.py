@@ -29,7 +29,8 @@ from claimwise.llm.arrays import chunks, flat_bytes, gathered, mixed, prefix_has
 from claimwise.llm.tables import documents
 from claimwise.session import scratch_path
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
+COMPRESSION_LEVEL = 4
 
 #: The split pattern of the vocabulary. word_starts() finds the same words.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -170,7 +171,8 @@ def same_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, like: np.
 def packed(**columns: pa.Array) -> bytes:
     """Columns as one compressed value, which Spark moves and stores as it is."""
     batch, out = pa.record_batch(columns), pa.BufferOutputStream()
-    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    codec = pa.Codec("zstd", compression_level=COMPRESSION_LEVEL)
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as writer:
         writer.write_batch(batch)
     return out.getvalue().to_pybytes()
 
@@ -180,7 +182,8 @@ def unpacked(value: bytes) -> pa.RecordBatch:
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)), pa.array(values))
+    ends = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
 
 
 #: Rows without a shard hold a block's documents, the others its words of one shard.
@@ -212,6 +215,7 @@ def _encode(path: str):
     """Encodes each distinct word of a shard once, for all blocks that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(path)
+        small = np.min_scalar_type(len(vocab.piece_lengths))
         known: dict[bytes, list[int]] = {}
         for batch in batches:
             rows = []
@@ -223,7 +227,7 @@ def _encode(path: str):
                     if tokens is None:
                         tokens = known[word] = vocab.encode_word(word)
                     found.append(tokens)
-                ids = np.array([i for tokens in found for i in tokens], np.int32)
+                ids = np.array([i for tokens in found for i in tokens], small)
                 rows.append(packed(slots=own["slots"], ids=lists(ids, np.array([len(tokens) for tokens in found]))))
             yield pa.record_batch([batch["block"], pa.array(rows, pa.binary())], ["block", "data"])
     return run
@@ -252,7 +256,7 @@ def encoded_documents(docs: DataFrame, tokenizer: str, summary: Callable, schema
         parts = [unpacked(value.as_buffer()) for value in words["data"]]
         slots = np.concatenate([np.empty(0, np.int64), *(part["slots"].to_numpy() for part in parts)]).astype(np.int64)
         sizes = np.concatenate([np.empty(0, np.int64), *(part["ids"].value_lengths().to_numpy() for part in parts)])
-        tokens = np.concatenate([np.empty(0, np.int32), *(part["ids"].flatten().to_numpy() for part in parts)])
+        tokens = np.concatenate([np.empty(0, np.uint8), *(part["ids"].flatten().to_numpy() for part in parts)])
         starts, lengths = np.empty(len(slots), np.int64), np.empty(len(slots), np.int64)
         starts[slots], lengths[slots] = np.cumsum(sizes) - sizes, sizes
         out = []
