@@ -29,7 +29,7 @@ from claimwise.llm.arrays import chunks, flat_bytes, gathered, mixed, prefix_has
 from claimwise.llm.tables import documents
 from claimwise.session import scratch_path
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 24 << 20
 COMPRESSION_LEVEL = 4
 
 #: The split pattern of the vocabulary. word_starts() finds the same words.
