@@ -32,6 +32,7 @@ GRAM = 64
 #: Fragments of one anchor up to which they are sorted together.
 MAX_TOGETHER = 20_000
 SORT_BYTES = 2 << 20
+SORT_SUFFIXES = 200_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH,
@@ -126,11 +127,18 @@ def _verified(data: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np
 
 
 def repeated_starts(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
-    """Which strings, of ``length`` bytes from ``starts`` on, occur again in their group."""
-    repeated = np.zeros(len(starts), bool)
-    if not len(starts):
-        return repeated
+    """Which strings, of ``length`` bytes from ``starts`` on, occur again in their group;
+    strings of a group stand together. Sorts some groups at a time."""
     sums = prefix_hashes(data)
+    edges = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group)) if len(group) else group
+    found = [_repeated(data, sums, starts[edges[lo - 1] if lo else 0:edges[hi - 1]],
+                       group[edges[lo - 1] if lo else 0:edges[hi - 1]], length)
+             for lo, hi in chunks(np.diff(edges, prepend=0), SORT_SUFFIXES)]
+    return np.concatenate([np.empty(0, bool), *found])
+
+
+def _repeated(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    repeated = np.zeros(len(starts), bool)
     order = sorted_suffixes(data, sums, starts, group, length)
     a, b = order[:-1], order[1:]
     near = np.flatnonzero(group[a] == group[b])
@@ -248,6 +256,12 @@ def _repeats(length: int):
                     cut = int(np.searchsorted(keys, keys[-1]))
                     if cut:
                         yield close(rows.slice(0, cut).combine_chunks())
+                    elif size >= MAX_TOGETHER * 2 * length:
+                        # So many rows of a key are single strings, equal ones side by side:
+                        # the last row says whether the next one repeats it.
+                        yield close(rows)
+                        cut = len(keys) - 1
+                    if cut:
                         held = rows.slice(cut).combine_chunks().to_batches()
                         size = sum(x["fragment"].nbytes for x in held)
         if held:
@@ -272,7 +286,8 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
      .saveAsTable(name))
     texts = spark.table(name)
     keys = texts.select("tid", "text").mapInArrow(_anchor_keys(length), "tid long, key long")
-    again = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, so that the join below can split a key that very many texts share.
+    again = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
     wanted = (keys.join(again, "key").groupBy("tid")
               .agg(F.collect_set(F.struct("key", (F.col("n") > MAX_TOGETHER).alias("common"))).alias("wanted")))
     fragments = texts.select("tid", "text").join(wanted, "tid").mapInArrow(
