@@ -25,9 +25,13 @@ from claimwise.operators.ranking import competition_rank, top_k_with_ties, top_w
 AS_OF = dt.date(2025, 1, 1)
 
 
-def _round_money(col):
-    """Round half up to two places and publish as decimal(18,2)."""
-    return F.round(col, 2).cast("decimal(18,2)")
+def _mean_money(total, n):
+    """``total`` / ``n`` rounded half up once, from whole cents: a plain division
+    would round to six places first."""
+    double, cents = 2 * n.cast("decimal(19,0)"), (total * 100).cast("decimal(36,0)")
+    doubled = (2 * cents + n).cast("decimal(37,0)")
+    whole = ((doubled - doubled % double) / double).cast("decimal(20,0)")
+    return (whole / 100).cast("decimal(18,2)")
 
 
 def _rate(rejected, decided):
@@ -96,7 +100,7 @@ def avg_monthly_premium(subscribers: DataFrame, bridge: DataFrame, insurers: Dat
     """One row: mean premium_written over the pairs with a premium (weighted by n)."""
     pairs = weighted_pairs(subscribers, bridge, insurers).where(F.col("premium_written").isNotNull())
     total = F.sum(F.col("n") * F.col("premium_written"))
-    return pairs.agg(_round_money(total / F.sum("n")).alias("average_monthly_premium"))
+    return pairs.agg(_mean_money(total, F.sum("n")).alias("average_monthly_premium"))
 
 
 def most_profitable_group(insurers: DataFrame) -> DataFrame:
@@ -163,7 +167,7 @@ def avg_plan_premium_per_subscriber(subscribers: DataFrame, subgroups: DataFrame
     per_subgroup = subscribers.groupBy("subgrp_id").agg(F.count("*").alias("n"))
     priced = (per_subgroup.join(subgroups.where(F.col("monthly_premium").isNotNull())
                                 .select("subgrp_id", "monthly_premium"), "subgrp_id"))
-    return priced.agg(_round_money(F.sum(F.col("n") * F.col("monthly_premium")) / F.sum("n"))
+    return priced.agg(_mean_money(F.sum(F.col("n") * F.col("monthly_premium")), F.sum("n"))
                       .alias("average_monthly_premium"))
 
 

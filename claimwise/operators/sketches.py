@@ -45,7 +45,8 @@ def heavy_hitters(df: DataFrame, column: str, share: float = 0.01, k: int = 2000
     """
     items = df.select(F.col(column).cast("string").alias("item"))
     sketch = items.mapInPandas(_misra_gries(k), "item string, count bigint, is_total boolean")
-    merged = sketch.groupBy("item", "is_total").agg(F.sum("count").alias("count"))
+    # The flag is an aggregate, so both uses below share one aggregation and one pass.
+    merged = sketch.groupBy("item").agg(F.sum("count").alias("count"), F.max("is_total").alias("is_total"))
     n = merged.where(F.col("is_total")).agg(F.sum("count")).scalar()
     bound = 1.0 / (k + 1)
     threshold = n * F.lit(share - bound)
@@ -60,16 +61,13 @@ def uniform_hash(seed: int, *cols: str):
 
 
 def stratified_sample(df: DataFrame, stratum: str, key: str, fraction: float, seed: int = 17,
-                      at_least_one: bool = True) -> DataFrame:
+                      one_from: int = 100) -> DataFrame:
     """Each row is kept independently with probability ``fraction`` by a hash of
-    (seed, key), so the same seed gives the same rows on any partitioning. With
-    ``at_least_one`` every stratum also keeps its row with the smallest hash, so
-    a stratum is never left empty."""
+    (seed, key), so the same seed gives the same rows on any partitioning. A stratum
+    of at least ``one_from`` rows also keeps its row with the smallest hash, so it is
+    never left empty."""
     u = df.withColumn("__u", uniform_hash(seed, key))
-    kept = F.col("__u") < fraction
-    if at_least_one:
-        lowest = u.groupBy(stratum).agg(F.min("__u").alias("__min"))
-        u = u.join(lowest, stratum, "left")
-        kept = kept | (F.col("__u") == F.col("__min"))
-        return u.where(kept).drop("__u", "__min")
-    return u.where(kept).drop("__u")
+    lowest = (u.groupBy(stratum).agg(F.min("__u").alias("__min"), F.count("*").alias("__n"))
+              .where(F.col("__n") >= one_from).drop("__n"))
+    kept = (F.col("__u") < fraction) | F.coalesce(F.col("__u") == F.col("__min"), F.lit(False))
+    return u.join(lowest, stratum, "left").where(kept).drop("__u", "__min")

@@ -15,30 +15,13 @@ from claimwise.plans.cleaning import CLEANED_VIEWS_SQL
 from claimwise.plans.inputs import Inputs
 
 
-def approx_distinct_patients_by_disease(spark: SparkSession, input_dir: str, rsd: float = 0.01,
-                                        exact_below: int = 1000) -> DataFrame:
-    """Distinct patients per disease: HyperLogLog++ (relative sd ``rsd``), with
-    diseases estimated below ``exact_below`` patients counted exactly.
-
-    HLL's relative error is worst for tiny sets (one register collision among
-    eight patients is 12.5%), so those groups take an exact distinct count: at most
-    ``exact_below`` (disease, patient) pairs per small disease, a bounded pass.
-    """
-    # Distinct counts do not change when exact repeats are kept, so the repeat
-    # removal of the cleaner (a shuffle) is skipped here.
-    claims = C.fill_missing_text(C.typed_claims(Inputs(spark, input_dir).raw("claims"))) \
-        .select("disease_name", "patient_id")
-    approx = claims.groupBy("disease_name").agg(
-        F.approx_count_distinct("patient_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("disease_name")
-    exact = (claims.where(F.col("patient_id").isNotNull())
-             .join(small, "disease_name", "left_semi").distinct()
-             .groupBy("disease_name").agg(F.count("*").alias("exact")))
-    return (approx.join(small.withColumn("__small", F.lit(True)), "disease_name", "left")
-            .join(exact, "disease_name", "left")
-            .select("disease_name",
-                    F.when(F.col("__small"), F.coalesce("exact", F.lit(0)))
-                     .otherwise(F.col("approx")).cast("bigint").alias("patients")))
+def approx_distinct_patients_by_disease(spark: SparkSession, input_dir: str, lg_buckets: int = 14) -> DataFrame:
+    """Distinct patients per disease from one HyperLogLog sketch each, which counts
+    small sets almost exactly and large ones within about 1%."""
+    # Repeated claims do not change distinct counts, so they are not removed first.
+    claims = C.fill_missing_text(C.typed_claims(Inputs(spark, input_dir).raw("claims")))
+    patients = F.hll_sketch_estimate(F.hll_sketch_agg("patient_id", lg_buckets))
+    return claims.groupBy("disease_name").agg(F.coalesce(patients, F.lit(0)).cast("bigint").alias("patients"))
 
 
 def claim_amount_percentiles(spark: SparkSession, input_dir: str, accuracy: int = 10000) -> DataFrame:

@@ -86,17 +86,17 @@ CLEANED_DDL = {
 }
 
 RESULTS_DDL = {
-    "disease_max_claims": "disease_name VARCHAR(255), total_claims INT",
+    "disease_max_claims": "disease_name VARCHAR(255), total_claims BIGINT",
     "subscribers_age_lt_30_subgroup": """sub_id VARCHAR(50), first_name VARCHAR(100),
         last_name VARCHAR(100), street VARCHAR(1000), birth_date DATE, gender VARCHAR(20),
         phone VARCHAR(50), country VARCHAR(100), city VARCHAR(100), zip_code VARCHAR(20),
         subgrp_id VARCHAR(50), elig_ind VARCHAR(10), eff_date DATE, term_date DATE, age INT""",
-    "group_max_subgroups": "grp_id VARCHAR(50), total_subgroups INT",
-    "hospital_most_patients": "hospital_id VARCHAR(50), total_patients INT",
-    "subgroup_most_subscriptions": "subgrp_id VARCHAR(50), total_subscriptions INT",
-    "total_rejected_claims": "total_rejected_claims INT",
-    "city_most_claims": "city VARCHAR(100), total_claims INT",
-    "policy_type_most_subscribed": "grp_type VARCHAR(50), total_subscriptions INT",
+    "group_max_subgroups": "grp_id VARCHAR(50), total_subgroups BIGINT",
+    "hospital_most_patients": "hospital_id VARCHAR(50), total_patients BIGINT",
+    "subgroup_most_subscriptions": "subgrp_id VARCHAR(50), total_subscriptions BIGINT",
+    "total_rejected_claims": "total_rejected_claims BIGINT",
+    "city_most_claims": "city VARCHAR(100), total_claims BIGINT",
+    "policy_type_most_subscribed": "grp_type VARCHAR(50), total_subscriptions BIGINT",
     "avg_monthly_premium": "average_monthly_premium DECIMAL(18,2)",
     "most_profitable_group": """grp_id VARCHAR(50), grp_name VARCHAR(255), grp_type VARCHAR(50),
         premium_written DECIMAL(18,2)""",

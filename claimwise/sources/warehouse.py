@@ -20,12 +20,14 @@ def create_warehouse(spark: SparkSession, location: str, cleaned_db: str = "clea
                      results_db: str = "results",
                      cleaned_ddl: Mapping[str, str] = CLEANED_DDL,
                      results_ddl: Mapping[str, str] = RESULTS_DDL) -> None:
-    """Create both namespaces and all their tables if absent, under ``location``."""
+    """Create both namespaces and all their tables if absent; tables that exist are
+    pointed at ``location``, and what they held elsewhere stays where it is."""
     for db, ddl in ((cleaned_db, cleaned_ddl), (results_db, results_ddl)):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}/{db}'")
         for table, columns in ddl.items():
             spark.sql(f"CREATE TABLE IF NOT EXISTS {db}.{table} ({columns}) USING parquet "
                       f"LOCATION '{location}/{db}/{table}'")
+            spark.sql(f"ALTER TABLE {db}.{table} SET LOCATION '{location}/{db}/{table}'")
 
 
 def load_table(df: DataFrame, table: str, overwrite: bool = True) -> int:
@@ -48,10 +50,6 @@ def load_csv_by_position(spark: SparkSession, path: str, table: str, overwrite:
 
 def load_json_by_name(spark: SparkSession, path: str, table: str, overwrite: bool = True) -> int:
     """Bulk-load JSON records into a typed table, matching keys to column names:
-    an absent key gives NULL, extra keys are ignored."""
-    target = spark.table(table).schema
-    raw = spark.read.json(path)
-    present = set(raw.columns)
-    typed = raw.select([(F.col(f.name).cast(f.dataType) if f.name in present
-                         else F.lit(None).cast(f.dataType)).alias(f.name) for f in target.fields])
-    return load_table(typed, table, overwrite)
+    an absent key gives NULL, extra keys are ignored. Values are read with the
+    table's types, so amounts keep all their digits."""
+    return load_table(spark.read.schema(spark.table(table).schema).json(path), table, overwrite)

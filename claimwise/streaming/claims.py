@@ -26,10 +26,11 @@ CLAIM_FILES = "claims*.parquet"
 def claims_stream(spark: SparkSession, landing_dir: str, pattern: str = CLAIM_FILES,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw claims feed as a streaming DataFrame with a fixed schema."""
-    reader = spark.readStream.schema(RAW_CLAIMS_SCHEMA).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(RAW_CLAIMS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    # The pattern names files or folders of part files, so it belongs in the path.
+    return reader.parquet(f"{landing_dir}/{pattern}")
 
 
 def _run(query_builder, available_now: bool = True):

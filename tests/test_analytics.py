@@ -15,7 +15,7 @@ from claimwise.models import rejection, segments
 from claimwise.plans import analytics as A
 from claimwise.plans.inputs import Inputs
 
-from conftest import data_root
+from result_comparison import data_root
 
 MID_AND_ODD = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 

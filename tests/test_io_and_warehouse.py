@@ -13,7 +13,7 @@ from claimwise.plans import exports
 from claimwise.sources import files
 from claimwise.sources import warehouse as W
 
-from conftest import rows_of_spark, same_rows
+from result_comparison import rows_of_spark, same_rows
 
 
 def _write_text(folder, name, text):
@@ -60,7 +60,7 @@ def test_warehouse_publish_twice_gives_same_contents(spark, sf_small):
     assert first.count() == 18
     for table, rows in snapshot.items():
         assert same_rows(rows_of_spark(spark.table(f"wh_c.{table}")), rows)
-    assert spark.table("wh_r.city_most_claims").schema["total_claims"].dataType.typeName() == "integer"
+    assert spark.table("wh_r.city_most_claims").schema["total_claims"].dataType.typeName() == "long"
 
 
 def test_text_longer_than_declared_width_fails_the_load(spark):

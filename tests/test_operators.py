@@ -66,8 +66,8 @@ def test_heavy_hitters_bounds(spark):
 def test_stratified_sample_is_reproducible_and_never_empty(spark):
     df = spark.createDataFrame([(i, f"t{i % 4}" if i < 4000 else "small") for i in range(4005)],
                                "id bigint, t string")
-    a = S.stratified_sample(df, "t", "id", 0.01, seed=1)
-    b = S.stratified_sample(df.repartition(7), "t", "id", 0.01, seed=1)
+    a = S.stratified_sample(df, "t", "id", 0.01, seed=1, one_from=1)
+    b = S.stratified_sample(df.repartition(7), "t", "id", 0.01, seed=1, one_from=1)
     assert sorted(r.id for r in a.collect()) == sorted(r.id for r in b.collect())
     counts = Counter(r.t for r in a.collect())
     assert counts["small"] >= 1

@@ -39,7 +39,7 @@ def test_scan_is_pruned_to_used_columns(spark, sf_small):
 @pytest.mark.parametrize("name", ["city_most_claims", "policy_type_most_subscribed",
                                   "disease_claim_ranking", "claims_by_insurer_type"])
 def test_results_do_not_depend_on_partitioning(spark, sf_small, name):
-    from conftest import rows_of_spark, same_rows
+    from result_comparison import rows_of_spark, same_rows
     job = getattr(reports, name)
     base = rows_of_spark(job(spark, sf_small))
     before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}

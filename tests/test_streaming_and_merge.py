@@ -14,7 +14,7 @@ from claimwise.operators import current as CUR
 from claimwise.plans.exports import merge_claims_batch
 from claimwise.streaming import claims as SC
 
-from conftest import rows_of_spark, same_rows
+from result_comparison import rows_of_spark, same_rows
 
 
 def _landing(spark, sf_small, parts=4):
