@@ -23,6 +23,9 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_HOST_FAILURE_RATE = 0.5
+#: The prior counts for at least so many documents.
+MIN_PRIOR_DOCUMENTS = 10.0
+MAX_BROADCAST_HOSTS = 1_000_000
 SYMBOLS = [b"#", b"*", b"$", b"%", b"&", b"|", b"<", b">"]
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -83,11 +86,18 @@ def host_verdicts(failures: DataFrame, max_rate: float = MAX_HOST_FAILURE_RATE)
     mean, variance, noise = hosts.agg(F.avg(rate), F.var_pop(rate), F.avg(1 / F.col("documents"))).first()
     mean = min(max(mean or 0.0, 1e-6), 1 - 1e-6)
     spread = max((variance or 0.0) - mean * (1 - mean) * (noise or 0.0), 1e-6)
-    strength = max(mean * (1 - mean) / spread - 1, 1.0)
+    strength = max(mean * (1 - mean) / spread - 1, MIN_PRIOR_DOCUMENTS)
     shrunk = (F.col("failed") + mean * strength) / (F.col("documents") + strength)
     return hosts.withColumn("failure_rate", shrunk).withColumn("rejected", shrunk > max_rate)
 
 
+def rejected_hosts(failures: DataFrame) -> DataFrame:
+    """(host, rejected) of the hosts to reject. So few that every worker can hold them
+    are broadcast, which leaves the documents where they are; more are joined by shuffling."""
+    hosts = written(host_verdicts(failures).where("rejected").select("host", "rejected"), "rejected-hosts")
+    return F.broadcast(hosts) if hosts.count() <= MAX_BROADCAST_HOSTS else hosts
+
+
 def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                      host_column: str = "source") -> DataFrame:
     """One row per document: its id, the measures, base_failed and kept.
@@ -96,20 +106,19 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
     an empty table gives no rows; other columns are ignored.
     """
     judged = written(with_measures(docs, {"id": id_column, "host": host_column}, text_column), "rule-measures")
-    hosts = host_verdicts(judged.select("host", F.col("__failed").alias("failed")))
-    return (judged.join(hosts.where("rejected").select("host", "rejected"), "host", "left")
+    hosts = rejected_hosts(judged.select("host", F.col("__failed").alias("failed")))
+    return (judged.join(hosts, "host", "left")
             .select(F.col("id").alias(id_column), "__measures.*", F.col("__failed").alias("base_failed"),
                     (~F.col("__failed") & F.col("rejected").isNull()).alias("kept")))
 
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
     """The documents, all columns unchanged, that neither the rules nor their host reject."""
-    hosts = host_verdicts(with_measures(docs, {"host": host_column}, text_column)
-                          .select("host", F.col("__failed").alias("failed")))
+    rejected = rejected_hosts(with_measures(docs, {"host": host_column}, text_column)
+                              .select("host", F.col("__failed").alias("failed")))
     good = (with_measures(docs, {name: name for name in docs.columns}, text_column)
             .where(~F.col("__failed")).select(*docs.columns))
-    rejected = hosts.where("rejected").select(F.col("host").alias("__host"))
-    return good.join(rejected, F.col(host_column) == F.col("__host"), "left_anti")
+    return good.join(rejected, F.col(host_column) == rejected["host"], "left_anti")
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:
