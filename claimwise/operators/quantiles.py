@@ -40,18 +40,33 @@ def exact_group_quantiles(df: DataFrame, group: str, value: str, probs: Sequence
                           min_count: int = 1) -> DataFrame:
     """Per group with at least ``min_count`` non-NULL values: ``n`` and one column
     ``q<i>`` per probability, by linear interpolation between closest ranks
-    (position p * (n - 1), as numpy's default). Values are returned as doubles."""
-    vals = df.select(group, F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
-    counts = vals.groupBy(group).agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
-    ranked = rank_within_groups(vals, group, ["__v"], "__r")
-    targets = counts.select(group, "n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), (F.lit(p) * (F.col("n") - 1)).alias("h"))
-        for i, p in enumerate(probs)])).alias("t"))
-    targets = targets.select(group, "n", F.col("t.i").alias("i"), F.col("t.h").alias("h"),
-                             F.floor("t.h").alias("lo"), F.ceil("t.h").alias("hi"))
-    lo = ranked.select(group, F.col("__r").alias("lo"), F.col("__v").alias("v_lo"))
-    hi = ranked.select(group, F.col("__r").alias("hi"), F.col("__v").alias("v_hi"))
-    picked = targets.join(lo, [group, "lo"]).join(hi, [group, "hi"])
-    q = F.col("v_lo") + (F.col("h") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))
-    wide = picked.groupBy(group, "n").pivot("i", list(range(len(probs)))).agg(F.first(q))
-    return wide.select(group, "n", *[F.col(str(i)).alias(f"q{i}") for i in range(len(probs))])
+    (position p * (n - 1), as numpy's default). Values are returned as doubles.
+
+    Equal values of a group are counted first, so only distinct values are sorted
+    and a value that very many rows share is one row.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = (df.select(group, F.col(value).cast("double").alias("__v")).where("__v is not null")
+              .groupBy(group, "__v").agg(F.count("*").alias("__rows")))
+    # Checkpointed, so that both uses below see the same partitions.
+    values = (values.repartitionByRange(parts, group, "__v").withColumn("__pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    whole = Window.partitionBy(group)
+    earlier = whole.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (values.groupBy(group, "__pid").agg(F.sum("__rows").alias("__size"))
+              .select(group, "__pid", F.sum("__size").over(whole).alias("n"),
+                      F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before")))
+    up_to = Window.partitionBy(group, "__pid").orderBy("__v")
+    ranked = (values.join(blocks.where(F.col("n") >= min_count), [group, "__pid"])
+              .withColumn("__end", F.col("__before") + F.sum("__rows").over(up_to)))
+
+    def at_rank(rank):
+        here = (F.col("__end") > rank) & (F.col("__end") - F.col("__rows") <= rank)
+        return F.max(F.when(here, F.col("__v")))
+
+    def quantile(p):
+        place = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = at_rank(F.floor(place)), at_rank(F.ceil(place))
+        return low + (place - F.floor(place)) * (high - low)
+
+    return ranked.groupBy(group, "n").agg(*[quantile(p).alias(f"q{i}") for i, p in enumerate(probs)])

@@ -81,13 +81,14 @@ def household_linking(spark: SparkSession, input_dir: str) -> DataFrame:
 def person_identity_resolution(spark: SparkSession, input_dir: str) -> DataFrame:
     """Resolve patient and subscriber records into persons.
 
-    Names are compared by their Soundex code (so spelling variants such as
-    Jon / John agree), phones by their digits only and birth dates exactly. Two
-    records are linked when they agree on at least two of the three (name and
-    birth date, name and phone, or birth date and phone), and persons are the
-    connected groups of links. One row per record: ``record_id`` (``P:<patient_id>``
-    or ``S:<sub_id>``), ``source``, ``person_id`` (the smallest record id of the
-    person) and ``records`` (its size).
+    Two records are linked when they have the same phone and agree on the name or
+    the birth date as well; persons are the connected groups of links. Names are
+    compared by their Soundex code (so spelling variants such as Jon / John agree),
+    phones by their last ten digits, which leaves out country prefixes and
+    punctuation. Name and birth date alone never link: namesakes born on one day
+    become common as the data grows. One row per record: ``record_id``
+    (``P:<patient_id>`` or ``S:<sub_id>``), ``source``, ``person_id`` (the smallest
+    record id of the person) and ``records`` (its size).
     """
     t = Inputs(spark, input_dir)
 
@@ -97,16 +98,14 @@ def person_identity_resolution(spark: SparkSession, input_dir: str) -> DataFrame
             rid.alias("record_id"), F.lit(source).alias("source"),
             F.when(is_present(name), F.soundex(F.lower(F.col(name)))).alias("name_key"),
             F.col(birth).alias("birth_key"),
-            F.when(is_present(phone) & (F.length(digits) >= 7), digits).alias("phone_key"))
+            F.when(is_present(phone) & (F.length(digits) >= 7), F.right(digits, F.lit(10))).alias("phone_key"))
 
     records = keys(t.patients, F.concat(F.lit("P:"), F.col("patient_id").cast("string")),
                    "patient_name", "patient_birth_date", "patient_phone", "patient").unionByName(
               keys(t.subscribers, F.concat(F.lit("S:"), F.col("sub_id")),
                    "first_name", "birth_date", "phone", "subscriber"))
     records = records.dropDuplicates()
-    linked = G.link_by_shared_values(
-        records, "record_id",
-        [["name_key", "birth_key"], ["name_key", "phone_key"], ["birth_key", "phone_key"]])
+    linked = G.link_by_shared_values(records, "record_id", [["name_key", "phone_key"], ["birth_key", "phone_key"]])
     sources = records.select("record_id", "source").distinct()
     return (linked.join(sources, "record_id")
             .select("record_id", "source", F.col("component").alias("person_id"),
@@ -114,72 +113,63 @@ def person_identity_resolution(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def suspicious_claim_networks(spark: SparkSession, input_dir: str, min_shared: int = 2,
-                              min_members: int = 3) -> DataFrame:
-    """Rings of subscribers and patients tied by repeated shared claims.
-
-    A subscriber and a patient are tied when at least ``min_shared`` current claims
-    name both. Rings are the connected groups of ties with at least
-    ``min_members`` members; each is scored by its density (ties over possible
-    subscriber-patient ties) and its claims per member, with the hospitals its
-    patients attend. ``suspicious`` marks rings whose claims per member are more
-    than three standard deviations above the mean ring.
+                              min_members: int = 3, min_density: float = 0.5) -> DataFrame:
+    """Rings of subscribers and patients tied by repeated shared claims at one hospital.
+
+    A known subscriber and a patient of a hospital are tied there when at least
+    ``min_shared`` current claims name both. Rings are the connected groups of ties
+    within a hospital with at least ``min_members`` members. ``density`` is the share
+    of a ring's subscriber-patient pairs that are tied. A family on one policy, or
+    families chained by one shared member, have fewer ties than members. Rings with
+    at least as many ties as members, whose patients thus claim under several common
+    policies, are ``suspicious`` if their density reaches ``min_density``.
     """
     t = Inputs(spark, input_dir)
     claims = t.current_claims.where(is_present("sub_id") & F.col("patient_id").isNotNull())
+    hospitals = t.patients.where(is_present("hospital_id")).select("patient_id", "hospital_id").distinct()
     ties = (claims.groupBy("sub_id", "patient_id")
             .agg(F.count("*").alias("claims"), F.sum("claim_amount").alias("amount"))
             .where(F.col("claims") >= min_shared)
-            .select(F.concat(F.lit("S:"), "sub_id").alias("src"),
-                    F.concat(F.lit("P:"), F.col("patient_id").cast("string")).alias("dst"),
-                    "claims", "amount", "patient_id"))
-    comps = G.connected_components(ties.select("src", "dst"))
-    rings = comps.groupBy("component").agg(
-        F.count("*").alias("members"),
-        F.count_if(F.col("node").startswith("S:")).alias("subscribers"),
-        F.count_if(F.col("node").startswith("P:")).alias("patients"))
-    tie_stats = (ties.join(comps.select(F.col("node").alias("src"), "component"), "src")
-                 .groupBy("component")
-                 .agg(F.count("*").alias("ties"), F.sum("claims").alias("claims"),
-                      F.sum("amount").cast("decimal(28,2)").alias("amount")))
-    hospitals = (ties.join(comps.select(F.col("node").alias("src"), "component"), "src")
-                 .select("component", "patient_id").distinct()
-                 .join(t.patients.select("patient_id", "hospital_id").distinct(), "patient_id")
-                 .groupBy("component").agg(F.countDistinct("hospital_id").alias("hospitals")))
-    scored = (rings.where(F.col("members") >= min_members)
-              .join(tie_stats, "component").join(hospitals, "component", "left")
-              .withColumn("density", F.col("ties") / (F.col("subscribers") * F.col("patients")))
-              .withColumn("claims_per_member", F.col("claims") / F.col("members")))
-    stats = scored.agg(F.avg("claims_per_member").alias("m"),
-                       F.stddev_pop("claims_per_member").alias("s"))
-    return (scored.withColumn("suspicious", F.col("claims_per_member")
-                              > stats.select(F.col("m") + 3 * F.coalesce(F.col("s"), F.lit(0.0))).scalar())
-            .select(F.col("component").alias("ring_id"), "members", "subscribers", "patients",
-                    F.coalesce("hospitals", F.lit(0)).alias("hospitals"), "ties", "claims",
-                    "amount", "density", "claims_per_member", "suspicious"))
+            .join(t.subscribers.select("sub_id"), "sub_id", "left_semi")
+            .join(hospitals, "patient_id")
+            .withColumn("src", F.concat(F.lit("S:"), "sub_id", F.lit("@"), "hospital_id"))
+            .withColumn("dst", F.concat(F.lit("P:"), F.col("patient_id").cast("string"), F.lit("@"), "hospital_id"))
+            .checkpoint(eager=True))
+    rings = G.connected_components(ties.select("src", "dst")).select(F.col("node").alias("src"), "component")
+    members = F.col("subscribers") + F.col("patients")
+    density = F.col("ties") / (F.col("subscribers") * F.col("patients"))
+    return (ties.join(rings, "src").groupBy(F.col("component").alias("ring_id"), "hospital_id")
+            .agg(F.countDistinct("sub_id").alias("subscribers"), F.countDistinct("patient_id").alias("patients"),
+                 F.count("*").alias("ties"), F.sum("claims").alias("claims"),
+                 F.sum("amount").cast("decimal(28,2)").alias("amount"))
+            .withColumn("members", members).where(F.col("members") >= min_members)
+            .withColumn("density", density)
+            .withColumn("suspicious", (F.col("ties") >= F.col("members")) & (F.col("density") >= min_density)))
 
 
 def subscriber_policy_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type-2 history of subscriber policy records.
 
     Every distinct cleaned record of a sub_id is one version, ordered by
-    (eff_date, term_date, record content); a version is valid from its
-    ``eff_date`` to its ``term_date`` (open when NULL), ``version`` counts from 1
-    and ``is_current`` marks the last. Versions are numbered with the range-based
-    group ranking, so a sub_id with very many versions is not sorted by one task.
+    (eff_date, term_date, record content) and counted from 1. It is valid from its
+    ``eff_date`` (0001-01-01 if that is missing) up to, but not on, ``valid_to``: the
+    day after its ``term_date`` or the start of the next version, whichever comes
+    first, and NULL if there is neither. So no two versions hold on the same day, and
+    of versions that start together only the last holds at all. A ``term_date`` before
+    the start is taken for an error and ends nothing. ``is_current`` marks the last
+    version. Versions are numbered with the range-based group ranking, so a sub_id
+    with very many versions is not sorted by one task.
     """
     subs = Inputs(spark, input_dir).subscribers.distinct()
-    fingerprint = F.sha2(F.to_json(F.struct(*subs.columns)), 256)
-    keyed = subs.withColumn("__eff", F.coalesce("eff_date", F.lit("0001-01-01").cast("date"))) \
-                .withColumn("__term", F.coalesce("term_date", F.lit("9999-12-31").cast("date"))) \
-                .withColumn("record_hash", fingerprint)
-    ranked = rank_within_groups(keyed, "sub_id", ["__eff", "__term", "record_hash"], "__r")
-    versions = keyed.groupBy("sub_id").agg(F.count("*").alias("__n"))
-    return (ranked.join(versions, "sub_id")
-            .select(*subs.columns,
-                    (F.col("__r") + 1).cast("int").alias("version"),
-                    F.col("eff_date").alias("valid_from"),
-                    F.col("term_date").alias("valid_to"),
-                    (F.col("__r") == F.col("__n") - 1).alias("is_current"),
+    keyed = (subs.withColumn("valid_from", F.coalesce("eff_date", F.lit("0001-01-01").cast("date")))
+             .withColumn("__term", F.coalesce("term_date", F.lit("9999-12-31").cast("date")))
+             .withColumn("record_hash", F.sha2(F.to_json(F.struct(*subs.columns)), 256)))
+    ranked = rank_within_groups(keyed, "sub_id", ["valid_from", "__term", "record_hash"], "__r")
+    following = ranked.select("sub_id", (F.col("__r") - 1).alias("__r"), F.col("valid_from").alias("__next"))
+    ended = F.when(F.col("term_date") >= F.col("valid_from"), F.date_add("term_date", 1))
+    return (ranked.join(following, ["sub_id", "__r"], "left")
+            .select(*subs.columns, (F.col("__r") + 1).cast("int").alias("version"), "valid_from",
+                    F.least(ended, "__next").alias("valid_to"), F.col("__next").isNull().alias("is_current"),
                     "record_hash"))
 
 

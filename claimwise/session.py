@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (e.g. the keys of records already seen) lives in RocksDB on
     # local disk with checkpointed changelogs, not on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":

@@ -3,6 +3,7 @@ against brute-force computations at the mid scale."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -17,6 +18,12 @@ from claimwise.plans.inputs import Inputs
 
 from result_comparison import data_root
 
+RAW_CLAIM = ("claim_id bigint, patient_id bigint, sub_id string, disease_name string, claim_or_rejected string, "
+             "claim_type string, claim_amount string, claim_date string, received_at timestamp_ntz")
+PATIENT_TEXT = ["patient_name", "patient_gender", "patient_birth_date", "patient_phone", "disease_name", "city"]
+SUBSCRIBER_TEXT = ["first_name", "phone", "birth_date", "last_name", "street", "gender", "country", "city", "zip_code",
+                   "subgrp_id", "elig_ind", "eff_date", "term_date"]
+
 MID_AND_ODD = pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 
 
@@ -118,18 +125,38 @@ def test_policy_history_versions(spark, folder):
     per = hist.groupBy("sub_id").agg(F.count("*").alias("n"), F.max("version").alias("mx"),
                                       F.count_if("is_current").alias("cur"))
     assert per.where((F.col("n") != F.col("mx")) | (F.col("cur") != 1)).count() == 0
-
-
-@pytest.mark.parametrize("min_shared", [2])
-def test_claim_networks_are_rings_of_ties(spark, sf_mid, min_shared):
-    rings = A.suspicious_claim_networks(spark, sf_mid, min_shared=min_shared).collect()
-    assert all(r.members == r.subscribers + r.patients and r.members >= 3 for r in rings)
-    assert all(0 < r.density <= 1 for r in rings)
+    periods = hist.select("sub_id", "version", "valid_from", F.coalesce("valid_to", F.lit("9999-12-31").cast("date")).alias("end"))
+    assert periods.where("end < valid_from").count() == 0
+    a, b = periods.alias("a"), periods.where("valid_from < end").alias("b")
+    both = F.expr("a.sub_id = b.sub_id and a.version < b.version and a.valid_from < a.end and b.valid_from < a.end")
+    assert a.join(b, both).count() == 0
+
+
+def test_claim_networks_find_a_ring_and_pass_families(spark):
+    """Made-up claims: three patients who all claim under three policies at one
+    hospital, a family on one policy, and an unknown subscriber."""
+    folder = tempfile.mkdtemp(prefix="networks-")
+    pairs = [(f"SUBID{s}", p) for s in (1, 2, 3) for p in (1, 2, 3)] + [("SUBID4", p) for p in (4, 5, 6)]
+    pairs += [("SUBID99", p) for p in (4, 5, 6)]
+    rows = [(k, p, s, "Flu", "Y", "outpatient", "10.50", "2024-01-01", dt.datetime(2024, 2, 1))
+            for k, (s, p) in enumerate(2 * pairs)]
+    tables = {
+        "claims": spark.createDataFrame(rows, RAW_CLAIM),
+        "patients": spark.createDataFrame([(p, "H1" if p < 4 else "H2") for p in range(1, 7)], "patient_id bigint, hospital_id string"),
+        "subscribers": spark.createDataFrame([(f"SUBID{s}",) for s in range(1, 5)], "sub_id string")}
+    for name, missing in (("patients", PATIENT_TEXT), ("subscribers", SUBSCRIBER_TEXT)):
+        tables[name] = tables[name].select("*", *(F.lit(None).cast("string").alias(c) for c in missing))
+    for name, df in tables.items():
+        df.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    rings = {r.hospital_id: r for r in A.suspicious_claim_networks(spark, folder).collect()}
+    ring, family = rings["H1"], rings["H2"]
+    assert (ring.subscribers, ring.patients, ring.ties, ring.claims, ring.density, ring.suspicious) == (3, 3, 9, 18, 1.0, True)
+    assert (family.subscribers, family.patients, family.ties, family.suspicious) == (1, 3, 3, False)
 
 
 def test_identity_resolution_fuzzy_links(spark):
     """Made-up people: spelling and phone-format variants of one person link; a
-    namesake with another birth date and phone does not."""
+    namesake born on the same day, with another phone, does not."""
     folder = tempfile.mkdtemp(prefix="identity-")
     patients = spark.createDataFrame([
         (1, "Jon", "Male", "1980-02-03", "+00 0123456789", "Flu", "C1", "H1"),
@@ -138,10 +165,9 @@ def test_identity_resolution_fuzzy_links(spark):
         "patient_phone string, disease_name string, city string, hospital_id string")
     subs = spark.createDataFrame([
         ("SUBID1", "John", "0123-456-789", "1980-02-03"),
-        ("SUBID2", "Maria", "+00 0111111111", "1975-05-05")],
+        ("SUBID2", "Maria", "+00 0111111111", "1990-01-01")],
         "sub_id string, first_name string, phone string, birth_date string")
-    for c in ("last_name", "street", "gender", "country", "city", "zip_code", "subgrp_id",
-              "elig_ind", "eff_date", "term_date"):
+    for c in SUBSCRIBER_TEXT[3:]:
         subs = subs.withColumn(c, F.lit(None).cast("string"))
     patients.write.parquet(os.path.join(folder, "patients.parquet"))
     subs.write.parquet(os.path.join(folder, "subscribers.parquet"))
