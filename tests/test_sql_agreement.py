@@ -7,13 +7,13 @@ import os
 
 import pytest
 
-from claimwise.plans import analytics, cleaning, exports, quality, reports
+from claimwise.plans import analytics, care, cleaning, exports, quality, reports
 from claimwise.plans.inputs import Inputs
 from claimwise.streaming import claims as streaming_claims
 
 from result_comparison import assert_same, data_root, duck
 
-MODULES = (reports, cleaning, quality, exports, analytics, streaming_claims)
+MODULES = (reports, care, cleaning, quality, exports, analytics, streaming_claims)
 SKIP = {"CLEANED_VIEWS_SQL", "CURRENT_CLAIMS_SQL", "LOADED_INSURERS_SQL", "LOADED_SUBGROUPS_SQL",
         "HEAVY_HITTER_DISEASES_EXACT_SQL"}
 
