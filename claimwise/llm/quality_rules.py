@@ -113,12 +113,13 @@ def judged_documents(docs: DataFrame, id_column: str = "doc_id", text_column: st
 
 
 def keep_good_documents(docs: DataFrame, text_column: str = "text", host_column: str = "source") -> DataFrame:
-    """The documents, all columns unchanged, that neither the rules nor their host reject."""
+    """The documents, all columns unchanged, that neither the rules nor their host reject.
+    Documents without a host are judged by their text only."""
     rejected = rejected_hosts(with_measures(docs, {"host": host_column}, text_column)
-                              .select("host", F.col("__failed").alias("failed")))
+                              .select("host", F.col("__failed").alias("failed"))).select(F.col("host").alias("__host"))
     good = (with_measures(docs, {name: name for name in docs.columns}, text_column)
             .where(~F.col("__failed")).select(*docs.columns))
-    return good.join(rejected, F.col(host_column) == rejected["host"], "left_anti")
+    return good.join(rejected, F.col(host_column) == F.col("__host"), "left_anti")
 
 
 def document_quality(spark: SparkSession, input_dir: str) -> DataFrame:

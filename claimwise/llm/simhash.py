@@ -207,10 +207,12 @@ def simhash_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def keep_one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, all columns unchanged, whose id names their component."""
+    """The documents, all columns unchanged, whose id names their component. Documents
+    without an id, which cannot be told apart, all stay if any of them has to; so do
+    rows that share an id."""
     groups = simhash_groups(docs, id_column, text_column, shingle_words, max_bits)
-    kept = groups.where(F.col(id_column) == F.col("component_id")).select(F.col(id_column).alias("__id")).distinct()
-    return docs.join(kept, F.col(id_column) == F.col("__id"), "left_semi")
+    kept = groups.where(F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__id")).distinct()
+    return docs.join(kept, F.col(id_column).eqNullSafe(F.col("__id")), "left_semi")
 
 
 def document_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.bpe import default_tokenizer
-from claimwise.llm.exact_dedup import exact_duplicates
+from claimwise.llm.exact_dedup import exact_duplicates, normalised
 from claimwise.llm.packing import packed_documents
 from claimwise.llm.quality_rules import keep_good_documents
 from claimwise.llm.simhash import keep_one_per_group
@@ -24,9 +24,13 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts, the newest."""
-    kept = exact_duplicates(docs, keep="largest").where("kept").select(F.col("doc_id").alias("__id"))
-    return docs.join(kept, F.col("doc_id") == F.col("__id"), "left_semi")
+    """Keeps one row of each group of equal texts: the newest, by its id. Text and id
+    together name that row, as ids may be missing or repeated in raw data."""
+    kept = exact_duplicates(docs, keep="largest").where("kept")
+    kept = kept.select(F.concat_ws(":", "text_sha256", "doc_id").alias("__row"))
+    row = F.concat_ws(":", F.sha2(normalised("text").cast("binary"), 256), "doc_id")
+    return (docs.withColumn("__row", row).join(kept, "__row", "left_semi")
+            .dropDuplicates(["__row"]).select(*docs.columns))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
