@@ -49,23 +49,19 @@ def bucketed_merge_stats(spark: SparkSession, table_dir: str, batch: DataFrame,
     """(inserted, updated, total) for upserting ``batch`` into the bucketed
     current-state table at ``table_dir``.
 
-    A batch key can only match target keys of its own bucket, so the target is
-    read with a bucket filter (partition pruning) and joined on keys; the table's
-    row count (one row per key) comes from the Parquet footers.
+    A batch key can only match target keys of its own bucket, so only those buckets
+    are read; the table's row count (one row per key) comes from the Parquet footers.
     """
-    bkeys = (batch.select(key).distinct()
-             .withColumn("bucket", bucket_of(key, buckets)))
-    if not table_exists(spark, table_dir):
-        inserted = bkeys.count()
-        return inserted, 0, inserted
-    table = spark.read.parquet(table_dir)
-    touched = [r.bucket for r in bkeys.select("bucket").distinct().collect()]  # <= buckets ints
-    tkeys = table.where(F.col("bucket").isin(touched)).select(key, "bucket")
-    row = (bkeys.join(tkeys.withColumn("__t", F.lit(True)), [key, "bucket"], "left")
-           .agg(F.count_if(F.col("__t").isNull()).alias("inserted"),
-                F.count_if(F.col("__t")).alias("updated")).first())
-    total = table.count() + row.inserted
-    return row.inserted, row.updated, total
+    keys = batch.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
+    current = current_buckets(spark, table_dir)
+    touched = {r.bucket for r in keys.select("bucket").distinct().collect()}  # <= buckets ints
+    shared = {bucket: version for bucket, version in current.items() if bucket in touched}
+    updated = 0
+    if shared:
+        updated = keys.join(_read(spark, table_dir, "rows", shared).select(key), key, "left_semi").count()
+    inserted = keys.count() - updated
+    held = _read(spark, table_dir, "rows", current).count() if current else 0
+    return inserted, updated, held + inserted
 
 
 def bucket_of(key_col: str, buckets: int):
@@ -73,47 +69,50 @@ def bucket_of(key_col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(buckets)).cast("int")
 
 
+def rows_per_bucket(merged: DataFrame) -> DataFrame:
+    return merged.groupBy("bucket").agg(F.count("*").alias("rows"))
+
+
 def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key: str,
                       order_col: str, buckets: int = 256,
-                      summary: Callable[[DataFrame], DataFrame] | None = None,
-                      summary_dir: str | None = None) -> None:
-    """Upsert ``batch`` into a Parquet table partitioned by ``bucket`` of ``key``.
-
-    Only the buckets the batch touches are read, merged and rewritten (dynamic
-    partition overwrite), so the cost follows the batch, not the table. The merged
-    rows are checkpointed to the shared checkpoint folder before the overwrite, which
-    cuts the lineage to the files being replaced; a failed task re-reads the
-    checkpoint, not a half-written bucket. Replaying a batch is a no-op.
-
-    ``summary`` maps the merged rows of the touched buckets (with their ``bucket``
-    column) to a small per-bucket summary, rewritten for the same buckets under
-    ``summary_dir``; summing it over buckets gives table-wide figures that stay
-    consistent with the table under replays.
+                      summary: Callable[[DataFrame], DataFrame] = rows_per_bucket) -> int | None:
+    """Upsert ``batch`` into a Parquet table kept in buckets of ``key``; returns the
+    number of the new version, or None for an empty batch.
+
+    Only the buckets that the batch touches are read and merged. They are written to
+    a new folder ``rows/version=<n>``, then their ``summary`` (a small table with a
+    column ``bucket``) to ``summary/version=<n>``. Readers take each bucket from its
+    newest version whose summary is complete. So nothing is replaced in place: a stop
+    at any point leaves the table as it was, and the batch can be merged again.
+    Replaying a batch changes nothing. One writer at a time.
     """
-    from claimwise.session import checkpoint_root
-    checkpoint_root(spark)
     buckets = table_buckets(spark, table_dir, buckets)
     keyed = batch.withColumn("bucket", bucket_of(key, buckets))
-    existing = _read_or_none(spark, table_dir)
-    if existing is None:
-        merged = latest_per_key(keyed, key, order_col)
-    else:
-        # The distinct bucket numbers of the batch: at most ``buckets`` small ints.
-        touched = [r.bucket for r in keyed.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        old = existing.where(F.col("bucket").isin(touched)).select(*keyed.columns)
-        merged = merge_latest(old, keyed, key, order_col)
-    merged = merged.checkpoint(eager=True)
+    # The distinct bucket numbers of the batch: at most ``buckets`` small ints.
+    touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
+    if not touched:
+        return None
+    old = {bucket: version for bucket, version in current_buckets(spark, table_dir).items() if bucket in touched}
+    merged = (merge_latest(_read(spark, table_dir, "rows", old).select(*keyed.columns), keyed, key, order_col)
+              if old else latest_per_key(keyed, key, order_col))
+    version = 1 + max(_numbers(_children(spark, f"{table_dir}/rows"), "version="), default=0)
+    rows = f"{table_dir}/rows/version={version}"
     # Rebalance by bucket: files group by bucket, and adaptive execution splits a
     # large bucket over several tasks instead of writing it from one.
-    (merged.hint("rebalance", "bucket").write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy("bucket").parquet(table_dir))
-    if summary is not None and summary_dir is not None:
-        (summary(merged).write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket").parquet(summary_dir))
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(rows)
+    summary(spark.read.parquet(rows)).write.partitionBy("bucket").parquet(f"{table_dir}/summary/version={version}")
+    return version
+
+
+def drop_superseded(spark: SparkSession, table_dir: str, made: list[int]) -> None:
+    """Removes those of the versions ``made`` by the calling job that no bucket needs any
+    more, but for the last two, which may still be read."""
+    needed = set(current_buckets(spark, table_dir).values()) | set(made[-2:])
+    for version in [v for v in made if v not in needed]:
+        for part in ("summary", "rows"):
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{part}/version={version}")
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        made.remove(version)
 
 
 def table_buckets(spark: SparkSession, table_dir: str, default: int) -> int:
@@ -134,20 +133,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
-def table_exists(spark: SparkSession, table_dir: str) -> bool:
-    """Whether the table holds data: its folder has an entry that is not hidden
-    (hidden names start with ``_`` or ``.``, like the bucketing marker)."""
-    if not path_exists(spark, table_dir):
-        return False
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return any(not st.getPath().getName().startswith(("_", "."))
-               for st in fs.listStatus(jpath))
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if there is no such folder."""
+    if not path_exists(spark, path):
+        return []
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return [st.getPath().getName() for st in jpath.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(jpath)]
+
+
+def _numbers(names: list[str], prefix: str) -> list[int]:
+    return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+
+
+def current_buckets(spark: SparkSession, table_dir: str) -> dict[int, int]:
+    """The newest complete version of each bucket."""
+    found: dict[int, int] = {}
+    for version in sorted(_numbers(_children(spark, f"{table_dir}/summary"), "version="), reverse=True):
+        names = _children(spark, f"{table_dir}/summary/version={version}")
+        if "_SUCCESS" in names:
+            for bucket in _numbers(names, "bucket="):
+                found.setdefault(bucket, version)
+    return found
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if table_exists(spark, path) else None
+def _read(spark: SparkSession, table_dir: str, part: str, versions: dict[int, int]) -> DataFrame:
+    paths = [f"{table_dir}/{part}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
+    return spark.read.option("basePath", f"{table_dir}/{part}").parquet(*paths).drop("version")
 
 
-def read_current_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).drop("bucket")
+def read_current_table(spark: SparkSession, table_dir: str, part: str = "rows") -> DataFrame:
+    """The table's current rows, or with ``part="summary"`` the summaries of its buckets."""
+    return _read(spark, table_dir, part, current_buckets(spark, table_dir)).drop("bucket")

@@ -55,11 +55,11 @@ def start_claims_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
     Each micro-batch is reduced to its latest version per claim_id, cleaned, and
     upserted into ``<state_dir>/table`` (bucketed by claim_id; newer received_at
     wins, so late and out-of-order versions apply by arrival time, not by file
-    order). Per-bucket disease counts are rewritten with the same buckets under
-    ``<state_dir>/disease_counts``. Progress is kept in ``<state_dir>/checkpoint``.
+    order). Disease counts are the summary of each bucket, so they always fit the
+    table. Progress is kept in ``<state_dir>/checkpoint``.
     """
     table_dir = os.path.join(state_dir, "table")
-    counts_dir = os.path.join(state_dir, "disease_counts")
+    made: list[int] = []
 
     def apply(batch_df: DataFrame, batch_id: int) -> None:
         # The micro-batch is read by several actions (bucket list, merge), so it is
@@ -68,8 +68,9 @@ def start_claims_ingest(spark: SparkSession, landing_dir: str, state_dir: str,
         try:
             if latest.isEmpty():
                 return
-            CUR.upsert_into_table(batch_df.sparkSession, latest, table_dir, "claim_id",
-                                  "received_at", buckets, disease_counts_per_bucket, counts_dir)
+            made.append(CUR.upsert_into_table(batch_df.sparkSession, latest, table_dir, "claim_id",
+                                              "received_at", buckets, disease_counts_per_bucket))
+            CUR.drop_superseded(batch_df.sparkSession, table_dir, made)
         finally:
             latest.unpersist()
 
@@ -93,7 +94,7 @@ def running_disease_claim_counts(spark: SparkSession, input_dir: str, state_dir:
     """Current claim count per disease, maintained by the ingest as records arrive."""
     state = state_dir or scratch_path(spark, "claims_ingest")
     start_claims_ingest(spark, input_dir, state, max_files_per_trigger=max_files_per_trigger)
-    return (spark.read.parquet(os.path.join(state, "disease_counts"))
+    return (CUR.read_current_table(spark, os.path.join(state, "table"), "summary")
             .groupBy("disease_name").agg(F.sum("claims").cast("bigint").alias("claims")))
 
 

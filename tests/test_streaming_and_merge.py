@@ -7,6 +7,7 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimwise.operators import cleaning as C
@@ -60,7 +61,7 @@ def test_ingest_resumes_after_stop_and_tolerates_replay(spark, sf_small):
     SC.start_claims_ingest(spark, folder, state, max_files_per_trigger=1)
     table = CUR.read_current_table(spark, os.path.join(state, "table"))
     assert same_rows(rows_of_spark(table.select(*C.CLAIMS_COLUMNS)), want)
-    counts = (spark.read.parquet(os.path.join(state, "disease_counts"))
+    counts = (CUR.read_current_table(spark, os.path.join(state, "table"), "summary")
               .groupBy("disease_name").agg(F.sum("claims").alias("n")))
     want_counts = C.current_claims(raw).groupBy("disease_name").agg(F.count("*").alias("n"))
     assert same_rows(rows_of_spark(counts), rows_of_spark(want_counts))
@@ -123,4 +124,24 @@ def test_table_keeps_its_bucket_count(spark):
     CUR.upsert_into_table(spark, C.current_claims(later), table, "claim_id", "received_at", buckets=64)
     out = CUR.read_current_table(spark, table)
     assert out.count() == 50 and out.select("claim_id").distinct().count() == 50
-    assert spark.read.parquet(table).select("bucket").distinct().count() <= 8
+    assert len(CUR.current_buckets(spark, table)) <= 8
+
+
+def test_stop_before_the_switch_loses_nothing(spark, sf_small):
+    """The job stops when the merged rows are written but not yet switched to."""
+    claims = C.current_claims(spark.read.parquet(os.path.join(sf_small, "claims.parquet")))
+    first, second = claims.where("claim_id % 2 = 0"), claims.where("claim_id % 2 = 1")
+    table = tempfile.mkdtemp(prefix="stopped-") + "/t"
+
+    def stop(merged):
+        raise RuntimeError("stopped")
+
+    made = [CUR.upsert_into_table(spark, first, table, "claim_id", "received_at", buckets=4)]
+    with pytest.raises(RuntimeError, match="stopped"):
+        CUR.upsert_into_table(spark, second, table, "claim_id", "received_at", summary=stop)
+    assert CUR.read_current_table(spark, table).count() == first.count()
+    for _ in range(3):
+        made.append(CUR.upsert_into_table(spark, second, table, "claim_id", "received_at"))
+        CUR.drop_superseded(spark, table, made)
+    assert same_rows(rows_of_spark(CUR.read_current_table(spark, table).select(*C.CLAIMS_COLUMNS)), rows_of_spark(claims))
+    assert len(made) == 2 and not os.path.exists(f"{table}/rows/version=1")
