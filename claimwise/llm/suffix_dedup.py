@@ -151,11 +151,10 @@ def _repeated(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, group: np.
 def _anchor_keys(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tids = batch["tid"].to_numpy()
             for lo, _, data, offsets in text_chunks(batch["text"]):
                 keys, at, _, _ = anchors(data, offsets, length)
                 row = lo + np.searchsorted(offsets, at, "right") - 1
-                yield pa.record_batch([pa.array(tids[row]), pa.array(keys.view(np.int64))], ["tid", "key"])
+                yield pa.record_batch([batch["tid"].take(pa.array(row)), pa.array(keys.view(np.int64))], ["tid", "key"])
     return run
 
 
@@ -166,7 +165,6 @@ def _fragments(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tids = batch["tid"].to_numpy()
             wanted = batch["wanted"]
             for lo, hi, data, offsets in text_chunks(batch["text"]):
                 keys, at, first, last = anchors(data, offsets, length)
@@ -198,7 +196,7 @@ def _fragments(length: int):
                         yield pa.record_batch([
                             pa.array(key[a:b].view(np.int64)),
                             pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(cuts), pa.py_buffer(joined)]),
-                            pa.array(tids[lo + text[a:b]]), pa.array(begin[a:b] - offsets[text[a:b]]),
+                            batch["tid"].take(pa.array(lo + text[a:b])), pa.array(begin[a:b] - offsets[text[a:b]]),
                             pa.array((anchor - begin)[a:b].astype(np.int32))], names)
     return run
 
@@ -270,7 +268,8 @@ def _repeats(length: int):
 
 
 def text_id(text_column: str) -> "F.Column":
-    return F.xxhash64(F.coalesce(F.col(text_column), F.lit("")))
+    """Names a text by 128 bits: with 64, some of ten billion texts would share a name."""
+    return F.unhex(F.md5(F.coalesce(F.col(text_column), F.lit("")).cast("binary")))
 
 
 def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LENGTH) -> DataFrame:
@@ -285,15 +284,15 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
      .write.bucketBy(parts, "tid").option("compression", "zstd").option("path", scratch_path(spark, "distinct-texts"))
      .saveAsTable(name))
     texts = spark.table(name)
-    keys = texts.select("tid", "text").mapInArrow(_anchor_keys(length), "tid long, key long")
+    keys = texts.select("tid", "text").mapInArrow(_anchor_keys(length), "tid binary, key long")
     # Stored, so that the join below can split a key that very many texts share.
     again = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
     wanted = (keys.join(again, "key").groupBy("tid")
               .agg(F.collect_set(F.struct("key", (F.col("n") > MAX_TOGETHER).alias("common"))).alias("wanted")))
     fragments = texts.select("tid", "text").join(wanted, "tid").mapInArrow(
-        _fragments(length), "key long, fragment binary, tid long, start long, anchor int")
+        _fragments(length), "key long, fragment binary, tid binary, start long, anchor int")
     found = (fragments.repartition(parts, "key").sortWithinPartitions("key", "anchor", "fragment")
-             .mapInArrow(_repeats(length), "tid long, low long, high long"))
+             .mapInArrow(_repeats(length), "tid binary, low long, high long"))
     spans = found.groupBy("tid").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
     return texts.join(spans, "tid", "left")
 
@@ -325,13 +324,13 @@ def _cut(length: int, changed_only: bool):
                 rows.append((tid.as_py(), len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest(),
                              kept.decode("utf-8", "ignore") if changed_only else None))
             columns = list(zip(*rows)) or [()] * 6
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
                                   ["tid", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
     return run
 
 
-CUT = "tid long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
+CUT = "tid binary, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
 
 
 def removed_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = LENGTH) -> DataFrame:
