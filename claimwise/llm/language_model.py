@@ -2,13 +2,15 @@
 
 The filter stores no n-grams and no counts. An n-gram seen c times is entered
 once for every step of a logarithmic scale up to c; asking for step 1, 2, 3 ...
-until a membership probe fails gives its count back, rounded to the scale. Each
-n-gram keeps all its entries in one block of the filter, so each block is built
-by the task that counts its n-grams. The broadcast filter has a fixed largest
-size: a block that would outgrow its share leaves out its rarest n-grams.
+until a membership probe fails gives its count back, rounded to the scale.
 
-A plain unigram score with exact counts comes beside it. Frequent words are
-looked up in a broadcast table of bounded size, the others by a join.
+The filter is cut into blocks, each as large as its entries need, so it holds every
+n-gram of the corpus and no machine holds the whole filter. Texts are stored as word
+numbers, some million tokens in a row. Each row sends its distinct n-grams and their
+counts to the blocks they belong to, where the block is built and then asked for
+them, and the steps they reach return to the row.
+
+A plain unigram score comes beside it, from exact counts that return the same way.
 """
 
 from __future__ import annotations
@@ -19,11 +21,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.arrays import mixed, text_chunks, word_hashes
+from claimwise.llm.bpe import lists, packed, unpacked
 from claimwise.llm.tables import documents, written
+from claimwise.session import scratch_path
 
 START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
 PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -32,8 +37,6 @@ STEP = np.sqrt(2.0)
 MAX_STEPS = 80
 HASHES = 4
 BITS_PER_ENTRY = 10
-MAX_FILTER_BYTES = {1: 8 << 20, 2: 24 << 20}
-FREQUENT_WORDS = 400_000
 BIGRAM_WEIGHT = 0.25
 GATHERED_TOKENS = 4 << 20
 
@@ -44,56 +47,72 @@ def tokens_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.insert(words, np.cumsum(counts), END), counts + 1
 
 
-def bigrams_of(tokens: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(the token before each token or the start mark, the hash of both)."""
-    before = np.concatenate(([START], tokens[:-1])) if len(tokens) else tokens
-    before[np.cumsum(counts)[:-1]] = START
-    return before, mixed(before * PAIR + tokens)
-
-
-def block_of(grams: np.ndarray, blocks: int) -> np.ndarray:
-    return (grams >> np.uint64(40)) % np.uint64(blocks)
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbers of their distinct words, a few million tokens in a row."""
+    def row() -> pa.RecordBatch:
+        codes, words = pd.factorize(np.concatenate(tokens))
+        texts = packed(id=pa.concat_arrays(ids), held_out=pa.concat_arrays(held_out),
+                       codes=lists(codes.astype(np.int32), np.concatenate(sizes)))
+        return pa.record_batch([pa.array([uuid.uuid4().int >> 65]), pa.array([texts], pa.binary()),
+                                pa.array([words.tobytes()], pa.binary())], ["part", "texts", "words"])
+
+    ids, held_out, tokens, sizes, held = [], [], [], [], 0
+    for batch in batches:
+        for lo, hi, data, offsets in text_chunks(batch["text"]):
+            found, counts = tokens_of(data, offsets)
+            ids.append(batch["id"].slice(lo, hi - lo))
+            held_out.append(batch["held_out"].slice(lo, hi - lo))
+            tokens.append(found)
+            sizes.append(counts)
+            held += len(found)
+            if held >= GATHERED_TOKENS:
+                yield row()
+                ids, held_out, tokens, sizes, held = [], [], [], [], 0
+    if held:
+        yield row()
+
+
+class Part:
+    """A stored row of texts, with its distinct words and bigrams always in the same order."""
+
+    def __init__(self, texts: bytes, words: bytes):
+        self.texts = unpacked(texts)
+        self.sizes = self.texts["codes"].value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.codes = self.texts["codes"].flatten().to_numpy()
+        self.words = np.frombuffer(words, np.uint64)
+        # The start mark before each text is numbered after all words.
+        before = np.concatenate(([0], self.codes[:-1])).astype(np.int64)
+        before[self.starts] = len(self.words)
+        self.pairs, distinct = pd.factorize(before * (len(self.words) + 1) + self.codes)
+        self.first, self.second = np.divmod(distinct, len(self.words) + 1)
+        self.bigrams = mixed(np.append(self.words, START)[self.first] * PAIR + self.words[self.second])
 
 
-def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order]
-    first = np.flatnonzero(np.concatenate(([True], grams[1:] != grams[:-1]))) if len(grams) else np.empty(0, np.int64)
-    return grams[first], np.add.reduceat(counts, first) if len(first) else counts
+def by_block(grams: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """(the n-grams' order by the block they belong to, n-grams in each block)."""
+    block = ((grams >> np.uint64(40)) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+    return np.argsort(block, kind="stable"), np.bincount(block, minlength=blocks)
 
 
-COUNTS = "n int, block int, grams array<long>, counts array<int>"
+COUNTS = "part long, n int, block int, grams array<long>, counts array<int>"
 
 
 def _counted(blocks: int):
-    """Counts of the n-grams of a few million tokens at a time, a row for each block."""
-    def rows(parts: list[np.ndarray], n: int) -> pa.RecordBatch:
-        grams = np.concatenate(parts)
-        grams, counts = _summed(grams, np.ones(len(grams), np.int32))
-        block = block_of(grams, blocks)
-        order = np.argsort(block, kind="stable")
-        used, sizes = np.unique(block, return_counts=True)
-        cuts = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-        return pa.record_batch([
-            pa.array(np.full(len(used), n, np.int32)), pa.array(used.astype(np.int32)),
-            pa.ListArray.from_arrays(cuts, pa.array(grams[order].view(np.int64))),
-            pa.ListArray.from_arrays(cuts, pa.array(counts[order].astype(np.int32)))], ["n", "block", "grams", "counts"])
-
+    """Each row's distinct n-grams and how often the texts learnt from have them, by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs, held = [], [], 0
         for batch in batches:
-            for _, _, data, offsets in text_chunks(batch["text"]):
-                tokens, counts = tokens_of(data, offsets)
-                words.append(tokens)
-                pairs.append(bigrams_of(tokens, counts)[1])
-                held += len(tokens)
-                if held >= GATHERED_TOKENS:
-                    yield rows(words, 1)
-                    yield rows(pairs, 2)
-                    words, pairs, held = [], [], 0
-        if held:
-            yield rows(words, 1)
-            yield rows(pairs, 2)
+            for name, texts, words in zip(batch["part"].to_pylist(), batch["texts"], batch["words"]):
+                part = Part(texts.as_buffer(), words.as_buffer())
+                learnt = np.repeat(~part.texts["held_out"].to_numpy(zero_copy_only=False), part.sizes)
+                for n, grams, codes in ((1, part.words, part.codes), (2, part.bigrams, part.pairs)):
+                    counts = np.bincount(codes[learnt], minlength=len(grams)).astype(np.int32)
+                    order, sizes = by_block(grams, blocks)
+                    used = np.flatnonzero(sizes)
+                    yield pa.record_batch([
+                        pa.array(np.full(len(used), name)), pa.array(np.full(len(used), n, np.int32)), pa.array(used.astype(np.int32)),
+                        lists(grams[order].view(np.int64), sizes[used]), lists(counts[order], sizes[used])],
+                        ["part", "n", "block", "grams", "counts"])
     return run
 
 
@@ -102,180 +121,117 @@ def steps_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(STEP) + 1e-9), MAX_STEPS).astype(np.int64)
 
 
-def _bits(grams: np.ndarray, step: np.ndarray | int, size: np.ndarray | int) -> Iterator[np.ndarray]:
+def middle_of(steps: np.ndarray) -> np.ndarray:
+    """The middle of the counts that reach each step and not the next, 0 for step 0."""
+    step = np.arange(MAX_STEPS + 1)
+    low = np.ceil(STEP ** (step - 1) - 1e-9)
+    return np.where(step > 0, (low + np.maximum(low, np.ceil(STEP ** step - 1e-9) - 1)) / 2, 0.0)[steps]
+
+
+def _bits(grams: np.ndarray, step: int, size: int) -> Iterator[np.ndarray]:
     """The positions, one array for each hash, of the n-grams' entries for a step."""
-    entry = mixed(grams + np.asarray(step, np.uint64) * PAIR)
+    entry = mixed(grams + np.uint64(step * int(PAIR) % (1 << 64)))
     low, high = entry & np.uint64(0xFFFFFFFF), entry >> np.uint64(32) | np.uint64(1)
     for k in range(HASHES):
-        yield ((low + np.uint64(k) * high) % np.asarray(size, np.uint64)).astype(np.int64)
+        yield ((low + np.uint64(k) * high) % np.uint64(size)).astype(np.int64)
 
 
-def filter_block(grams: np.ndarray, counts: np.ndarray, max_bytes: int) -> tuple[bytes, int]:
-    """(the block's bits, the smallest count it holds)."""
+def filter_block(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The bits of a block that holds all these n-grams."""
     steps = steps_of(counts)
-    entries = np.bincount(steps, weights=steps, minlength=MAX_STEPS + 1)
-    from_step = np.cumsum(entries[::-1])[::-1]
-    least = int(np.argmax(from_step * BITS_PER_ENTRY <= 8 * max_bytes))
-    kept = steps >= least
-    grams, steps = grams[kept], steps[kept]
-    bits = np.zeros(8 * max(8, int(steps.sum()) * BITS_PER_ENTRY // 8 + 1), bool)
+    bits = np.zeros(max(64, int(steps.sum()) * BITS_PER_ENTRY), bool)
     for step in range(1, int(steps.max(initial=0)) + 1):
         for at in _bits(grams[steps >= step], step, len(bits)):
             bits[at] = True
-    return np.packbits(bits, bitorder="little").tobytes(), int(np.ceil(STEP ** max(0, least - 1)))
-
-
-def _merged(max_bytes: dict[int, int]):
-    """Adds up each block's counts and builds its part of the filter; for single
-    words the exact counts are returned as well."""
-    def close(key: tuple[int, int], grams: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
-        n, block = key
-        grams, counts = _summed(np.concatenate(grams).view(np.uint64), np.concatenate(counts).astype(np.int64))
-        bits, least = filter_block(grams, counts, max_bytes[n])
-        own = n == 1
+    return bits
+
+
+def steps_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The step that each n-gram reaches in a block, 0 if it has no entry."""
+    reached, left = np.zeros(len(grams), np.uint8), np.arange(len(grams))
+    for step in range(1, MAX_STEPS + 1):
+        found = np.ones(len(left), bool)
+        for at in _bits(grams[left], step, len(bits)):
+            found &= bits[at]
+        left = left[found]
+        if not len(left):
+            break
+        reached[left] = step
+    return reached
+
+
+#: ``tokens`` and ``distinct`` of the single words learnt stand in one row of each block.
+ANSWERS = "part long, n int, block int, steps binary, counts binary, tokens long, distinct long"
+
+
+def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Builds each block from the counts of all rows and asks it for every row's
+    n-grams; for single words the exact counts are returned as well."""
+    def close() -> pa.RecordBatch:
+        n, block = at
+        codes, distinct = pd.factorize(np.concatenate(grams).view(np.uint64))
+        total = np.bincount(codes, np.concatenate(counts), len(distinct)).astype(np.int64)
+        learnt = total > 0
+        steps = steps_in(filter_block(distinct[learnt], total[learnt]), distinct)
+        cuts = np.cumsum([len(g) for g in grams])[:-1]
+        own = np.split(codes, cuts)
+        rest = [0] * (len(parts) - 1)
         return pa.record_batch([
-            pa.array([n], pa.int32()), pa.array([block], pa.int32()), pa.array([bits]), pa.array([least], pa.int64()),
-            pa.array([grams.view(np.int64) if own else []], pa.list_(pa.int64())),
-            pa.array([counts if own else []], pa.list_(pa.int64()))], ["n", "block", "bits", "least", "grams", "counts"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        at, grams, counts = None, [], []
-        for batch in batches:
-            for n, block, g, c in zip(batch["n"].to_pylist(), batch["block"].to_pylist(), batch["grams"], batch["counts"]):
-                if at != (n, block):
-                    if at:
-                        yield close(at, grams, counts)
-                    at, grams, counts = (n, block), [], []
-                grams.append(g.values.to_numpy())
-                counts.append(c.values.to_numpy())
-        if at:
-            yield close(at, grams, counts)
-    return run
-
-
-class CountFilter:
-    """The blocks of one n-gram length, asked for the rounded counts of n-grams."""
-
-    def __init__(self, rows: list, blocks: int):
-        parts = {row.block: row for row in rows}
-        data = [bytes(parts[b].bits) if b in parts else b"\0" for b in range(blocks)]
-        self.sizes = np.array([8 * len(d) for d in data])
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits = np.frombuffer(b"".join(data), np.uint8)
-
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """The middle of the scale's step that each n-gram reaches, 0 if it has no entry."""
-        block = block_of(grams, len(self.sizes)).astype(np.int64)
-        start, size = self.starts[block], self.sizes[block]
-        reached, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for step in range(1, MAX_STEPS + 1):
-            found = np.ones(len(left), bool)
-            for at in _bits(grams[left], step, size[left]):
-                at += start[left]
-                found &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
-            left = left[found]
-            if not len(left):
-                break
-            reached[left] = step
-        low = np.ceil(STEP ** (reached - 1) - 1e-9)
-        return np.where(reached > 0, (low + np.maximum(low, np.ceil(STEP ** reached - 1e-9) - 1)) / 2, 0.0)
-
-
-class BigramModel:
-    """What the workers need to score texts; its size does not grow with the corpus."""
-
-    def __init__(self, filters: dict[int, CountFilter], tokens: int, distinct: int,
-                 frequent: tuple[np.ndarray, np.ndarray]):
-        self.filters, self.tokens, self.distinct = filters, tokens, distinct
-        order = np.argsort(frequent[0])
-        self.words, self.counts = frequent[0][order], frequent[1][order]
-
-    def share(self, counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.5) / (self.tokens + 0.5 * (self.distinct + 1))
-
-    def exact_counts(self, words: np.ndarray) -> np.ndarray:
-        """Counts of the frequent words, -1 for all others."""
-        if not len(self.words):
-            return np.full(len(words), -1)
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], -1)
-
-    def log_probabilities(self, tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 of each token's probability after the one before it: the bigram's
-        share of its first word, mixed with the word's own share."""
-        code, words = pd.factorize(tokens)
-        alone = self.filters[1].counts(words)
-        context = np.append(alone, self.filters[1].counts(np.array([END])))
-        before = np.concatenate(([-1], code[:-1]))
-        before[np.cumsum(counts)[:-1]] = -1
-        both = self.filters[2].counts(bigrams_of(tokens, counts)[1])
-        seen = context[before]
+            pa.array(parts, pa.int64()), pa.array([n] * len(parts), pa.int32()), pa.array([block] * len(parts), pa.int32()),
+            pa.array([steps[c].tobytes() for c in own], pa.binary()),
+            pa.array([total[c].tobytes() if n == 1 else b"" for c in own], pa.binary()),
+            pa.array([int(total.sum()) if n == 1 else 0, *rest], pa.int64()),
+            pa.array([int(learnt.sum()) if n == 1 else 0, *rest], pa.int64())],
+            ["part", "n", "block", "steps", "counts", "tokens", "distinct"])
+
+    at, parts, grams, counts = None, [], [], []
+    for batch in batches:
+        for part, n, block, g, c in zip(*(batch[name].to_pylist() for name in ("part", "n", "block")), batch["grams"], batch["counts"]):
+            if at != (n, block):
+                if at:
+                    yield close()
+                at, parts, grams, counts = (n, block), [], [], []
+            parts.append(part)
+            grams.append(g.values.to_numpy())
+            counts.append(c.values.to_numpy())
+    if at:
+        yield close()
+
+
+SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+
+
+def _scored(blocks: int, tokens: int, distinct: int):
+    """Scores of a row's texts from what the blocks answered."""
+    def share(counts: np.ndarray) -> np.ndarray:
+        return (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
+
+    def returned(answers: pa.Table, n: int, column: str, kind: type, grams: np.ndarray) -> np.ndarray:
+        own = answers.filter(pc.equal(answers["n"], n)).sort_by("block")
+        values = np.empty(len(grams), kind)
+        values[by_block(grams, blocks)[0]] = np.frombuffer(b"".join(own[column].to_pylist()), kind)
+        return values
+
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        part = Part(texts["texts"][0].as_buffer(), texts["words"][0].as_buffer())
+        exact = returned(answers, 1, "counts", np.int64, part.words)
+        alone = middle_of(returned(answers, 1, "steps", np.uint8, part.words))
+        both = middle_of(returned(answers, 2, "steps", np.uint8, part.bigrams))
+        # Texts begin as often as they end. A bigram's probability is its share of its
+        # first word, mixed with the second word's own share.
+        seen = np.append(alone, alone[part.words == END])[part.first]
         weight = np.where(seen > 0, BIGRAM_WEIGHT, 0.0)
         follows = np.minimum(both / np.maximum(seen, 1), 1.0)
-        return np.log10(weight * follows + (1 - weight) * self.share(alone)[code])
-
-
-SCORED = ("key long, id long, held_out boolean, n_tokens long, n_known long, base double, score double, "
-          "words array<long>, times array<int>")
-
-
-def _scored(shared):
-    """Scores of every text, and its words that are not in the table of frequent ones."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        for batch in batches:
-            for lo, hi, data, offsets in text_chunks(batch["text"]):
-                tokens, counts = tokens_of(data, offsets)
-                first = np.cumsum(counts) - counts
-                text = np.repeat(np.arange(hi - lo), counts)
-                known = model.exact_counts(tokens)
-                found = known >= 0
-                base = np.where(found, np.log10(model.share(np.maximum(known, 0))), 0.0)
-                rare, times = np.unique(np.stack([text[~found].astype(np.uint64), tokens[~found]]), axis=1, return_counts=True) \
-                    if not found.all() else (np.empty((2, 0), np.uint64), np.empty(0, np.int64))
-                cuts = pa.array(np.searchsorted(rare[0].astype(np.int64), np.arange(hi - lo + 1)).astype(np.int32))
-                yield pa.record_batch([
-                    pa.array((uuid.uuid4().int >> 66) + np.arange(hi - lo)), batch["id"].slice(lo, hi - lo),
-                    batch["held_out"].slice(lo, hi - lo), pa.array(counts), pa.array(np.add.reduceat(found.astype(np.int64), first)),
-                    pa.array(np.add.reduceat(base, first)),
-                    pa.array(np.add.reduceat(model.log_probabilities(tokens, counts), first)),
-                    pa.ListArray.from_arrays(cuts, pa.array(rare[1].view(np.int64))),
-                    pa.ListArray.from_arrays(cuts, pa.array(times.astype(np.int32)))],
-                    ["key", "id", "held_out", "n_tokens", "n_known", "base", "score", "words", "times"])
+        score = np.log10(weight * follows + (1 - weight) * share(alone)[part.second])
+        summed = lambda values: np.add.reduceat(values, part.starts)
+        return pa.table([
+            part.texts["id"], part.texts["held_out"], pa.array(part.sizes), pa.array(summed((exact > 0).astype(np.int64)[part.codes])),
+            pa.array(np.full(len(part.sizes), tokens)), pa.array(summed(np.log10(share(exact))[part.codes])),
+            pa.array(summed(score[part.pairs]))],
+            ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
 
-def count_ngrams(texts: DataFrame) -> DataFrame:
-    """The filter's blocks (n, block, bits, least) with the exact counts of single words
-    (grams, counts), from a column ``text``. Counts travel as one array per task and block."""
-    blocks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    limits = {n: size // blocks for n, size in MAX_FILTER_BYTES.items()}
-    counted = texts.select("text").mapInArrow(_counted(blocks), COUNTS)
-    return written(counted.repartition(blocks, "n", "block").sortWithinPartitions("n", "block").mapInArrow(
-        _merged(limits), "n int, block int, bits binary, least long, grams array<long>, counts array<long>"), "ngrams")
-
-
-def train(texts: DataFrame) -> tuple[BigramModel, DataFrame]:
-    """(the model, the exact count of every word) of a column ``text``."""
-    blocks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    table = count_ngrams(texts)
-    rows = table.select("n", "block", "bits").collect()
-    words = table.where("n = 1").select(F.inline(F.arrays_zip("grams", "counts"))).toDF("word", "count")
-    size = F.floor(4 * F.log2("count")).alias("size")
-    sizes = words.groupBy(size).agg(F.count("*").alias("words"), F.sum("count").alias("tokens")).orderBy(F.desc("size")).collect()
-    held, least = 0, None
-    for row in sizes:
-        held += row["words"]
-        if held > FREQUENT_WORDS:
-            break
-        least = row["size"]
-    frequent = words.where(size >= least if least is not None else F.lit(False)).toPandas()
-    model = BigramModel({n: CountFilter([r for r in rows if r.n == n], blocks) for n in (1, 2)},
-                        sum(r["tokens"] for r in sizes), sum(r["words"] for r in sizes),
-                        (frequent["word"].to_numpy(np.int64).view(np.uint64), frequent["count"].to_numpy(np.int64)))
-    return model, words
-
-
 def scored_documents(docs: DataFrame, held_out: "F.Column", id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: (id, held_out, n_tokens, n_known, train_tokens, base_score,
     score), learning from the documents that are not ``held_out``.
@@ -284,23 +240,23 @@ def scored_documents(docs: DataFrame, held_out: "F.Column", id_column: str = "do
     ``n_known`` counts the tokens seen in training. Documents whose ``held_out`` is
     null are learnt from. Repeated rows and null ids stay; an empty table gives no
     rows; other columns are ignored.
+
+    Rows of texts are stored in buckets, so they stay where they are while answers return.
     """
     spark = docs.sparkSession
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"),
                         F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, counts = train(texts.where("not held_out"))
-    scored = written(texts.mapInArrow(_scored(spark.sparkContext.broadcast(model)), SCORED), "text-scores")
-    rare = scored.select("key", F.inline(F.arrays_zip("words", "times"))).toDF("key", "word", "times")
-    count = F.coalesce("count", F.lit(0))
-    share = (count + 0.5) / F.lit(model.tokens + 0.5 * (model.distinct + 1))
-    rest = (rare.join(counts, "word", "left").groupBy("key")
-            .agg(F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("known"),
-                 F.sum(F.col("times") * F.log10(share)).alias("rest")))
-    return (scored.drop("words", "times").join(rest, "key", "left")
-            .select(F.col("id").alias(id_column), "held_out", "n_tokens",
-                    (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-                    F.lit(model.tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") + F.coalesce("rest", F.lit(0.0))).alias("base_score"), "score"))
+    name = f"numbered_texts_{uuid.uuid4().hex[:12]}"
+    (texts.mapInArrow(_numbered, "part long, texts binary, words binary")
+     .write.bucketBy(blocks, "part").option("compression", "none").option("path", scratch_path(spark, "numbered-texts"))
+     .saveAsTable(name))
+    stored = spark.table(name)
+    answers = written(stored.mapInArrow(_counted(blocks), COUNTS).repartition(blocks, "n", "block")
+                      .sortWithinPartitions("n", "block").mapInArrow(_answered, ANSWERS), "ngram-steps")
+    total = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    return (stored.groupBy("part").cogroup(answers.select("part", "n", "block", "steps", "counts").groupBy("part"))
+            .applyInArrow(_scored(blocks, *total), SCORES).withColumnRenamed("id", id_column))
 
 
 def document_scores(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -134,8 +134,7 @@ def test_tokens_and_packing(docs):
     assert max(sequences.values()) <= 64 and len(sequences) <= 1.05 * sum(sequences.values()) / 64 + 1
 
 
-def test_scores(docs, monkeypatch):
-    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)
+def test_scores(docs):
     got = language_model.scored_documents(docs, F.col("doc_id") % 5 == 1).collect()
     tokens = [[*lower(row[1]).encode().split(), None] for row in ROWS]
     counts = Counter(t for row, own in zip(ROWS, tokens) if row[0] is None or row[0] % 5 != 1 for t in own)
@@ -149,12 +148,17 @@ def test_scores(docs, monkeypatch):
 def test_counts_come_back_from_the_filter():
     grams = np.random.default_rng(3).integers(0, 1 << 63, 5000).astype(np.uint64)
     counts = np.random.default_rng(4).geometric(0.05, 5000)
-    bits, _ = language_model.filter_block(grams, counts, 1 << 20)
-    row = type("Row", (), {"block": 0, "bits": bits})
-    found = language_model.CountFilter([row], 1).counts(grams)
+    found = language_model.middle_of(language_model.steps_in(language_model.filter_block(grams, counts), grams))
     assert np.mean(np.abs(found - counts) <= 0.25 * counts + 1) > 0.95
 
 
+def test_ngrams_seen_once_count_in_a_large_vocabulary(spark):
+    """Seven million different words, each always followed by the next."""
+    docs = spark.range(7000).selectExpr("id doc_id", "array_join(sequence(id * 1000, id * 1000 + 999), ' ') text")
+    scores = language_model.scored_documents(docs, F.lit(False))
+    assert scores.where("n_known = 1001 and score / n_tokens > -1").count() == 7000
+
+
 def test_swapping_groups_changes_little():
     insults, neutral = ["you idiot scum", "what a stupid moron"], ["a fine day", "see the river"]
     texts = [f"{rng.choice(insults)} {rng.choice(WORDS)}. those muslims are here" for _ in range(60)]
