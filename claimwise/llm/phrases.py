@@ -98,8 +98,9 @@ def _has(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def _count(first_cycle: bool, bitmaps: Broadcast):
     """Counts the phrases whose cycle covers this scan. ``bitmaps`` maps a length to the
-    bitmaps of frequent phrases before this scan, and before the one a cycle ago."""
+    compressed bitmaps of frequent phrases before this scan, and before the one a cycle ago."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = {words: [np.frombuffer(zlib.decompress(x), np.uint64) for x in pair] for words, pair in bitmaps.value.items()}
         for batch in batches:
             langs = batch["lang"].dictionary_encode()
             number = langs.indices.to_numpy()
@@ -109,7 +110,7 @@ def _count(first_cycle: bool, bitmaps: Broadcast):
                     texts = Words(data, offsets, lang)
                     first, hashes = texts.phrases(1)
                     wanted = [(1, first, hashes)] if first_cycle else []
-                    for words, (now, ago) in sorted(bitmaps.value.items()):
+                    for words, (now, ago) in sorted(known.items()):
                         shorter = np.zeros((2, len(texts.starts) + 1), bool)
                         at = slots(hashes, lang, 64 * len(now))
                         shorter[0, first], shorter[1, first] = _has(now, at), _has(ago, at)
@@ -140,17 +141,17 @@ def _bits(bits: int):
     return run
 
 
-def frequent_bitmaps(counts: DataFrame, longest: int, least: int) -> dict[int, np.ndarray]:
-    """For every length but the greatest, a bitmap of the phrases that have reached the
-    threshold. At most BITMAP / 64 rows of each length reach the driver."""
+def frequent_bitmaps(counts: DataFrame, longest: int, least: int) -> dict[int, bytes]:
+    """For every length but the greatest, a compressed bitmap of the phrases that have
+    reached the threshold. At most BITMAP / 64 rows of each length reach the driver."""
     frequent = counts.where((F.col("n") >= least) & (F.col("words") < longest))
     rows = (frequent.mapInArrow(_bits(BITMAP), "words int, at long, bit long").groupBy("words", "at")
             .agg(F.bit_or("bit").alias("bits")).toArrow())
-    found = {words: np.zeros(BITMAP // 64, np.uint64) for words in range(1, longest)}
-    words = rows["words"].to_numpy()
-    for length, bitmap in found.items():
-        own = words == length
+    words, found = rows["words"].to_numpy(), {}
+    for length in range(1, longest):
+        bitmap, own = np.zeros(BITMAP // 64, np.uint64), words == length
         bitmap[rows["at"].to_numpy()[own]] = rows["bits"].to_numpy()[own].view(np.uint64)
+        found[length] = zlib.compress(bitmap, 1)
     return found
 
 
@@ -165,12 +166,12 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     (docs.select("lang", "text", (F.monotonically_increasing_id() % shards).alias("shard"))
      .write.partitionBy("shard").option("compression", "zstd").parquet(path))
     texts = spark.read.schema("lang string, text string, shard long").parquet(path)
-    none = {words: np.zeros(BITMAP // 64, np.uint64) for words in range(1, longest)}
+    none = dict.fromkeys(range(1, longest), zlib.compress(bytes(BITMAP // 8), 1))
     before = [none]  # the bitmaps before each scan
     counts, scan = None, 0
     while True:
         now, ago = before[scan], before[scan - shards] if scan >= shards else none
-        if scan >= shards and all(np.array_equal(now[words], ago[words]) for words in now):
+        if scan >= shards and now == ago:
             return counts
         bitmaps = spark.sparkContext.broadcast({words: (now[words], ago[words]) for words in now})
         part = (texts.where(F.col("shard") == scan % shards).select("lang", "text")
