@@ -30,27 +30,13 @@ def merge_latest(target: DataFrame, batch: DataFrame, key: str, order_col: str)
     return latest_per_key(target.unionByName(batch), key, order_col)
 
 
-def merge_stats(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """One row: batch keys new to the target (inserted), batch keys already in it
-    (updated), and the number of keys after the merge (total). One full outer join
-    of the distinct keys of both sides; for a bucketed table prefer
-    ``bucketed_merge_stats``, which reads only the buckets the batch touches."""
-    tkeys = target.select(key).distinct().withColumn("__t", F.lit(True))
-    bkeys = batch.select(key).distinct().withColumn("__b", F.lit(True))
-    both = tkeys.join(bkeys, key, "full")
-    return both.agg(
-        F.count_if(F.col("__b") & F.col("__t").isNull()).alias("inserted"),
-        F.count_if(F.col("__b") & F.col("__t")).alias("updated"),
-        F.count("*").alias("total"))
-
-
 def bucketed_merge_stats(spark: SparkSession, table_dir: str, batch: DataFrame, key: str,
                          buckets: int) -> tuple[int, int, int]:
     """(inserted, updated, total) for upserting ``batch`` into the bucketed
     current-state table at ``table_dir``.
 
-    A batch key can only match target keys of its own bucket, so only those buckets
-    are read; the table's row count (one row per key) comes from the Parquet footers.
+    A batch key can only match target keys of its own bucket, so only the keys of those
+    buckets are compared.
     """
     keys = batch.select(key).distinct().withColumn("bucket", bucket_of(key, buckets))
     current = current_buckets(spark, table_dir)
@@ -58,9 +44,9 @@ def bucketed_merge_stats(spark: SparkSession, table_dir: str, batch: DataFrame,
     shared = {bucket: version for bucket, version in current.items() if bucket in touched}
     updated = 0
     if shared:
-        updated = keys.join(_read(spark, table_dir, "rows", shared).select(key), key, "left_semi").count()
+        updated = keys.join(_rows(spark, table_dir, shared).select(key), key, "left_semi").count()
     inserted = keys.count() - updated
-    held = _read(spark, table_dir, "rows", current).count() if current else 0
+    held = _rows(spark, table_dir, current).count() if current else 0
     return inserted, updated, held + inserted
 
 
@@ -79,12 +65,12 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
     """Upsert ``batch`` into a Parquet table kept in buckets of ``key``; returns the
     number of the new version, or None for an empty batch.
 
-    Only the buckets that the batch touches are read and merged. They are written to
-    a new folder ``rows/version=<n>``, then their ``summary`` (a small table with a
-    column ``bucket``) to ``summary/version=<n>``. Readers take each bucket from its
-    newest version whose summary is complete. So nothing is replaced in place: a stop
-    at any point leaves the table as it was, and the batch can be merged again.
-    Replaying a batch changes nothing. One writer at a time.
+    Only the buckets that the batch touches are read and merged. Their rows are written to
+    a new folder ``rows/version=<n>``, and then a manifest to ``summary/version=<n>``: for
+    every bucket of the table the version that holds its rows, with its ``summary`` (a small
+    table with a column ``bucket``). Readers follow the newest complete manifest. So nothing
+    is replaced in place: a stop at any point leaves the table as it was, and the batch can
+    be merged again. Replaying a batch changes nothing. One writer at a time.
     """
     buckets = table_buckets(spark, table_dir, buckets)
     keyed = batch.withColumn("bucket", bucket_of(key, buckets))
@@ -92,15 +78,19 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
     touched = {r.bucket for r in keyed.select("bucket").distinct().collect()}
     if not touched:
         return None
+    manifest = _manifest(spark, table_dir)
     old = {bucket: version for bucket, version in current_buckets(spark, table_dir).items() if bucket in touched}
-    merged = (merge_latest(_read(spark, table_dir, "rows", old).select(*keyed.columns), keyed, key, order_col)
+    merged = (merge_latest(_rows(spark, table_dir, old).select(*keyed.columns), keyed, key, order_col)
               if old else latest_per_key(keyed, key, order_col))
     version = 1 + max(_numbers(_children(spark, f"{table_dir}/rows"), "version="), default=0)
     rows = f"{table_dir}/rows/version={version}"
-    # Rebalance by bucket: files group by bucket, and adaptive execution splits a
+    # Rebalance by bucket: files hold few buckets each, and adaptive execution splits a
     # large bucket over several tasks instead of writing it from one.
-    merged.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(rows)
-    summary(spark.read.parquet(rows)).write.partitionBy("bucket").parquet(f"{table_dir}/summary/version={version}")
+    merged.hint("rebalance", "bucket").write.parquet(rows)
+    new = summary(spark.read.parquet(rows)).withColumn("rows_version", F.lit(version))
+    if manifest is not None:
+        new = manifest.where(~F.col("bucket").isin(touched)).unionByName(new)
+    new.write.parquet(f"{table_dir}/summary/version={version}")
     return version
 
 
@@ -145,22 +135,39 @@ def _numbers(names: list[str], prefix: str) -> list[int]:
     return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
 
-def current_buckets(spark: SparkSession, table_dir: str) -> dict[int, int]:
-    """The newest complete version of each bucket."""
-    found: dict[int, int] = {}
+def _manifest(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The newest manifest that was written to the end; None if the table has no rows yet."""
     for version in sorted(_numbers(_children(spark, f"{table_dir}/summary"), "version="), reverse=True):
-        names = _children(spark, f"{table_dir}/summary/version={version}")
-        if "_SUCCESS" in names:
-            for bucket in _numbers(names, "bucket="):
-                found.setdefault(bucket, version)
-    return found
+        if path_exists(spark, f"{table_dir}/summary/version={version}/_SUCCESS"):
+            return spark.read.parquet(f"{table_dir}/summary/version={version}")
+    return None
 
 
-def _read(spark: SparkSession, table_dir: str, part: str, versions: dict[int, int]) -> DataFrame:
-    paths = [f"{table_dir}/{part}/version={version}/bucket={bucket}" for bucket, version in versions.items()]
-    return spark.read.option("basePath", f"{table_dir}/{part}").parquet(*paths).drop("version")
+def current_buckets(spark: SparkSession, table_dir: str) -> dict[int, int]:
+    """The version that holds the current rows of each bucket."""
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return {}
+    return {r.bucket: r.rows_version for r in manifest.select("bucket", "rows_version").distinct().collect()}
+
+
+def _rows(spark: SparkSession, table_dir: str, versions: dict[int, int]) -> DataFrame:
+    """The rows of these buckets in these versions. Other versions are not read."""
+    held: dict[int, list[int]] = {}
+    for bucket, version in versions.items():
+        held.setdefault(version, []).append(bucket)
+    found = None
+    for version, buckets in sorted(held.items()):
+        part = spark.read.parquet(f"{table_dir}/rows/version={version}").where(F.col("bucket").isin(buckets))
+        found = part if found is None else found.unionByName(part)
+    return found
 
 
-def read_current_table(spark: SparkSession, table_dir: str, part: str = "rows") -> DataFrame:
-    """The table's current rows, or with ``part="summary"`` the summaries of its buckets."""
-    return _read(spark, table_dir, part, current_buckets(spark, table_dir)).drop("bucket")
+def read_current_table(spark: SparkSession, table_dir: str, part: str = "rows", schema: str = "") -> DataFrame:
+    """The table's current rows, or with ``part="summary"`` the summaries of its buckets. A
+    table that nothing was written to yet is empty and has the columns of ``schema``."""
+    manifest = _manifest(spark, table_dir)
+    if manifest is None:
+        return spark.createDataFrame([], schema)
+    found = manifest.drop("rows_version") if part == "summary" else _rows(spark, table_dir, current_buckets(spark, table_dir))
+    return found.drop("bucket")

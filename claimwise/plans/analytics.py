@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.functions.identity import name_key, phone_key
 from claimwise.functions.text import is_present
 from claimwise.operators import cleaning as C
 from claimwise.operators import graph as G
@@ -93,12 +94,11 @@ def person_identity_resolution(spark: SparkSession, input_dir: str) -> DataFrame
     t = Inputs(spark, input_dir)
 
     def keys(df, rid, name, birth, phone, source):
-        digits = F.regexp_replace(F.col(phone), "[^0-9]", "")
         return df.select(
             rid.alias("record_id"), F.lit(source).alias("source"),
-            F.when(is_present(name), F.soundex(F.lower(F.col(name)))).alias("name_key"),
+            name_key(name).alias("name_key"),
             F.col(birth).alias("birth_key"),
-            F.when(is_present(phone) & (F.length(digits) >= 7), F.right(digits, F.lit(10))).alias("phone_key"))
+            phone_key(phone).alias("phone_key"))
 
     records = keys(t.patients, F.concat(F.lit("P:"), F.col("patient_id").cast("string")),
                    "patient_name", "patient_birth_date", "patient_phone", "patient").unionByName(

@@ -17,17 +17,13 @@ from claimwise.plans import reports as P
 from claimwise.plans.cleaning import CLEANED_VIEWS_SQL, CURRENT_CLAIMS_SQL
 from claimwise.plans.concurrent import run_all
 from claimwise.plans.inputs import Inputs, StoredInputs
+from claimwise.schemas import CLEANED_CLAIMS_DDL, RAW_SCHEMAS
 from claimwise.session import scratch_path
 from claimwise.sources import warehouse as W
 from claimwise.sources.files import read_json, write_csv, write_json, write_parquet
 
 log = logging.getLogger("claimwise")
 
-CLEANED_CLAIMS_DDL = ("claim_id bigint, patient_id bigint, sub_id string, claim_amount decimal(18,2), "
-                      "claim_date date, claim_status string, claim_type string, "
-                      "disease_name string, received_at timestamp_ntz")
-
-
 def export_cleaned_claims_json(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write cleaned claims as JSON records (replacing the folder) and read them
     back with the cleaned schema; NULL, dates and decimals round-trip."""
@@ -82,19 +78,54 @@ def publish_warehouse(spark: SparkSession, input_dir: str, output_dir: str | Non
     return spark.createDataFrame(counts, "namespace string, table_name string, row_count bigint")
 
 
+def load_exported_files(spark: SparkSession, input_dir: str, output_dir: str | None = None,
+                        cleaned_db: str = "exported", results_db: str = "exported_results", max_parallel: int = 4) -> DataFrame:
+    """Export the cleaned and reference tables as files, then bulk-load these into typed
+    warehouse tables: claims from JSON by field name, the others from CSV by position.
+
+    A rerun replaces the files and the contents of the tables. One row per table: the rows
+    loaded, and how many of their values are not NULL.
+    """
+    out = output_dir or scratch_path(spark, "exported")
+    W.create_warehouse(spark, f"{out}/warehouse", cleaned_db, results_db, results_ddl={})
+    t = Inputs(spark, input_dir)
+    tables = {"claims": t.claims, "patients": t.patients, "subscriber": t.subscribers, "group_subgroup": t.bridge,
+              **{REFERENCE_TABLE_NAMES[name]: t.raw(name) for name in ("insurers", "hospitals", "diseases")}}
+
+    def transfer(name: str, df: DataFrame) -> int:
+        files, table = f"{out}/files/{name}", f"{cleaned_db}.{name}"
+        if name == "claims":
+            write_json(df, files)
+            return W.load_json_by_name(spark, files, table)
+        write_csv(df, files)
+        return W.load_csv_by_position(spark, files, table, line_breaks_in_text=True)
+
+    loaded = run_all([lambda name=name, df=df: transfer(name, df) for name, df in tables.items()], max_parallel)
+
+    def filled(table: DataFrame):
+        return sum((F.count(c) for c in table.columns), F.lit(0)).cast("bigint").alias("filled")
+
+    rows = None
+    for name, n in zip(tables, loaded):
+        table = spark.table(f"{cleaned_db}.{name}")
+        row = table.agg(filled(table)).select(F.lit(name).alias("table_name"), F.lit(n).cast("bigint").alias("rows_loaded"), "filled")
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
+
+
 # Published cleaned table of each shared input.
 _PUBLISHED = {"claims": "claims", "patients": "patients", "subscribers": "subscriber",
               "bridge": "group_subgroup", "insurers": "groups"}
 
 
-def write_claims_by_month(current: DataFrame, table_dir: str) -> int:
-    """Write current-state claims partitioned by arrival month. Dynamic partition
-    overwrite replaces only the months present in ``current``, so rewriting one
-    month leaves the others unchanged."""
+def write_claims_by_month(current: DataFrame, table_dir: str, all_months: bool = False) -> int:
+    """Write current-state claims partitioned by arrival month. Only the months present
+    in ``current`` are replaced, so rewriting one leaves the others unchanged; with
+    ``all_months`` the table then has no others."""
     by_month = current.withColumn("month", month_start("received_at"))
     # Rebalance (not repartition) by month: adaptive execution splits a large month
     # over several tasks and files instead of one task per month.
-    return write_parquet(by_month.hint("rebalance", "month"), table_dir, partition_by=("month",))
+    return write_parquet(by_month.hint("rebalance", "month"), table_dir, partition_by=("month",), replace_all=all_months)
 
 
 def read_claims_months(spark: SparkSession, table_dir: str, months=None) -> DataFrame:
@@ -108,8 +139,8 @@ def read_claims_months(spark: SparkSession, table_dir: str, months=None) -> Data
 def claims_partitioned_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store current-state claims by arrival month; one row per month with its rows."""
     out = output_dir or scratch_path(spark, "claims_by_month")
-    write_claims_by_month(Inputs(spark, input_dir).current_claims, out)
-    return (spark.read.parquet(out).groupBy("month").agg(F.count("*").alias("rows")))
+    write_claims_by_month(Inputs(spark, input_dir).current_claims, out, all_months=True)
+    return (spark.read.schema(f"{CLEANED_CLAIMS_DDL}, month date").parquet(out).groupBy("month").agg(F.count("*").alias("rows")))
 
 
 def merge_claims_batch(spark: SparkSession, table_dir: str, batch_raw: DataFrame,
@@ -153,3 +184,19 @@ PUBLISH_WAREHOUSE_SQL = "\nUNION ALL ".join(
 
 CLAIMS_PARTITIONED_STORE_SQL = f"""WITH cur AS ({CURRENT_CLAIMS_SQL})
 SELECT CAST(date_trunc('month', received_at) AS DATE) AS month, count(*) AS rows FROM cur GROUP BY 1"""
+
+
+def _filled_sql(table: str, source: str, columns: dict[str, str]) -> str:
+    """One row per loaded table: its rows and its values that are not NULL."""
+    return (f"SELECT '{table}' AS table_name, count(*) AS rows_loaded, "
+            f"{' + '.join(f'count({expression})' for expression in columns.values())} AS filled FROM {source}")
+
+
+_EXPORTED = {"claims": "c_claims", "patients": "c_patients", "subscribers": "c_subscribers", "group_subgroups": "c_bridge"}
+_TEXT_OR_NULL = {name: [column.split()[0] for column in str(RAW_SCHEMAS[name]).split(", ")] for name in ("insurers", "hospitals", "diseases")}
+LOAD_EXPORTED_FILES_SQL = CLEANED_VIEWS_SQL + "\nUNION ALL ".join(
+    [_filled_sql({"subscribers": "subscriber", "group_subgroups": "group_subgroup"}.get(name, name), view,
+                 {c: c for c in C.CLEANED_COLUMNS[name]}) for name, view in _EXPORTED.items()]
+    + [_filled_sql(REFERENCE_TABLE_NAMES[name], name,
+                   {c: f"CASE WHEN regexp_full_match({c}, '[0-9]+([.][0-9]+)?') THEN 1 END" if c == "premium_written"
+                    else f"nullif(CAST({c} AS VARCHAR), '')" for c in columns}) for name, columns in _TEXT_OR_NULL.items()])

@@ -79,12 +79,13 @@ def quarantine_bad_claims(spark: SparkSession, input_dir: str, output_dir: str |
     """Split cleaned claims into a quarantine table (with the first failed rule as
     ``reason``) and a validated table, in one write partitioned by outcome:
     ``<output_dir>/outcome=quarantine`` and ``<output_dir>/outcome=validated``.
-    Returns the quarantined rows."""
+    A rerun replaces both. Returns the quarantined rows."""
     out = output_dir or scratch_path(spark, "claims_checked")
     checked = Q.with_reason(Inputs(spark, input_dir).claims)
     outcome = F.when(F.col("reason").isNull(), "validated").otherwise("quarantine")
-    write_parquet(checked.withColumn("outcome", outcome), out, partition_by=("outcome",))
-    return (spark.read.parquet(f"{out}/outcome=quarantine")
+    checked = checked.withColumn("outcome", outcome)
+    write_parquet(checked, out, partition_by=("outcome",), replace_all=True)
+    return (spark.read.schema(checked.schema).parquet(out).where("outcome = 'quarantine'")
             .select("claim_id", "received_at", "reason"))
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 # Raw table names as they land in the input folder.
 RAW_TABLES = ("claims", "patients", "subscribers", "encounters", "subgroups",
-              "diseases", "hospitals", "insurers", "group_subgroups")
+              "diseases", "hospitals", "insurers", "group_subgroups", "hospital_bills",
+              "service_contacts", "policy_changes")
 
 # Raw claim record layout, used to read the claims feed with a fixed schema.
 RAW_CLAIMS_SCHEMA = T.StructType([
@@ -41,6 +42,14 @@ RAW_SCHEMAS = {
     "encounters": (
         "encounter_id bigint, patient_id bigint, hospital_id string, cashless_flag boolean, "
         "total_charges decimal(18,2), procedure_name string, procedure_date date"),
+    "hospital_bills": (
+        "bill_id bigint, patient_id bigint, hospital_id string, sub_id string, "
+        "billed_amount decimal(18,2), bill_date date"),
+    "service_contacts": (
+        "contact_id bigint, caller_name string, birth_date string, phone string, contact_date date"),
+    "policy_changes": (
+        "sub_id string, recorded_at timestamp_ntz, subgrp_id string, elig_ind string, "
+        "eff_date string, term_date string"),
     "subgroups": ("subgrp_id string, subgrp_name string, monthly_premium string"),
     "diseases": ("subgrp_id string, disease_id bigint, disease_name string"),
     "hospitals": (
@@ -53,6 +62,10 @@ RAW_SCHEMAS = {
 
 CLAIMS_COLUMNS = ("claim_id", "patient_id", "sub_id", "claim_amount", "claim_date",
                   "claim_status", "claim_type", "disease_name", "received_at")
+# The layout of cleaned claims, to read them where no file tells it.
+CLEANED_CLAIMS_DDL = ("claim_id bigint, patient_id bigint, sub_id string, claim_amount decimal(18,2), "
+                      "claim_date date, claim_status string, claim_type string, "
+                      "disease_name string, received_at timestamp_ntz")
 PATIENTS_COLUMNS = ("patient_id", "patient_name", "patient_gender", "patient_birth_date",
                     "patient_phone", "disease_name", "city", "hospital_id")
 SUBSCRIBERS_COLUMNS = ("sub_id", "first_name", "last_name", "street", "birth_date", "gender",

@@ -10,10 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from claimwise.functions.parse import to_amount
+from claimwise.functions.text import nullify_tokens
+from claimwise.operators.cleaning import rename_columns
 from claimwise.schemas import CLEANED_DDL, RESULTS_DDL
+from claimwise.sources.files import read_csv, read_json
 
 
 def create_warehouse(spark: SparkSession, location: str, cleaned_db: str = "cleaned",
@@ -38,18 +43,24 @@ def load_table(df: DataFrame, table: str, overwrite: bool = True) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def load_csv_by_position(spark: SparkSession, path: str, table: str, overwrite: bool = True) -> int:
-    """Bulk-load a headered CSV folder into a typed table: the header is skipped,
-    fields are read as text and cast to the table's types by position."""
-    target = spark.table(table).schema
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    typed = raw.select([F.col(c).cast(f.dataType).alias(f.name)
-                        for c, f in zip(raw.columns, target.fields)])
-    return load_table(typed, table, overwrite)
+def load_csv_by_position(spark: SparkSession, path: str, table: str, overwrite: bool = True,
+                         line_breaks_in_text: bool = False) -> int:
+    """Bulk-load a headered CSV folder into a typed table: whatever the header says, fields
+    are converted to the table's types by position. An empty field is NULL, and so is an
+    amount that is no plain decimal number."""
+    target = spark.table(table).schema.fields
+    raw = read_csv(spark, path, line_breaks_in_text=line_breaks_in_text)
+    named = rename_columns(raw, dict(zip(raw.columns, (f"_{k}" for k in range(len(target))))))
+
+    def typed(k: int, field: T.StructField) -> Column:
+        text = nullify_tokens(f"_{k}", ("",))
+        value = to_amount(text) if isinstance(field.dataType, T.DecimalType) else text
+        return value.cast(field.dataType).alias(field.name)
+    return load_table(named.select(*[typed(k, field) for k, field in enumerate(target)]), table, overwrite)
 
 
 def load_json_by_name(spark: SparkSession, path: str, table: str, overwrite: bool = True) -> int:
     """Bulk-load JSON records into a typed table, matching keys to column names:
     an absent key gives NULL, extra keys are ignored. Values are read with the
     table's types, so amounts keep all their digits."""
-    return load_table(spark.read.schema(spark.table(table).schema).json(path), table, overwrite)
+    return load_table(read_json(spark, path, spark.table(table).schema), table, overwrite)

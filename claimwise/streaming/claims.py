@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimwise.operators import cleaning as C
 from claimwise.operators import current as CUR
 from claimwise.plans.cleaning import CURRENT_CLAIMS_SQL
-from claimwise.schemas import RAW_CLAIMS_SCHEMA
+from claimwise.schemas import CLEANED_CLAIMS_DDL, RAW_CLAIMS_SCHEMA
 from claimwise.session import scratch_path
 
 CLAIM_FILES = "claims*.parquet"
@@ -86,7 +86,7 @@ def claims_stream_ingest(spark: SparkSession, input_dir: str, state_dir: str | N
     it: one row per claim_id with the cleaned columns of its latest version."""
     state = state_dir or scratch_path(spark, "claims_ingest")
     start_claims_ingest(spark, input_dir, state, max_files_per_trigger=max_files_per_trigger)
-    return CUR.read_current_table(spark, os.path.join(state, "table"))
+    return CUR.read_current_table(spark, os.path.join(state, "table"), schema=CLEANED_CLAIMS_DDL)
 
 
 def running_disease_claim_counts(spark: SparkSession, input_dir: str, state_dir: str | None = None,
@@ -94,7 +94,7 @@ def running_disease_claim_counts(spark: SparkSession, input_dir: str, state_dir:
     """Current claim count per disease, maintained by the ingest as records arrive."""
     state = state_dir or scratch_path(spark, "claims_ingest")
     start_claims_ingest(spark, input_dir, state, max_files_per_trigger=max_files_per_trigger)
-    return (CUR.read_current_table(spark, os.path.join(state, "table"), "summary")
+    return (CUR.read_current_table(spark, os.path.join(state, "table"), "summary", "disease_name string, claims bigint")
             .groupBy("disease_name").agg(F.sum("claims").cast("bigint").alias("claims")))
 
 

@@ -10,7 +10,8 @@ import os
 import pytest
 
 RAW_TABLES = ("claims", "patients", "subscribers", "encounters", "subgroups",
-              "diseases", "hospitals", "insurers", "group_subgroups")
+              "diseases", "hospitals", "insurers", "group_subgroups",
+              "hospital_bills", "service_contacts", "policy_changes")
 
 
 def data_root() -> str:

@@ -7,13 +7,14 @@ import os
 
 import pytest
 
-from claimwise.plans import actuarial, analytics, care, cleaning, exports, quality, reports
+from claimwise.plans import actuarial, analytics, care, cleaning, coverage, exports, quality, reports
 from claimwise.plans.inputs import Inputs
+from claimwise.streaming import calls as streaming_calls
 from claimwise.streaming import claims as streaming_claims
 
 from result_comparison import assert_same, data_root, duck
 
-MODULES = (reports, care, actuarial, cleaning, quality, exports, analytics, streaming_claims)
+MODULES = (reports, care, actuarial, cleaning, coverage, quality, exports, analytics, streaming_calls, streaming_claims)
 SKIP = {"CLEANED_VIEWS_SQL", "CURRENT_CLAIMS_SQL", "LOADED_INSURERS_SQL", "LOADED_SUBGROUPS_SQL",
         "HEAVY_HITTER_DISEASES_EXACT_SQL"}
 
