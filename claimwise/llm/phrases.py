@@ -16,14 +16,13 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.llm.arrays import LOWER, gathered, mixed, prefix_hashes, span_hashes, text_chunks, word_spans
-from claimwise.llm.bpe import same_bytes
+from claimwise.llm.spans import distinct_spans
 from claimwise.llm.tables import documents, written
 from claimwise.session import scratch_path
 
@@ -72,13 +71,7 @@ class Words:
     def counted(self, first: np.ndarray, hashes: np.ndarray, words: int) -> tuple[pa.Array, np.ndarray]:
         """(the distinct phrases, how often each occurs)."""
         starts, ends = self.starts[first], self.ends[first + words - 1]
-        codes, distinct = pd.factorize(hashes)
-        place = np.empty(len(distinct), np.int64)
-        place[codes] = np.arange(len(codes))
-        if not same_bytes(self.data, starts, ends, place[codes]):
-            codes, distinct = pd.factorize(np.array([self.data[a:b].tobytes() for a, b in zip(starts, ends)], object))
-            place = np.empty(len(distinct), np.int64)
-            place[codes] = np.arange(len(codes))
+        codes, place = distinct_spans(self.data, starts, ends, hashes)
         sizes = (ends - starts)[place]
         cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         joined = self.data[gathered(starts[place], sizes)]

@@ -8,8 +8,9 @@ suffixes that begin those strings are merge-sorted: prefix hashes and a binary
 search give the common extension of two suffixes, so a comparison takes a few
 steps whatever they share. Equal neighbours are then compared byte by byte.
 
-Equal texts are folded into one row first. An anchor shared by very many texts
-is split: each of its strings travels alone, to where its equals go.
+Equal texts are folded into one row first. Equal fragments of a block of texts travel
+once, and where they meet again one of them stays to be sorted, for all. An anchor with
+very many different fragments is split: each of its strings goes to where its equals go.
 """
 
 from __future__ import annotations
@@ -20,17 +21,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.arrays import chunks, flat_bytes, gathered, mixed, powers, prefix_hashes, span_hashes, text_chunks, INVERSE
+from claimwise.llm.spans import distinct_spans
 from claimwise.llm.tables import documents, written
 from claimwise.session import scratch_path
 
 LENGTH = 200
 GRAM = 64
-#: Fragments of one anchor up to which they are sorted together.
+#: Fragments of one anchor up to which they are sorted together, however they differ.
 MAX_TOGETHER = 20_000
+#: More than that are still sorted together if they are few different ones. Each leaves one
+#: of 64 marks; with fewer marks than this, they are some hundreds at most.
+MANY_MARKS = 64
+#: Bytes of one anchor's fragments after which equal ones are folded.
+HOLD_BYTES = 8 << 20
 SORT_BYTES = 2 << 20
 SORT_SUFFIXES = 200_000
 
@@ -152,22 +160,29 @@ def _anchor_keys(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, _, data, offsets in text_chunks(batch["text"]):
-                keys, at, _, _ = anchors(data, offsets, length)
+                keys, at, first, last = anchors(data, offsets, length)
                 row = lo + np.searchsorted(offsets, at, "right") - 1
-                yield pa.record_batch([batch["tid"].take(pa.array(row)), pa.array(keys.view(np.int64))], ["tid", "key"])
+                mark = np.uint64(1) << (mixed(span_hashes(prefix_hashes(data), first, last + length)) & np.uint64(63))
+                yield pa.record_batch([batch["tid"].take(pa.array(row)), pa.array(keys.view(np.int64)), pa.array(mark.view(np.int64))],
+                                      ["tid", "key", "mark"])
     return run
 
 
-def _fragments(length: int):
-    """The text around every anchor that occurs again; around very common ones, each
-    string by itself under its own hash."""
-    names = ["key", "fragment", "tid", "start", "anchor"]
+#: A fragment of text, where its anchor stands in it, and where it stands in texts.
+FRAGMENTS = "key long, fragment binary, anchor int, tids array<binary>, starts array<long>"
+PLACES = pa.schema([("key", pa.int64()), ("fragment", pa.binary()), ("anchor", pa.int32()),
+                    ("tids", pa.list_(pa.binary())), ("starts", pa.list_(pa.int64()))])
+
 
+def _fragments(length: int):
+    """The text around every anchor that occurs again; around those with very many different
+    fragments, each string by itself under its own hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             wanted = batch["wanted"]
             for lo, hi, data, offsets in text_chunks(batch["text"]):
                 keys, at, first, last = anchors(data, offsets, length)
+                sums = prefix_hashes(data)
                 row = np.searchsorted(offsets, at, "right") - 1
                 own = wanted.slice(lo, hi - lo)
                 pairs = own.flatten()
@@ -178,90 +193,153 @@ def _fragments(length: int):
                 found = np.minimum(np.searchsorted(listed[order], here), len(listed) - 1)
                 again = listed[order][found] == here
                 common = again & pairs.field("common").to_numpy(zero_copy_only=False)[order][found]
-                for few, key, begin, end in (
-                        (again & ~common, keys, first, last + length),
-                        (common, None, first, last + 1)):
-                    begin, end, text, anchor = begin[few], end[few], row[few], at[few]
-                    if key is None:
-                        text, anchor = np.repeat(text, end - begin), np.repeat(anchor, end - begin)
-                        begin = gathered(begin, end - begin)
-                        end, anchor = begin + length, begin
-                        key = mixed(span_hashes(prefix_hashes(data), begin, end))
-                    else:
-                        key = key[few]
-                    for a, b in chunks(end - begin):
-                        sizes = end[a:b] - begin[a:b]
-                        cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
-                        joined = data[gathered(begin[a:b], sizes)]
-                        yield pa.record_batch([
-                            pa.array(key[a:b].view(np.int64)),
-                            pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(cuts), pa.py_buffer(joined)]),
-                            batch["tid"].take(pa.array(lo + text[a:b])), pa.array(begin[a:b] - offsets[text[a:b]]),
-                            pa.array((anchor - begin)[a:b].astype(np.int32))], names)
+                few = again & ~common
+                yield from _folded(data, sums, keys[few], first[few], last[few] + length, at[few], row[few],
+                                   batch["tid"].slice(lo, hi - lo), offsets)
+                strings = last[common] + 1 - first[common]
+                begin = gathered(first[common], strings)
+                for k in range(0, len(begin), SORT_SUFFIXES):
+                    a = begin[k:k + SORT_SUFFIXES]
+                    yield from _folded(data, sums, mixed(span_hashes(sums, a, a + length)), a, a + length, a,
+                                       np.repeat(row[common], strings)[k:k + SORT_SUFFIXES], batch["tid"].slice(lo, hi - lo), offsets)
     return run
 
 
+def _folded(data: np.ndarray, sums: np.ndarray, key: np.ndarray, begin: np.ndarray, end: np.ndarray, at: np.ndarray,
+            text: np.ndarray, tids: pa.Array, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each distinct fragment with all its places in these texts."""
+    anchor = at - begin
+    codes, firsts = distinct_spans(data, begin, end, mixed(span_hashes(sums, begin, end) + anchor.astype(np.uint64)), anchor)
+    order = np.argsort(codes, kind="stable")
+    places = np.concatenate(([0], np.cumsum(np.bincount(codes, minlength=len(firsts)))))
+    sizes = (end - begin)[firsts]
+    for a, b in chunks(sizes):
+        cuts = np.concatenate(([0], np.cumsum(sizes[a:b]))).astype(np.int32)
+        joined = data[gathered(begin[firsts[a:b]], sizes[a:b])]
+        own = order[places[a]:places[b]]
+        edges = pa.array((places[a:b + 1] - places[a]).astype(np.int32))
+        yield pa.record_batch([
+            pa.array(key[firsts[a:b]].view(np.int64)),
+            pa.BinaryArray.from_buffers(pa.binary(), b - a, [None, pa.py_buffer(cuts), pa.py_buffer(joined)]),
+            pa.array(anchor[firsts[a:b]].astype(np.int32)),
+            pa.ListArray.from_arrays(edges, tids.take(pa.array(text[own]))),
+            pa.ListArray.from_arrays(edges, pa.array(begin[own] - offsets[text[own]]))], PLACES.names)
+
+
+def _alike(rows: pa.Table) -> np.ndarray:
+    """Whether each row but the first has the fragment of the row before."""
+    keys, anchor = rows["key"].to_numpy(), rows["anchor"].to_numpy()
+    data, offsets = flat_bytes(rows["fragment"].combine_chunks())
+    sizes = np.diff(offsets)
+    like = (keys[1:] == keys[:-1]) & (sizes[1:] == sizes[:-1]) & (anchor[1:] == anchor[:-1])
+    for at in np.flatnonzero(like):
+        like[at] = data[offsets[at]:offsets[at + 1]].tobytes() == data[offsets[at + 1]:offsets[at + 2]].tobytes()
+    return like
+
+
+def _merged_spans(tids: pa.Array, low: np.ndarray, high: np.ndarray) -> pa.RecordBatch:
+    """Spans of a text that overlap or touch become one."""
+    text = tids.dictionary_encode()
+    number = text.indices.to_numpy()
+    order = np.lexsort((low, number))
+    number, low, high = number[order], low[order], high[order]
+    # Texts stand one after the other, so that a running maximum never reaches the next.
+    base = number.astype(np.int64) << 40
+    reach = np.maximum.accumulate(base + high) if len(high) else high
+    new = np.flatnonzero(np.concatenate(([True], (base + low)[1:] > reach[:-1]))) if len(high) else np.empty(0, np.int64)
+    stop = np.append(new[1:], len(high))[:len(new)] - 1
+    return pa.record_batch([text.dictionary.take(pa.array(number[new])), pa.array(low[new]), pa.array(reach[stop] - base[new])],
+                           ["tid", "low", "high"])
+
+
 def _repeats(length: int):
     """Spans of each text that occur again, from fragments sorted by key and content."""
+    enough, hold = SORT_BYTES, HOLD_BYTES
+
+    def fold(rows: pa.Table) -> tuple[pa.Table, pa.RecordBatch | None]:
+        """Keeps one of several equal fragments. Their texts lose them whole; the one that
+        stays has two places in no text, to say that it is repeated."""
+        new = np.concatenate(([True], ~_alike(rows)))
+        firsts, distinct = np.flatnonzero(new), np.cumsum(new) - 1
+        if len(firsts) == len(new):
+            return rows, None
+        gone = np.bincount(distinct)[distinct] > 1
+        out = rows.filter(pa.array(gone)).combine_chunks()
+        counts = pc.list_value_length(out["starts"]).to_numpy()
+        tids, start = pc.list_flatten(out["tids"]).combine_chunks(), pc.list_flatten(out["starts"]).to_numpy()
+        size = np.repeat(pc.binary_length(out["fragment"]).to_numpy(), counts)
+        real = start >= 0
+        spans = _merged_spans(tids.filter(pa.array(real)), start[real], start[real] + size[real])
+        kept = rows.take(pa.array(firsts))
+        several = pa.array(gone[firsts])
+        for name, value in (("tids", [b"", b""]), ("starts", [-1, -1])):
+            column = pc.if_else(several, pa.scalar(value, PLACES.field(name).type), kept[name])
+            kept = kept.set_column(kept.schema.get_field_index(name), name, column)
+        return kept.combine_chunks(), spans
+
     def close(rows: pa.Table) -> pa.RecordBatch:
-        keys, start, anchor = (rows[name].to_numpy() for name in ("key", "start", "anchor"))
+        rows = rows.combine_chunks()
+        keys, anchor = rows["key"].to_numpy(), rows["anchor"].to_numpy()
+        counts = pc.list_value_length(rows["starts"]).to_numpy()
         data, offsets = flat_bytes(rows["fragment"].combine_chunks())
         sizes = np.diff(offsets)
         # Equal fragments stand side by side; the first of them is sorted for all.
-        like = (keys[1:] == keys[:-1]) & (sizes[1:] == sizes[:-1]) & (anchor[1:] == anchor[:-1])
-        for at in np.flatnonzero(like):
-            like[at] = data[offsets[at]:offsets[at + 1]].tobytes() == data[offsets[at + 1]:offsets[at + 2]].tobytes()
-        new = np.concatenate(([True], ~like))
+        new = np.concatenate(([True], ~_alike(rows)))
         distinct = np.cumsum(new) - 1
         firsts = np.flatnonzero(new)
-        several = np.bincount(distinct) > 1
+        several = np.bincount(distinct, counts) > 1
         strings = sizes[firsts] - length + 1
         begin = gathered(offsets[firsts], strings)
         piece = np.repeat(np.arange(len(firsts)), strings)
         # Strings can only be equal where their anchors stand at the same distance.
         distance = (offsets[firsts] + anchor[firsts])[piece] - begin
-        alone = np.bincount(np.cumsum(np.concatenate(([True], keys[firsts][1:] != keys[firsts][:-1]))) - 1)
-        mixed_keys = np.repeat(alone, alone) > 1
-        pick = np.flatnonzero(mixed_keys[piece])
-        key_number = np.cumsum(np.concatenate(([True], keys[firsts][1:] != keys[firsts][:-1])))[piece[pick]]
-        group = key_number * (length + 1) + distance[pick]
+        key_number = np.cumsum(np.concatenate(([True], keys[firsts][1:] != keys[firsts][:-1]))) - 1
+        alone = np.bincount(key_number)
+        pick = np.flatnonzero((alone[key_number] > 1)[piece])
+        group = key_number[piece[pick]] * (length + 1) + distance[pick]
         order = np.argsort(group, kind="stable")
         repeated = several[piece]
         again = repeated_starts(data, begin[pick][order], group[order], length)
         repeated[pick[order]] |= again
-        # Runs of repeated starts within each distinct fragment, then for each of its rows.
+        # Runs of repeated starts within each distinct fragment, then for each of its places.
         edge = np.flatnonzero(repeated & np.concatenate(([True], ~repeated[:-1] | (piece[1:] != piece[:-1]))))
         stop = np.flatnonzero(repeated & np.concatenate((~repeated[1:] | (piece[1:] != piece[:-1]), [True])))
         where = offsets[firsts][piece[edge]]
         low, high = begin[edge] - where, begin[stop] - where + length
         runs = np.bincount(piece[edge], minlength=len(firsts))
         first_run = np.cumsum(runs) - runs
-        row = np.repeat(np.arange(len(keys)), runs[distinct])
-        run = gathered(first_run[distinct], runs[distinct])
-        return pa.record_batch([rows["tid"].combine_chunks().take(pa.array(row)), pa.array(start[row] + low[run]),
-                                pa.array(start[row] + high[run])], ["tid", "low", "high"])
+        start = pc.list_flatten(rows["starts"]).to_numpy()
+        of_place = np.repeat(distinct, counts)
+        of_place[start < 0] = -1
+        place = np.repeat(np.arange(len(start)), np.where(start < 0, 0, runs[of_place]))
+        real = start >= 0
+        run = gathered(first_run[of_place[real]], runs[of_place[real]])
+        tids = pc.list_flatten(rows["tids"]).combine_chunks()
+        return _merged_spans(tids.take(pa.array(place)), start[place] + low[run], start[place] + high[run])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size, most = [], 0, hold
         for batch in batches:
             for at in range(0, batch.num_rows, 2000):
                 part = batch.slice(at, 2000)
                 held.append(part)
-                size += part["fragment"].nbytes
-                if size >= SORT_BYTES:
-                    rows = pa.Table.from_batches(held)
-                    keys = rows["key"].to_numpy()
-                    cut = int(np.searchsorted(keys, keys[-1]))
-                    if cut:
-                        yield close(rows.slice(0, cut).combine_chunks())
-                    elif size >= MAX_TOGETHER * 2 * length:
-                        # So many rows of a key are single strings, equal ones side by side:
-                        # the last row says whether the next one repeats it.
-                        yield close(rows)
-                        cut = len(keys) - 1
-                    if cut:
-                        held = rows.slice(cut).combine_chunks().to_batches()
-                        size = sum(x["fragment"].nbytes for x in held)
+                size += part.nbytes
+                if size < enough:
+                    continue
+                rows = pa.Table.from_batches(held)
+                keys = rows["key"].to_numpy()
+                cut = int(np.searchsorted(keys, keys[-1]))
+                if cut:
+                    yield close(rows.slice(0, cut))
+                    rows, most = rows.slice(cut).combine_chunks(), hold
+                elif size >= most:
+                    rows, spans = fold(rows)
+                    if spans is not None:
+                        yield spans
+                    most = max(hold, 2 * rows.nbytes)
+                else:
+                    continue
+                held, size = rows.to_batches(), rows.nbytes
         if held:
             yield close(pa.Table.from_batches(held))
     return run
@@ -284,13 +362,13 @@ def repeated_spans(docs: DataFrame, text_column: str = "text", length: int = LEN
      .write.bucketBy(parts, "tid").option("compression", "zstd").option("path", scratch_path(spark, "distinct-texts"))
      .saveAsTable(name))
     texts = spark.table(name)
-    keys = texts.select("tid", "text").mapInArrow(_anchor_keys(length), "tid binary, key long")
+    keys = texts.select("tid", "text").mapInArrow(_anchor_keys(length), "tid binary, key long, mark long")
     # Stored, so that the join below can split a key that very many texts share.
-    again = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
-    wanted = (keys.join(again, "key").groupBy("tid")
-              .agg(F.collect_set(F.struct("key", (F.col("n") > MAX_TOGETHER).alias("common"))).alias("wanted")))
-    fragments = texts.select("tid", "text").join(wanted, "tid").mapInArrow(
-        _fragments(length), "key long, fragment binary, tid binary, start long, anchor int")
+    again = written(keys.groupBy("key").agg(F.count("*").alias("n"), F.bit_or("mark").alias("marks")).where("n > 1"), "repeated-anchors")
+    common = (F.col("n") > MAX_TOGETHER) & (F.bit_count("marks") >= MANY_MARKS)
+    wanted = (keys.select("tid", "key").join(again.select("key", common.alias("common")), "key").groupBy("tid")
+              .agg(F.collect_set(F.struct("key", "common")).alias("wanted")))
+    fragments = texts.select("tid", "text").join(wanted, "tid").mapInArrow(_fragments(length), FRAGMENTS)
     found = (fragments.repartition(parts, "key").sortWithinPartitions("key", "anchor", "fragment")
              .mapInArrow(_repeats(length), "tid binary, low long, high long"))
     spans = found.groupBy("tid").agg(F.collect_set(F.struct("low", "high")).alias("spans"))

@@ -98,9 +98,11 @@ def test_near_duplicate_rows(docs):
     assert {r.fingerprint for r in got if r.doc_id == 0} == {"0" * 16}
 
 
-@pytest.mark.parametrize("together", [20_000, 1])
-def test_repeated_passages(docs, monkeypatch, together):
-    monkeypatch.setattr(suffix_dedup, "MAX_TOGETHER", together)
+@pytest.mark.parametrize(("together", "marks", "hold"), [(20_000, 64, 2 << 20), (1, 1, 2 << 20), (20_000, 64, 1), (1, 1, 1)])
+def test_repeated_passages(docs, monkeypatch, together, marks, hold):
+    """Also with each string by itself, and with equal fragments folded at once."""
+    for name, value in (("MAX_TOGETHER", together), ("MANY_MARKS", marks), ("HOLD_BYTES", hold), ("SORT_BYTES", hold)):
+        monkeypatch.setattr(suffix_dedup, name, value)
     texts, size = [(row[1] or "").encode() for row in ROWS], suffix_dedup.LENGTH
     counts = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
     want = []
