@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ LONGEST = 3
 LEAST = 10
 #: Share of a phrase's occurrences, in percent, that make a longer phrase replace it.
 REPLACED_AT = 50
-SHARDS = 4
+SHARDS = 3
 #: Bits of each bitmap, a power of two.
 BITMAP = 1 << 26
 BLOCK_BYTES = 4 << 20
@@ -41,7 +42,8 @@ RANK_PARTS = 64
 PIECES = LOWER.copy()
 PIECES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 10
 
-COUNTS = "lang string, words int, phrase string, n long"
+#: A key is a language, a line feed and a phrase; without a phrase it counts all words.
+COUNTS = "key string, n long"
 
 
 class Words:
@@ -111,11 +113,13 @@ def _count(first_cycle: bool, bitmaps: Broadcast):
                         begun, done = shorter[:, first] & shorter[:, first + 1]
                         active = begun & ~done
                         wanted.append((words + 1, first[active], hashes[active]))
+                    if first_cycle:
+                        yield pa.record_batch([pa.array([f"{lang}\n"]), pa.array([len(texts.starts)])], ["key", "n"])
                     for words, first, hashes in wanted:
                         if len(first):
                             phrases, n = texts.counted(first, hashes, words)
-                            yield pa.record_batch([pa.array([lang] * len(n)), pa.array(np.full(len(n), words, np.int32)),
-                                                   phrases, pa.array(n)], ["lang", "words", "phrase", "n"])
+                            keys = pc.binary_join_element_wise(f"{lang}\n", phrases, "")
+                            yield pa.record_batch([keys, pa.array(n)], ["key", "n"])
     return run
 
 
@@ -134,11 +138,11 @@ def _bits(bits: int):
     return run
 
 
-def frequent_bitmaps(counts: DataFrame, longest: int, least: int) -> dict[int, bytes]:
-    """For every length but the greatest, a compressed bitmap of the phrases that have
-    reached the threshold. At most BITMAP / 64 rows of each length reach the driver."""
-    frequent = counts.where((F.col("n") >= least) & (F.col("words") < longest))
-    rows = (frequent.mapInArrow(_bits(BITMAP), "words int, at long, bit long").groupBy("words", "at")
+def frequent_bitmaps(frequent: DataFrame, longest: int) -> dict[int, bytes]:
+    """For every length but the greatest, a compressed bitmap of the ``frequent`` phrases.
+    At most BITMAP / 64 rows of each length reach the driver."""
+    rows = (frequent.where(F.col("words").between(1, longest - 1)).select("lang", "words", "phrase")
+            .mapInArrow(_bits(BITMAP), "words int, at long, bit long").groupBy("words", "at")
             .agg(F.bit_or("bit").alias("bits")).toArrow())
     words, found = rows["words"].to_numpy(), {}
     for length in range(1, longest):
@@ -148,11 +152,21 @@ def frequent_bitmaps(counts: DataFrame, longest: int, least: int) -> dict[int, b
     return found
 
 
+def _phrases(counts: DataFrame) -> DataFrame:
+    """(lang, words, phrase, n) of counted keys; no words for the row that counts them all."""
+    phrase = F.substring_index("key", "\n", -1)
+    blanks = F.length("phrase") - F.length(F.translate("phrase", " ", ""))
+    return counts.select(F.expr("left(key, length(key) - length(substring_index(key, '\n', -1)) - 1)").alias("lang"),
+                         phrase.alias("phrase"), "n").select(
+        "lang", F.when(F.col("phrase") == "", 0).otherwise(blanks + 1).alias("words"), "phrase", "n")
+
+
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, shards: int = SHARDS) -> DataFrame:
-    """(lang, words, phrase, n) of all words, and of all phrases of up to ``longest``
-    words that may occur ``least`` times; n is exact for each row with n >= least.
+    """(lang, words, phrase, n): phrases of up to ``longest`` words that occur ``least``
+    times, and for each language a row with 0 words and the number of all its words.
 
-    ``docs`` has the columns lang and text, neither null.
+    ``docs`` has the columns lang and text, neither null. Between scans only the counts of
+    phrases that are frequent already, or whose cycle is not over, are kept.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "phrase-shards")
@@ -162,16 +176,20 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     none = dict.fromkeys(range(1, longest), zlib.compress(bytes(BITMAP // 8), 1))
     before = [none]  # the bitmaps before each scan
     counts, scan = None, 0
+    is_total = F.endswith("key", F.lit("\n"))
     while True:
         now, ago = before[scan], before[scan - shards] if scan >= shards else none
         if scan >= shards and now == ago:
-            return counts
+            return _phrases(counts.where((F.col("n") >= least) | is_total))
         bitmaps = spark.sparkContext.broadcast({words: (now[words], ago[words]) for words in now})
         part = (texts.where(F.col("shard") == scan % shards).select("lang", "text")
-                .mapInArrow(_count(scan < shards, bitmaps), COUNTS))
+                .mapInArrow(_count(scan < shards, bitmaps), COUNTS).withColumn("seen", F.lit(scan)))
+        # A phrase was counted from the scan that first met it on, or from an earlier one.
+        unfinished = F.col("seen") + shards - 1 > scan
         counts = written((part if counts is None else counts.unionByName(part))
-                         .groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")), "phrase-counts")
-        before.append(frequent_bitmaps(counts, longest, least))
+                         .groupBy("key").agg(F.sum("n").alias("n"), F.min("seen").alias("seen"))
+                         .where((F.col("n") >= least) | is_total | unfinished), "phrase-counts")
+        before.append(frequent_bitmaps(_phrases(counts.where(F.col("n") >= least)), longest))
         scan += 1
 
 
@@ -189,8 +207,8 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, sh
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     counts = frequent_phrases(texts, longest, least, shards)
-    words = counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    frequent = counts.where(F.col("n") >= least)
+    total = counts.where("words = 0").select("lang", "n")
+    frequent = counts.where("words > 0")
     phrases = frequent.where("words > 1").withColumnRenamed("n", "a")
 
     # The longer phrases around each phrase are reached word by word.
@@ -214,7 +232,7 @@ def collocations(docs: DataFrame, longest: int = LONGEST, least: int = LEAST, sh
     score = F.expr("(cast(a as decimal(19, 0)) * a * 1000000) div (cast(l as decimal(19, 0)) * r)")
     worst = (cut.withColumn("score", score).groupBy("lang", "phrase", "a")
              .agg(F.min(F.struct("score", "k", "l", "r")).alias("worst")))
-    return (worst.join(words, "lang")
+    return (worst.join(total, "lang")
             .select("lang", "phrase", "a", "worst.l", "worst.r", "n", "worst.score"))
 
 
