@@ -85,7 +85,12 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
     large = F.octet_length("payload") >= MIN_REVISIT_BYTES
     kept = rows.where(large).groupBy("digest").agg(F.max("key").alias("refers_to"))
     revisit = F.col("refers_to").isNotNull() & ~F.col("key").eqNullSafe(F.col("refers_to"))
-    shared = rows.where(large).join(kept, "digest").withColumn("revisit", revisit)
+    # Revisits store no payload. The others go by id as well, so that a page that is served
+    # very often does not gather its copies in one task.
+    named = rows.where(large).select("digest", "key", "url", F.lit(b"").alias("payload"))
+    shared = named.join(kept, "digest").withColumn("revisit", revisit).where("revisit").unionByName(
+        rows.where(large).join(kept.withColumnRenamed("digest", "_digest"), (F.col("digest") == F.col("_digest"))
+                               & F.col("key").eqNullSafe(F.col("refers_to"))).drop("_digest").withColumn("revisit", F.lit(False)))
     small = rows.where(~large).select("digest", "key", "url", "payload", F.lit(None).cast("long").alias("refers_to"),
                                       F.lit(False).alias("revisit"))
     store, path = fs.FileSystem.from_uri(folder)
@@ -181,7 +186,8 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
     begin = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
     ranges = (files.select("path", "length", begin.alias("begin"))
               .withColumn("end", F.least(F.col("begin") + range_bytes, "length")))
-    return (ranges.repartition("path", "begin")
+    # A number of its own keeps adaptive execution from merging the few small rows.
+    return (ranges.repartition(max(1, ranges.count()))
             .mapInArrow(_read, "record_id string, record_type string, target_uri string, refers_to string, "
                                "stated_digest string, payload binary"))
 
