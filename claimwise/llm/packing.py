@@ -24,7 +24,8 @@ from claimwise.llm.tables import documents, written
 
 CAPACITY = 1024
 END_ID = 2
-PARTS = 64
+#: Stored rows that are numbered together.
+BLOCK_ROWS = 1 << 16
 
 
 def _longest(have: int, most: int) -> int:
@@ -117,7 +118,7 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document's tokens and end mark, cut into pieces of ``capacity`` tokens;
-    what is left over is the first piece. ``part`` deals the rows at random."""
+    what is left over is the first piece."""
     def summary(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         rows = []
         for doc, (a, b) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist())):
@@ -126,12 +127,10 @@ def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, e
             cuts = [0, *range(head, len(tokens) + 1, capacity)]
             rows += [(doc, k, x, y - x, zlib.crc32(tokens[x:y].tobytes())) for k, (x, y) in enumerate(zip(cuts, cuts[1:]))]
         doc, piece, start, length, crc = np.array(rows, np.int64).T
-        part = np.random.default_rng().integers(0, PARTS, len(doc), np.int32)
         return pa.record_batch([doc_ids.take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(start),
-                                pa.array(length), pa.array(crc), pa.array(part)],
-                               ["doc_id", "piece", "start", "length", "ids_crc32", "part"])
+                                pa.array(length), pa.array(crc)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return encoded_documents(docs, tokenizer, summary, PIECES + ", part int", id_column, text_column)
+    return encoded_documents(docs, tokenizer, summary, PIECES, id_column, text_column)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -142,11 +141,15 @@ def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     packed like others; an empty table gives no rows; other columns are ignored.
     """
     pieces = written(document_pieces(docs, tokenizer, capacity, end_id, id_column, text_column), "pieces")
+    # Documents of a length are numbered within blocks of stored rows, and blocks one after
+    # the other, so however common a length is, its documents are spread over all tasks.
+    block = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / BLOCK_ROWS))
+    pieces = pieces.select("*", block.alias("part"), F.col("_metadata.row_index").alias("row"))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     totals = {row.length: row.n for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     first = counts.select("length", "part", before.alias("first"))
-    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("ids_crc32"))
+    number = F.row_number().over(Window.partitionBy("length", "part").orderBy("row"))
     numbered = pieces.withColumn("number", number).join(first, ["length", "part"])
     indexed = numbered.select("doc_id", "piece", "start", "length", "ids_crc32",
                               (F.col("first") + F.col("number") - 1).cast("long").alias("index"))
