@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwise.llm.arrays import chunks, flat_bytes, gathered, mixed, prefix_hashes, span_hashes
+from claimwise.llm.spans import same_bytes
 from claimwise.llm.tables import documents
 from claimwise.session import scratch_path
 
@@ -158,16 +159,6 @@ def _first_of_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, firsts
 
 
-def same_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, like: np.ndarray) -> bool:
-    """Whether each span holds the same bytes as the span that ``like`` names for it."""
-    lengths = ends - starts
-    if not np.array_equal(lengths, lengths[like]):
-        return False
-    return all(np.array_equal(data[gathered(starts[lo:hi], lengths[lo:hi])],
-                              data[gathered(starts[like[lo:hi]], lengths[lo:hi])])
-               for lo, hi in chunks(lengths))
-
-
 def packed(**columns: pa.Array) -> bytes:
     """Columns as one compressed value, which Spark moves and stores as it is."""
     batch, out = pa.record_batch(columns), pa.BufferOutputStream()

@@ -31,10 +31,9 @@ LONGEST = 3
 LEAST = 10
 #: Share of a phrase's occurrences, in percent, that make a longer phrase replace it.
 REPLACED_AT = 50
-SHARDS = 3
+SHARDS = 2
 #: Bits of each bitmap, a power of two.
-BITMAP = 1 << 26
-BLOCK_BYTES = 4 << 20
+BITMAP = 1 << 25
 #: Parts in which each language's phrases are ranked before the parts are.
 RANK_PARTS = 64
 
@@ -101,7 +100,7 @@ def _count(first_cycle: bool, bitmaps: Broadcast):
             number = langs.indices.to_numpy()
             for k, lang in enumerate(langs.dictionary.to_pylist()):
                 own = batch["text"].take(pa.array(np.flatnonzero(number == k)))
-                for _, _, data, offsets in text_chunks(own, BLOCK_BYTES):
+                for _, _, data, offsets in text_chunks(own):
                     texts = Words(data, offsets, lang)
                     first, hashes = texts.phrases(1)
                     wanted = [(1, first, hashes)] if first_cycle else []

@@ -342,6 +342,9 @@ def _repeats(length: int):
                 held, size = rows.to_batches(), rows.nbytes
         if held:
             yield close(pa.Table.from_batches(held))
+        # The worker lives on for other tasks.
+        del held
+        pa.default_memory_pool().release_unused()
     return run
 
 
