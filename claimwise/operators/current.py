@@ -61,7 +61,8 @@ def rows_per_bucket(merged: DataFrame) -> DataFrame:
 
 def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key: str,
                       order_col: str, buckets: int = 256,
-                      summary: Callable[[DataFrame], DataFrame] = rows_per_bucket) -> int | None:
+                      summary: Callable[[DataFrame], DataFrame] = rows_per_bucket,
+                      keep: Callable[[DataFrame, str, str], DataFrame] = latest_per_key) -> int | None:
     """Upsert ``batch`` into a Parquet table kept in buckets of ``key``; returns the
     number of the new version, or None for an empty batch.
 
@@ -71,6 +72,9 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
     table with a column ``bucket``). Readers follow the newest complete manifest. So nothing
     is replaced in place: a stop at any point leaves the table as it was, and the batch can
     be merged again. Replaying a batch changes nothing. One writer at a time.
+
+    ``keep(rows, key, order_col)`` picks the rows to hold from old and new ones together. The
+    summary needs a row for each bucket.
     """
     buckets = table_buckets(spark, table_dir, buckets)
     keyed = batch.withColumn("bucket", bucket_of(key, buckets))
@@ -80,8 +84,7 @@ def upsert_into_table(spark: SparkSession, batch: DataFrame, table_dir: str, key
         return None
     manifest = _manifest(spark, table_dir)
     old = {bucket: version for bucket, version in current_buckets(spark, table_dir).items() if bucket in touched}
-    merged = (merge_latest(_rows(spark, table_dir, old).select(*keyed.columns), keyed, key, order_col)
-              if old else latest_per_key(keyed, key, order_col))
+    merged = keep(_rows(spark, table_dir, old).select(*keyed.columns).unionByName(keyed) if old else keyed, key, order_col)
     version = 1 + max(_numbers(_children(spark, f"{table_dir}/rows"), "version="), default=0)
     rows = f"{table_dir}/rows/version={version}"
     # Rebalance by bucket: files hold few buckets each, and adaptive execution splits a
