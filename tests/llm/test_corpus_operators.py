@@ -6,6 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -199,3 +200,19 @@ def test_empty_table(spark):
                   suffix_dedup.removed_repeats(none), bpe.token_digests(none, path), packing.packed_documents(none, path),
                   language_model.scored_documents(none, F.lit(False))):
         assert found.count() == 0
+
+
+def test_measures_equal_a_plain_count():
+    def plain(text: str) -> tuple[int, ...]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[k:k + 5]) for k in range(len(words) - 4)]
+        covered = {k + j for k, window in enumerate(windows) if windows.count(window) > 1 for j in range(5)}
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        repeated = sum(line in lines[:k] for k, line in enumerate(lines))
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), repeated, len(covered)
+
+    own = random.Random(3)
+    pieces = ["a", "b", "é", "#x", "<|>", " ", " ", "\x1c", " ", "\n", "\r\n", "\t", "\x0b", "\x0c"]
+    for _ in range(600):
+        text = "".join(own.choice(pieces) + own.choice([" ", " ", "\n", ""]) for _ in range(own.randrange(120)))
+        assert quality_rules.measures(text.encode()) == plain(text)
