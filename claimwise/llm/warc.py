@@ -24,6 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimwise.llm.tables import written
+
 MAGIC = b"\x1f\x8b\x08"
 READ_BYTES = 1 << 20
 RANGE_BYTES = 16 << 20
@@ -194,9 +196,11 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYT
 
 def payload_digests(records: DataFrame) -> DataFrame:
     """(record_id, record_type, refers_to, payload_bytes, payload_digest) of the full
-    payloads; those of revisits are found at the records they refer to."""
-    own = records.select("record_id", "record_type", "refers_to", "stated_digest",
-                         F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
+    payloads; those of revisits are found at the records they refer to. The records are
+    read once, and their digests are stored without the payloads."""
+    own = written(records.select(
+        "record_id", "record_type", "refers_to", "stated_digest",
+        F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest")), "payload-digests")
     revisits = own.where("record_type = 'revisit'").drop("payload_bytes", "payload_digest")
     full = (own.where("record_type <> 'revisit'")
             .groupBy(F.col("record_id").alias("refers_to"), F.col("payload_digest").alias("stated_digest"))
