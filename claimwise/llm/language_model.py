@@ -1,22 +1,30 @@
 """Scoring texts with a bigram model kept in a log-frequency Bloom filter.
 
-The filter stores no n-grams and no counts. An n-gram seen c times is entered
-once for every step of a logarithmic scale up to c; asking for step 1, 2, 3 ...
-until a membership probe fails gives its count back, rounded to the scale.
+The filter stores no bigrams and no counts. A bigram seen c times is entered once for
+every step of a logarithmic scale up to c; asking for step 1, 2, 3 ... until a
+membership probe fails gives its count back, rounded to the scale.
 
 The filter is cut into blocks, each as large as its entries need, so it holds every
-n-gram of the corpus and no machine holds the whole filter. Texts are stored as word
-numbers, some million tokens in a row. Each row sends its distinct n-grams and their
+bigram of the corpus and no machine holds the whole filter. Texts are stored as word
+numbers, some million tokens in a row. Each row sends its distinct bigrams and their
 counts to the blocks they belong to, where the block is built and then asked for
 them, and the steps they reach return to the row.
 
-A plain unigram score comes beside it, from exact counts that return the same way.
+The chance of a word w after a word v mixes both orders (Witten-Bell smoothing):
+
+    (count of v w + followers of v * share of w) / (count of v + followers of v)
+
+with the share of w among all tokens learnt. The count of v is the sum of its bigrams'
+counts as the filter gives them, so rounding takes nothing from the total: the chances of
+all words after v sum to one. These sums come from all blocks of bigrams and are added up
+in blocks of words, beside exact counts of the words, which also give a plain unigram score.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -30,14 +38,14 @@ from claimwise.llm.bpe import lists, packed, unpacked
 from claimwise.llm.tables import documents, written
 from claimwise.session import scratch_path
 
-START, END = np.uint64(0x5354415254), np.uint64(0x454E44)
+START, END = np.uint64(0x5354415254 << 24), np.uint64(0x454E44 << 40)
 PAIR = np.uint64(0xD6E8FEB86659FD93)
+HALF, LOW = np.uint64(32), np.uint64(0xFFFFFFFF)
 
 STEP = np.sqrt(2.0)
 MAX_STEPS = 80
 HASHES = 4
 BITS_PER_ENTRY = 10
-BIGRAM_WEIGHT = 0.25
 GATHERED_TOKENS = 4 << 20
 
 
@@ -73,49 +81,101 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class Part:
-    """A stored row of texts, with its distinct words and bigrams always in the same order."""
+    """A stored row of texts, with its distinct words and bigrams always in the same order.
+
+    The upper half of a bigram's number is that of its first word. First words that share
+    these 32 bits count as one.
+    """
 
     def __init__(self, texts: bytes, words: bytes):
         self.texts = unpacked(texts)
         self.sizes = self.texts["codes"].value_lengths().to_numpy().astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
         self.codes = self.texts["codes"].flatten().to_numpy()
-        self.words = np.frombuffer(words, np.uint64)
         # The start mark before each text is numbered after all words.
+        self.words = np.append(np.frombuffer(words, np.uint64), START)
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(number of the bigram that ends at each token, first and second word of each bigram)."""
         before = np.concatenate(([0], self.codes[:-1])).astype(np.int64)
-        before[self.starts] = len(self.words)
-        self.pairs, distinct = pd.factorize(before * (len(self.words) + 1) + self.codes)
-        self.first, self.second = np.divmod(distinct, len(self.words) + 1)
-        self.bigrams = mixed(np.append(self.words, START)[self.first] * PAIR + self.words[self.second])
+        before[self.starts] = len(self.words) - 1
+        codes, distinct = pd.factorize(before * len(self.words) + self.codes)
+        return codes, *np.divmod(distinct, len(self.words))
+
+    @cached_property
+    def bigrams(self) -> np.ndarray:
+        _, first, second = self.pairs
+        own = mixed(self.words[first] * PAIR + self.words[second])
+        return self.words[first] & ~LOW | own & LOW
+
 
+def joined(*arrays: np.ndarray) -> bytes:
+    """Arrays of one length as bytes, one after the other."""
+    return b"".join(array.tobytes() for array in arrays)
 
-def by_block(grams: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
-    """(the n-grams' order by the block they belong to, n-grams in each block)."""
-    block = ((grams >> np.uint64(40)) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+
+def parted(data: bytes, *kinds: type) -> list[np.ndarray]:
+    """The arrays of these types that ``joined`` put together."""
+    size = len(data) // sum(np.dtype(kind).itemsize for kind in kinds)
+    ends = np.cumsum([0, *(size * np.dtype(kind).itemsize for kind in kinds)])
+    return [np.frombuffer(data, kind, size, at) for kind, at in zip(kinds, ends)]
+
+
+def by_block(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """(the keys' order by the block they belong to, keys in each block)."""
+    block = (keys % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
     return np.argsort(block, kind="stable"), np.bincount(block, minlength=blocks)
 
 
-COUNTS = "part long, n int, block int, grams array<long>, counts array<int>"
+MESSAGES = "part long, block int, arrays binary"
 
 
-def _counted(blocks: int):
-    """Each row's distinct n-grams and how often the texts learnt from have them, by block."""
+def messages(part: int | None, keys: np.ndarray, blocks: int, *arrays: np.ndarray) -> pa.RecordBatch:
+    """A row for every block, with the arrays' values that belong to its keys."""
+    order, sizes = by_block(keys, blocks)
+    arrays, ends, used = [array[order] for array in arrays], np.cumsum(sizes), np.flatnonzero(sizes)
+    return pa.record_batch([
+        pa.array([part] * len(used), pa.int64()), pa.array(used.astype(np.int32)),
+        pa.array([joined(*(array[ends[b] - sizes[b]:ends[b]] for array in arrays)) for b in used], pa.binary())],
+        ["part", "block", "arrays"])
+
+
+def _by_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tuple[int | None, bytes]]]]:
+    """(block, its messages with the part that sent each) from rows sorted by block."""
+    at, found = None, []
+    for batch in batches:
+        for part, block, arrays in zip(*(batch[name].to_pylist() for name in ("part", "block", "arrays"))):
+            if found and block != at:
+                yield at, found
+                found = []
+            at = block
+            found.append((part, arrays))
+    if found:
+        yield at, found
+
+
+def _counted(blocks: int, words: bool):
+    """Each row's distinct words or bigrams and how often the texts learnt from have them, by block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, texts, words in zip(batch["part"].to_pylist(), batch["texts"], batch["words"]):
-                part = Part(texts.as_buffer(), words.as_buffer())
+            for name, texts, own in zip(batch["part"].to_pylist(), batch["texts"], batch["words"]):
+                part = Part(texts.as_buffer(), own.as_buffer())
                 learnt = np.repeat(~part.texts["held_out"].to_numpy(zero_copy_only=False), part.sizes)
-                for n, grams, codes in ((1, part.words, part.codes), (2, part.bigrams, part.pairs)):
-                    counts = np.bincount(codes[learnt], minlength=len(grams)).astype(np.int32)
-                    order, sizes = by_block(grams, blocks)
-                    used = np.flatnonzero(sizes)
-                    yield pa.record_batch([
-                        pa.array(np.full(len(used), name)), pa.array(np.full(len(used), n, np.int32)), pa.array(used.astype(np.int32)),
-                        lists(grams[order].view(np.int64), sizes[used]), lists(counts[order], sizes[used])],
-                        ["part", "n", "block", "grams", "counts"])
+                grams, codes = (part.words, part.codes) if words else (part.bigrams, part.pairs[0])
+                counts = np.bincount(codes[learnt], minlength=len(grams)).astype(np.int32)
+                yield messages(name, grams >> HALF if words else grams & LOW, blocks, grams, counts)
     return run
 
 
+def _totals(sent: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(distinct n-grams of a block, their counts over all parts, each part's n-grams by position)."""
+    grams, counts = zip(*(parted(arrays, np.uint64, np.int32) for _, arrays in sent))
+    codes, distinct = pd.factorize(np.concatenate(grams))
+    total = np.bincount(codes, np.concatenate(counts), len(distinct)).astype(np.int64)
+    return distinct, total, np.split(codes, np.cumsum([len(g) for g in grams])[:-1])
+
+
 def steps_of(counts: np.ndarray) -> np.ndarray:
     """The step of the logarithmic scale that a count reaches; 1 for a count of 1."""
     return np.minimum(1 + np.floor(np.log(np.maximum(counts, 1)) / np.log(STEP) + 1e-9), MAX_STEPS).astype(np.int64)
@@ -160,42 +220,57 @@ def steps_in(bits: np.ndarray, grams: np.ndarray) -> np.ndarray:
     return reached
 
 
-#: ``tokens`` and ``distinct`` of the single words learnt stand in one row of each block.
-ANSWERS = "part long, n int, block int, steps binary, counts binary, tokens long, distinct long"
-
-
-def _answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Builds each block from the counts of all rows and asks it for every row's
-    n-grams; for single words the exact counts are returned as well."""
-    def close() -> pa.RecordBatch:
-        n, block = at
-        codes, distinct = pd.factorize(np.concatenate(grams).view(np.uint64))
-        total = np.bincount(codes, np.concatenate(counts), len(distinct)).astype(np.int64)
-        learnt = total > 0
-        steps = steps_in(filter_block(distinct[learnt], total[learnt]), distinct)
-        cuts = np.cumsum([len(g) for g in grams])[:-1]
-        own = np.split(codes, cuts)
-        rest = [0] * (len(parts) - 1)
-        return pa.record_batch([
-            pa.array(parts, pa.int64()), pa.array([n] * len(parts), pa.int32()), pa.array([block] * len(parts), pa.int32()),
-            pa.array([steps[c].tobytes() for c in own], pa.binary()),
-            pa.array([total[c].tobytes() if n == 1 else b"" for c in own], pa.binary()),
-            pa.array([int(total.sum()) if n == 1 else 0, *rest], pa.int64()),
-            pa.array([int(learnt.sum()) if n == 1 else 0, *rest], pa.int64())],
-            ["part", "n", "block", "steps", "counts", "tokens", "distinct"])
-
-    at, parts, grams, counts = None, [], [], []
-    for batch in batches:
-        for part, n, block, g, c in zip(*(batch[name].to_pylist() for name in ("part", "n", "block")), batch["grams"], batch["counts"]):
-            if at != (n, block):
-                if at:
-                    yield close()
-                at, parts, grams, counts = (n, block), [], [], []
-            parts.append(part)
-            grams.append(g.values.to_numpy())
-            counts.append(c.values.to_numpy())
-    if at:
-        yield close()
+def _bigram_steps(blocks: int):
+    """Builds each block of the filter from the counts of all rows and asks it for every row's
+    bigrams. Bigrams that no text learnt from has are not asked, as a false answer would add to
+    the chances of their first word. What the filter says of each first word's bigrams goes
+    on to the blocks of words, from no part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, sent in _by_blocks(batches):
+            distinct, total, own = _totals(sent)
+            learnt = np.flatnonzero(total)
+            steps = np.zeros(len(distinct), np.uint8)
+            steps[learnt] = steps_in(filter_block(distinct[learnt], total[learnt]), distinct[learnt])
+            yield pa.record_batch([
+                pa.array([part for part, _ in sent], pa.int64()), pa.array([block] * len(sent), pa.int32()),
+                pa.array([steps[codes].tobytes() for codes in own], pa.binary())], ["part", "block", "arrays"])
+            codes, first = pd.factorize(distinct[learnt] >> HALF)
+            yield messages(None, first, blocks, first, np.bincount(codes, middle_of(steps[learnt]), len(first)),
+                           np.bincount(codes, minlength=len(first)))
+    return run
+
+
+#: ``tokens`` and ``distinct`` of the words learnt stand in one row of each block.
+WORD_ANSWERS = f"{MESSAGES}, tokens long, distinct long"
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For every row's words: their exact count, the sum of their bigrams' counts and their followers."""
+    for block, received in _by_blocks(batches):
+        sent = [(part, arrays) for part, arrays in received if part is not None]
+        distinct, total, own = _totals(sent)
+        group, first = pd.factorize(distinct >> HALF)
+        sums, followers = np.zeros(len(first)), np.zeros(len(first), np.int64)
+        place = pd.Index(first)
+        for part, arrays in received:
+            if part is None:
+                words, times, different = parted(arrays, np.uint64, np.float64, np.int64)
+                at = place.get_indexer(words)
+                sums[at] += times
+                followers[at] += different
+        answers = (total, sums[group], followers[group])
+        rest = [0] * (len(sent) - 1)
+        yield pa.record_batch([
+            pa.array([part for part, _ in sent], pa.int64()), pa.array([block] * len(sent), pa.int32()),
+            pa.array([joined(*(values[codes] for values in answers)) for codes in own], pa.binary()),
+            pa.array([int(total.sum()), *rest], pa.int64()), pa.array([int((total > 0).sum()), *rest], pa.int64())],
+            ["part", "block", "arrays", "tokens", "distinct"])
+
+
+def chances(times: np.ndarray, sums: np.ndarray, followers: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """The chance of each bigram's second word after its first; the word's own share after a
+    first word never seen."""
+    return np.where(followers > 0, (times + followers * share) / np.maximum(sums + followers, 1), share)
 
 
 SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -203,31 +278,26 @@ SCORES = "id long, held_out boolean, n_tokens long, n_known long, train_tokens l
 
 def _scored(blocks: int, tokens: int, distinct: int):
     """Scores of a row's texts from what the blocks answered."""
-    def share(counts: np.ndarray) -> np.ndarray:
-        return (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
-
-    def returned(answers: pa.Table, n: int, column: str, kind: type, grams: np.ndarray) -> np.ndarray:
-        own = answers.filter(pc.equal(answers["n"], n)).sort_by("block")
-        values = np.empty(len(grams), kind)
-        values[by_block(grams, blocks)[0]] = np.frombuffer(b"".join(own[column].to_pylist()), kind)
-        return values
+    def returned(answers: pa.Table, words: bool, keys: np.ndarray, *kinds: type) -> list[np.ndarray]:
+        own = answers.filter(pc.equal(answers["words"], words)).sort_by("block")["arrays"].to_pylist()
+        order, _ = by_block(keys, blocks)
+        found = []
+        for values in zip(*(parted(arrays, *kinds) for arrays in own)):
+            found.append(np.empty(len(keys), values[0].dtype))
+            found[-1][order] = np.concatenate(values)
+        return found
 
     def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
         part = Part(texts["texts"][0].as_buffer(), texts["words"][0].as_buffer())
-        exact = returned(answers, 1, "counts", np.int64, part.words)
-        alone = middle_of(returned(answers, 1, "steps", np.uint8, part.words))
-        both = middle_of(returned(answers, 2, "steps", np.uint8, part.bigrams))
-        # Texts begin as often as they end. A bigram's probability is its share of its
-        # first word, mixed with the second word's own share.
-        seen = np.append(alone, alone[part.words == END])[part.first]
-        weight = np.where(seen > 0, BIGRAM_WEIGHT, 0.0)
-        follows = np.minimum(both / np.maximum(seen, 1), 1.0)
-        score = np.log10(weight * follows + (1 - weight) * share(alone)[part.second])
+        counts, sums, followers = returned(answers, True, part.words >> HALF, np.int64, np.float64, np.int64)
+        steps, = returned(answers, False, part.bigrams & LOW, np.uint8)
+        share = (counts + 0.5) / (tokens + 0.5 * (distinct + 1))
+        pairs, first, second = part.pairs
+        score = np.log10(chances(middle_of(steps), sums[first], followers[first], share[second]))
         summed = lambda values: np.add.reduceat(values, part.starts)
         return pa.table([
-            part.texts["id"], part.texts["held_out"], pa.array(part.sizes), pa.array(summed((exact > 0).astype(np.int64)[part.codes])),
-            pa.array(np.full(len(part.sizes), tokens)), pa.array(summed(np.log10(share(exact))[part.codes])),
-            pa.array(summed(score[part.pairs]))],
+            part.texts["id"], part.texts["held_out"], pa.array(part.sizes), pa.array(summed((counts > 0).astype(np.int64)[part.codes])),
+            pa.array(np.full(len(part.sizes), tokens)), pa.array(summed(np.log10(share)[part.codes])), pa.array(summed(score[pairs]))],
             ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -252,10 +322,16 @@ def scored_documents(docs: DataFrame, held_out: "F.Column", id_column: str = "do
      .write.bucketBy(blocks, "part").option("compression", "none").option("path", scratch_path(spark, "numbered-texts"))
      .saveAsTable(name))
     stored = spark.table(name)
-    answers = written(stored.mapInArrow(_counted(blocks), COUNTS).repartition(blocks, "n", "block")
-                      .sortWithinPartitions("n", "block").mapInArrow(_answered, ANSWERS), "ngram-steps")
-    total = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    return (stored.groupBy("part").cogroup(answers.select("part", "n", "block", "steps", "counts").groupBy("part"))
+    spark.sql(f"DROP TABLE {name}")  # The files stay; only the name goes.
+    at_blocks = lambda sent: sent.repartition(blocks, "block").sortWithinPartitions("block")
+    pairs = written(at_blocks(stored.mapInArrow(_counted(blocks, words=False), MESSAGES))
+                    .mapInArrow(_bigram_steps(blocks), MESSAGES), "bigram-steps")
+    words = written(at_blocks(stored.mapInArrow(_counted(blocks, words=True), MESSAGES).unionAll(pairs.where("part is null")))
+                    .mapInArrow(_word_counts, WORD_ANSWERS), "word-counts")
+    total = words.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    answers = (pairs.where("part is not null").withColumn("words", F.lit(False))
+               .unionAll(words.select("part", "block", "arrays", F.lit(True))))
+    return (stored.groupBy("part").cogroup(answers.groupBy("part"))
             .applyInArrow(_scored(blocks, *total), SCORES).withColumnRenamed("id", id_column))
 
 

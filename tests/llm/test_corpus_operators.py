@@ -148,6 +148,50 @@ def test_scores(docs):
         assert r.base_score == pytest.approx(base[r.doc_id]) and r.train_tokens == n and r.score < 0
 
 
+def test_chances_of_bigrams(spark):
+    """Scores equal a model counted in plain Python, whose chances sum to one after every word."""
+    own = random.Random(11)
+    texts = [" ".join(own.choices(WORDS[:60], weights=range(60, 0, -1), k=own.randrange(30))) for _ in range(300)]
+    rounded = lambda count: float(language_model.middle_of(language_model.steps_of(np.array([count])))[0])
+    learnt = [["<s>", *text.split(), "</s>"] for k, text in enumerate(texts) if k % 4]
+    words = Counter(word for text in learnt for word in text[1:])
+    pairs = {pair: rounded(n) for pair, n in Counter(p for text in learnt for p in zip(text, text[1:])).items()}
+    sums, followers = Counter(), Counter(first for first, _ in pairs)
+    for (first, _), times in pairs.items():
+        sums[first] += times
+
+    def chance(first, word):
+        share = (words[word] + 0.5) / (words.total() + 0.5 * (len(words) + 1))
+        return float(language_model.chances(*np.array([[pairs.get((first, word), 0)], [sums[first]], [followers[first]], [share]]))[0])
+
+    for first in ("<s>", *words, "never seen"):
+        assert sum(chance(first, word) for word in (*words, "never seen")) == pytest.approx(1)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in language_model.scored_documents(rows, F.col("doc_id") % 4 == 0).collect()}
+    want = [sum(np.log10(chance(*pair)) for pair in zip(["<s>", *text.split()], [*text.split(), "</s>"])) for text in texts]
+    # A membership probe may wrongly succeed for about one bigram in a hundred.
+    assert np.mean([abs(got[k] - score) < 0.02 * abs(score) for k, score in enumerate(want)]) > 0.97
+
+
+def test_held_out_and_repeated_texts(spark):
+    """Word order helps with texts not learnt from, and a text learnt twice is more likely than one learnt once."""
+    own = random.Random(12)
+    follow = {word: own.sample(WORDS, 5) for word in WORDS}
+
+    def text():
+        words = [own.choice(WORDS)]
+        while len(words) < 80:
+            words.append(own.choice(follow[words[-1]] if own.random() < 0.8 else WORDS))
+        return " ".join(words)
+
+    texts = [text() for _ in range(400)]
+    odd = [" ".join(own.choices(WORDS, k=80)) for _ in range(40)]
+    rows = spark.createDataFrame(list(enumerate([*texts, *odd, *odd[:20]])), "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.scored_documents(rows, F.expr("doc_id < 80")).collect()}
+    assert all(got[k].score > got[k].base_score for k in range(80))
+    assert min(got[k].score for k in range(400, 420)) > max(got[k].score for k in range(420, 440))
+
+
 def test_counts_come_back_from_the_filter():
     grams = np.random.default_rng(3).integers(0, 1 << 63, 5000).astype(np.uint64)
     counts = np.random.default_rng(4).geometric(0.05, 5000)
