@@ -136,19 +136,20 @@ def word_starts(data: np.ndarray, offsets: np.ndarray, special: list[bytes]) ->
 
 def numbered_words(data: np.ndarray, offsets: np.ndarray, special: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """(number of each word, words per text, the distinct words by number)."""
-    starts, hashes = [], []
+    codes, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
+    number: dict[bytes, int] = {}
     for lo, hi in chunks(np.diff(offsets)):
-        part = data[offsets[lo]:offsets[hi]]
-        found = word_starts(part, offsets[lo:hi + 1] - offsets[lo], special)
-        hashes.append(mixed(span_hashes(prefix_hashes(part), found, np.append(found[1:], len(part)))))
-        starts.append(found + offsets[lo])
-    starts = np.concatenate([np.empty(0, np.int64), *starts])
-    ends = np.append(starts[1:], len(data))[:len(starts)]
-    codes, firsts = _first_of_each(np.concatenate([np.empty(0, np.uint64), *hashes]))
-    if not same_bytes(data, starts, ends, firsts[codes]):
-        codes, firsts = _first_of_each(np.array([data[a:b].tobytes() for a, b in zip(starts, ends)], object))
-    raw = data.tobytes()
-    return codes, np.diff(np.searchsorted(starts, offsets)), [raw[a:b] for a, b in zip(starts[firsts], ends[firsts])]
+        part, bounds = data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]
+        starts = word_starts(part, bounds, special)
+        ends = np.append(starts[1:], len(part))[:len(starts)]
+        own, firsts = _first_of_each(mixed(span_hashes(prefix_hashes(part), starts, ends)))
+        if not same_bytes(part, starts, ends, firsts[own]):
+            own, firsts = _first_of_each(np.array([part[a:b].tobytes() for a, b in zip(starts, ends)], object))
+        raw = part.tobytes()
+        names = [number.setdefault(raw[a:b], len(number)) for a, b in zip(starts[firsts].tolist(), ends[firsts].tolist())]
+        codes.append(np.array(names, np.int32)[own])
+        counts.append(np.diff(np.searchsorted(starts, bounds)))
+    return np.concatenate(codes), np.concatenate(counts), list(number)
 
 
 def _first_of_each(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
