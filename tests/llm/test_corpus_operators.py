@@ -260,3 +260,63 @@ def test_measures_equal_a_plain_count():
     for _ in range(600):
         text = "".join(own.choice(pieces) + own.choice([" ", " ", "\n", ""]) for _ in range(own.randrange(120)))
         assert quality_rules.measures(text.encode()) == plain(text)
+
+
+def rated(own: random.Random, n: int = 240) -> list[tuple[int, str, int]]:
+    """(id, text, grade): the higher the grade, the more of its words are from the first hundred."""
+    return [(k, " ".join(own.choice(WORDS[:100] if own.random() < (k % 3) / 2 else WORDS[200:]) for _ in range(40)), k % 3)
+            for k in range(n)]
+
+
+def test_grades_equal_a_plain_sum(spark):
+    """Expected grades from one batch equal those summed word by word."""
+    rows = rated(random.Random(21))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    examples = pa.Table.from_batches(list(ordinal_quality._examples([
+        pa.record_batch([pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows], pa.int32())], ["text", "label"])])))
+    model = ordinal_quality.train(toxicity.sparse_rows(examples), examples["label"].to_numpy().astype(np.int64), 3)
+    assert model.thresholds[0] < model.thresholds[1]
+
+    def plain(text: str) -> float:
+        words = text.encode().split()
+        place = sum(model.weights[ordinal_quality.REPEATED] for a, b in zip(words, words[1:]) if a == b)
+        for word in words:
+            _, index, value = ordinal_quality.text_features(np.frombuffer(word, np.uint8), np.array([0, len(word)]))
+            place += sum(model.weights[i] * v for i, v in zip(index, value))
+        return sum(1 - 1 / (1 + np.exp(place / len(words) - cut)) for cut in model.thresholds)
+
+    got = {r.doc_id: r.expected_grade for r in ordinal_quality.graded_documents(docs, docs.select("doc_id", "grade"), 3).collect()}
+    assert np.mean([abs(got[k] - plain(text)) < 1e-3 for k, text, _ in rows]) == 1
+    assert np.corrcoef([got[k] for k, *_ in rows], [grade for *_, grade in rows])[0, 1] > 0.9
+
+
+def test_toxicity_equals_a_plain_sum(spark):
+    rows = [(k, text, int(grade == 0)) for k, text, grade in rated(random.Random(22)) if grade != 1]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    batch = pa.record_batch([pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows], pa.int32())], ["text", "label"])
+    weights = toxicity.train(pa.Table.from_batches(list(toxicity._examples([batch]))))
+    got = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, docs.select("doc_id", "toxic")).collect()}
+    for k, text, toxic in rows:
+        place = weights[-1] + sum(weights[i] for i in set(toxicity._features([text])[1].tolist()))
+        assert got[k] == pytest.approx(1 / (1 + np.exp(-place)), abs=1e-3)
+        assert (got[k] > 0.5) == toxic
+
+
+def test_classifiers_and_archives_of_empty_tables(spark, tmp_path):
+    none = spark.createDataFrame([], "doc_id long, text string, toxic int, grade int")
+    assert toxicity.toxicity_scores(none, none.select("doc_id", "toxic")).count() == 0
+    assert ordinal_quality.graded_documents(none, none.select("doc_id", "grade"), 3).count() == 0
+    assert warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path)) == 0
+    assert warc.payload_digests(warc.read_archives(spark, str(tmp_path))).count() == 0
+
+
+def test_a_text_of_several_megabytes(spark):
+    """A very long text is read to its end, beside short ones."""
+    long = " ".join(f"{k} {WORDS[k % 300]}" for k in range(300_000))
+    docs = spark.createDataFrame([(1, "short", "a"), (2, long, "a"), (3, long + " Last", "a"), (4, long.upper(), "b")],
+                                 "doc_id long, text string, source string")
+    assert {r.doc_id: r.keep_id for r in exact_dedup.exact_duplicates(docs, keep="largest").collect()} == {1: 1, 2: 4, 3: 3, 4: 4}
+    assert {r.doc_id: r.n_words for r in quality_rules.judged_documents(docs).collect()} == {1: 1, 2: 600_000, 3: 600_001, 4: 600_000}
+    assert {r.doc_id: r.n_tokens for r in language_model.scored_documents(docs, F.lit(False)).collect()} == {1: 2, 2: 600_001, 3: 600_002, 4: 600_001}
+    decoded = {r.doc_id: r.decoded_sha256 for r in bpe.token_digests(docs, bpe.default_tokenizer()).collect()}
+    assert decoded[3] == hashlib.sha256(f"{long} Last".encode()).hexdigest()
