@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimwise.functions.text import is_present
+from claimwise.operators.cleaning import current_claims, drop_repeated_encounters
 from claimwise.plans.cleaning import CLEANED_VIEWS_SQL
 from claimwise.plans.inputs import Inputs
+from claimwise.sources.tables import stored_bytes
 
 #: What is said of a claim whose best policy row passes so many checks.
 DECISIONS = ("unknown_subscriber", "not_in_force", "not_eligible", "disease_not_covered", "covered")
+#: Stored bytes of claims and visits for each part in which episodes are found.
+PART_BYTES = 4 << 20
 
 
 def claims_adjudication(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -81,21 +85,27 @@ def care_episodes(spark: SparkSession, input_dir: str, gap: int = 30) -> DataFra
     """Episodes of care: a patient's claims and hospital visits with at most ``gap`` days
     from one to the next, with the number and the cost of each kind.
 
-    Events are added up per patient and day first, then joined into session windows.
+    Events are added up per patient and day first, then joined into session windows. The
+    number of parts grows with the tables, so that no task holds more rows on larger ones.
     """
     t = Inputs(spark, input_dir)
+    parts = max(spark.sparkContext.defaultParallelism,
+                stored_bytes(spark, input_dir, "claims", "encounters") // PART_BYTES)
+    claims = current_claims(t.raw("claims").repartition(parts, "claim_id"))
+    visits = drop_repeated_encounters(t.raw("encounters").repartition(parts, "encounter_id"))
     none = F.lit(None).cast("decimal(18,2)")
-    events = (t.current_claims.select("patient_id", F.col("claim_date").alias("day"), F.lit(1).alias("claim"),
-                                      F.lit(0).alias("visit"), F.col("claim_amount").alias("claimed"), none.alias("charged"))
-              .unionByName(t.encounters.select("patient_id", F.col("procedure_date").alias("day"), F.lit(0).alias("claim"),
-                                               F.lit(1).alias("visit"), none.alias("claimed"), F.col("total_charges").alias("charged")))
+    events = (claims.select("patient_id", F.col("claim_date").alias("day"), F.lit(1).alias("claim"),
+                            F.lit(0).alias("visit"), F.col("claim_amount").alias("claimed"), none.alias("charged"))
+              .unionByName(visits.select("patient_id", F.col("procedure_date").alias("day"), F.lit(0).alias("claim"),
+                                         F.lit(1).alias("visit"), none.alias("claimed"), F.col("total_charges").alias("charged")))
               .where("patient_id is not null and day is not null"))
-    daily = events.groupBy("patient_id", "day").agg(*(F.sum(c).alias(c) for c in ("claim", "visit", "claimed", "charged")))
+    daily = events.repartition(parts, "patient_id", "day").groupBy("patient_id", "day").agg(
+        *(F.sum(c).alias(c) for c in ("claim", "visit", "claimed", "charged")))
     # Half a day more than the gap: a session ends before its gap is over, and days may
     # be an hour longer or shorter.
     session = F.session_window(F.col("day").cast("timestamp"), f"{24 * gap + 12} hours")
     total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("decimal(28,2)").alias(c)
-    return (daily.groupBy("patient_id", session)
+    return (daily.repartition(parts, "patient_id").groupBy("patient_id", session)
             .agg(F.min("day").alias("episode_start"), F.max("day").alias("episode_end"), F.sum("claim").alias("claims"),
                  F.sum("visit").alias("visits"), total("claimed"), total("charged"))
             .drop("session_window"))

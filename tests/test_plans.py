@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from claimwise.plans import reports
+from claimwise.plans import care, reports
 
 REPORTS = [name for name, _ in reports.ELEVEN_REPORTS] + [
     "rejection_rate_by_hospital", "claims_by_insurer_type", "disease_subgroup_claims",
@@ -51,3 +51,13 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small, name):
     finally:
         for k, v in before.items():
             spark.conf.set(k, v)
+
+
+def test_larger_tables_give_more_parts_of_episodes(spark, sf_small, monkeypatch):
+    """Each part has a bounded share of the tables, whatever the session's partition count."""
+    from result_comparison import rows_of_spark, same_rows
+    base = rows_of_spark(care.care_episodes(spark, sf_small))
+    monkeypatch.setattr(care, "PART_BYTES", 2000, raising=False)
+    found = care.care_episodes(spark, sf_small)
+    assert found.rdd.getNumPartitions() > 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert same_rows(rows_of_spark(found), base)
