@@ -8,6 +8,9 @@ side by side, and what cannot be frequent is never counted.
 
 Which phrases have reached the threshold is told to the tasks by bitmaps of fixed size. A
 false hit only counts a phrase in vain, over a full cycle like the others.
+
+Counts are dealt into parts by the hash of the phrase. They travel and are stored as blocks,
+many in one row, since a row for each of so many rare phrases costs more than counting them.
 """
 
 from __future__ import annotations
@@ -22,10 +25,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimwise.llm.arrays import LOWER, gathered, mixed, prefix_hashes, span_hashes, text_chunks, word_spans
+from claimwise.llm.arrays import LOWER, flat_bytes, gathered, mixed, prefix_hashes, span_hashes, text_chunks, word_spans
 from claimwise.llm.spans import distinct_spans
 from claimwise.llm.tables import documents, written
 from claimwise.session import scratch_path
+from claimwise.sources.tables import stored_bytes
 
 LONGEST = 3
 LEAST = 10
@@ -41,8 +45,16 @@ RANK_PARTS = 64
 PIECES = LOWER.copy()
 PIECES[[ord(c) for c in ".,;:!?\n\v\f\r"]] = 10
 
+#: Stored bytes of text for each part in which phrases are added up.
+PART_BYTES = 4 << 20
+#: Phrases that a task gathers before it sends them to their parts.
+GATHERED = 1 << 18
+
 #: A key is a language, a line feed and a phrase; without a phrase it counts all words.
 COUNTS = "key string, n long"
+#: Many counts in one row: their keys joined, and the arrays of the keys' lengths, of the
+#: counts and of the scans that first counted them.
+BLOCKS = "part int, keys binary, lengths binary, n binary, seen binary"
 
 
 class Words:
@@ -69,15 +81,15 @@ class Words:
         first, last = first[whole], last[whole]
         return first, mixed(span_hashes(self.sums, self.starts[first], self.ends[last]))
 
-    def counted(self, first: np.ndarray, hashes: np.ndarray, words: int) -> tuple[pa.Array, np.ndarray]:
-        """(the distinct phrases, how often each occurs)."""
+    def counted(self, first: np.ndarray, hashes: np.ndarray, words: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """(the distinct phrases, how often each occurs, their hashes)."""
         starts, ends = self.starts[first], self.ends[first + words - 1]
         codes, place = distinct_spans(self.data, starts, ends, hashes)
         sizes = (ends - starts)[place]
         cuts = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
         joined = self.data[gathered(starts[place], sizes)]
         phrases = pa.StringArray.from_buffers(len(place), pa.py_buffer(cuts), pa.py_buffer(joined))
-        return phrases, np.bincount(codes, minlength=len(place))
+        return phrases, np.bincount(codes, minlength=len(place)), hashes[place]
 
 
 def slots(hashes: np.ndarray, lang: str, bits: int) -> np.ndarray:
@@ -90,9 +102,84 @@ def _has(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 6] >> (slots & 63).astype(np.uint64) & np.uint64(1)).astype(bool)
 
 
+def _blocks(counts: pa.Table, part: np.ndarray) -> pa.RecordBatch:
+    """A row of BLOCKS for each part; ``part`` names that of each count."""
+    order = np.argsort(part, kind="stable")
+    numbers, firsts = np.unique(part[order], return_index=True)
+    cuts = np.append(firsts, len(part))
+    data, offsets = flat_bytes(counts["key"].combine_chunks().take(pa.array(order)))
+    columns = [(data, offsets[cuts])]
+    for values in (np.diff(offsets).astype(np.int32), counts["n"].to_numpy()[order], counts["seen"].to_numpy()[order]):
+        columns.append((values, cuts * values.itemsize))
+    return pa.record_batch([pa.array(numbers.astype(np.int32))] + [
+        pa.Array.from_buffers(pa.binary(), len(numbers), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+        for values, at in columns], ["part", "keys", "lengths", "n", "seen"])
+
+
+def _unpacked(blocks: pa.RecordBatch | pa.Table) -> pa.Table:
+    """(key, n, seen) of rows of BLOCKS."""
+    found = []
+    for batch in blocks.to_batches() if isinstance(blocks, pa.Table) else [blocks]:
+        keys, lengths, n, seen = (flat_bytes(batch[c])[0] for c in ("keys", "lengths", "n", "seen"))
+        # Copied, as the arrays may start anywhere in the batch.
+        lengths, n, seen = (np.frombuffer(x.tobytes(), t) for x, t in ((lengths, np.int32), (n, np.int64), (seen, np.int32)))
+        cuts = np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))
+        keys = pa.LargeStringArray.from_buffers(len(n), pa.py_buffer(cuts), pa.py_buffer(keys))
+        found.append(pa.table({"key": keys, "n": n, "seen": seen}))
+    return pa.concat_tables(found)
+
+
+def _merge(least: int, unfinished_from: int):
+    """Adds up the counts of a part. Leaves out rare phrases that have seen every shard."""
+    def run(blocks: pa.Table) -> pa.Table:
+        counts = (_unpacked(blocks).group_by("key", use_threads=False).aggregate([("n", "sum"), ("seen", "min")])
+                  .rename_columns({"n_sum": "n", "seen_min": "seen"}))
+        kept = pc.or_(pc.or_(pc.greater_equal(counts["n"], least), pc.greater_equal(counts["seen"], unfinished_from)),
+                      pc.ends_with(counts["key"], "\n"))
+        counts = counts.filter(kept)
+        return pa.Table.from_batches([_blocks(counts, np.full(len(counts), blocks["part"][0].as_py()))])
+    return run
+
+
+def _frequent(least: int):
+    """The counts of frequent phrases and of all words, one per row."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                counts = _unpacked(batch.slice(k, 1)).select(["key", "n"])
+                counts = counts.filter(pc.or_(pc.greater_equal(counts["n"], least), pc.ends_with(counts["key"], "\n")))
+                yield from counts.cast(pa.schema([("key", pa.string()), ("n", pa.int64())])).to_batches()
+    return run
+
+
+def _dealt(count, scan: int, parts: int):
+    """The counts of a task as BLOCKS, gathered from many texts and dealt by their hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for found in count(batches):
+            held.append(found)
+            rows += len(found)
+            if rows >= GATHERED:
+                yield _sent(held, scan, parts)
+                held, rows = [], 0
+        if held:
+            yield _sent(held, scan, parts)
+        # Python workers live on between tasks.
+        held.clear()
+        pa.default_memory_pool().release_unused()
+    return run
+
+
+def _sent(held: list[pa.RecordBatch], scan: int, parts: int) -> pa.RecordBatch:
+    counts = pa.Table.from_batches(held)
+    counts = counts.append_column("seen", pa.array(np.full(len(counts), scan, np.int32)))
+    return _blocks(counts, (counts["hash"].to_numpy() % np.uint64(parts)).astype(np.int32))
+
+
 def _count(first_cycle: bool, bitmaps: Broadcast):
-    """Counts the phrases whose cycle covers this scan. ``bitmaps`` maps a length to the
-    compressed bitmaps of frequent phrases before this scan, and before the one a cycle ago."""
+    """Counts the phrases whose cycle covers this scan, as (key, n, hash of the phrase).
+    ``bitmaps`` maps a length to the compressed bitmaps of frequent phrases before this scan,
+    and before the one a cycle ago."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {words: [np.frombuffer(zlib.decompress(x), np.uint64) for x in pair] for words, pair in bitmaps.value.items()}
         for batch in batches:
@@ -113,35 +200,37 @@ def _count(first_cycle: bool, bitmaps: Broadcast):
                         active = begun & ~done
                         wanted.append((words + 1, first[active], hashes[active]))
                     if first_cycle:
-                        yield pa.record_batch([pa.array([f"{lang}\n"]), pa.array([len(texts.starts)])], ["key", "n"])
+                        yield pa.record_batch([pa.array([f"{lang}\n"]), pa.array([len(texts.starts)]),
+                                               pa.array([0], pa.uint64())], ["key", "n", "hash"])
                     for words, first, hashes in wanted:
                         if len(first):
-                            phrases, n = texts.counted(first, hashes, words)
+                            phrases, n, hashes = texts.counted(first, hashes, words)
                             keys = pc.binary_join_element_wise(f"{lang}\n", phrases, "")
-                            yield pa.record_batch([keys, pa.array(n)], ["key", "n"])
+                            yield pa.record_batch([keys, pa.array(n), pa.array(hashes)], ["key", "n", "hash"])
     return run
 
 
-def _bits(bits: int):
-    """(length, word of its bitmap, bit in the word) of each phrase."""
+def _bits(bits: int, least: int, longest: int):
+    """(length, word of its bitmap, bit in the word) of each frequent phrase but the longest."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for (lang, words), rows in batch.to_pandas().groupby(["lang", "words"]):
-                phrases = rows["phrase"].str.encode("utf-8")
-                ends = np.cumsum(phrases.str.len().to_numpy(np.int64))
-                sums = prefix_hashes(np.frombuffer(b"".join(phrases), np.uint8))
-                at = slots(mixed(span_hashes(sums, np.concatenate(([0], ends[:-1])), ends)), lang, bits)
+        for counts in _frequent(least)(batches):
+            halves = pc.split_pattern(counts["key"], "\n", max_splits=1, reverse=True)
+            phrase = pc.list_element(halves, 1)
+            rows = pa.table({"lang": pc.list_element(halves, 0), "words": pc.add(pc.count_substring(phrase, " "), 1), "phrase": phrase})
+            rows = rows.filter(pc.and_(pc.not_equal(phrase, ""), pc.less(rows["words"], longest)))
+            for (lang, words), own in rows.to_pandas().groupby(["lang", "words"]):
+                data, offsets = flat_bytes(pa.array(own["phrase"], pa.string()))
+                at = slots(mixed(span_hashes(prefix_hashes(data), offsets[:-1], offsets[1:])), lang, bits)
                 yield pa.record_batch([pa.array(np.full(len(at), words, np.int32)), pa.array(at >> 6),
                                        pa.array((np.uint64(1) << (at & 63).astype(np.uint64)).view(np.int64))],
                                       ["words", "at", "bit"])
     return run
 
 
-def frequent_bitmaps(frequent: DataFrame, longest: int) -> dict[int, bytes]:
-    """For every length but the greatest, a compressed bitmap of the ``frequent`` phrases.
-    At most BITMAP / 64 rows of each length reach the driver."""
-    rows = (frequent.where(F.col("words").between(1, longest - 1)).select("lang", "words", "phrase")
-            .mapInArrow(_bits(BITMAP), "words int, at long, bit long").groupBy("words", "at")
+def frequent_bitmaps(counts: DataFrame, least: int, longest: int) -> dict[int, bytes]:
+    """For every length but the greatest, a compressed bitmap of the frequent phrases in
+    these BLOCKS. At most BITMAP / 64 rows of each length reach the driver."""
+    rows = (counts.mapInArrow(_bits(BITMAP, least, longest), "words int, at long, bit long").groupBy("words", "at")
             .agg(F.bit_or("bit").alias("bits")).toArrow())
     words, found = rows["words"].to_numpy(), {}
     for length in range(1, longest):
@@ -172,23 +261,21 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
     (docs.select("lang", "text", (F.monotonically_increasing_id() % shards).alias("shard"))
      .write.partitionBy("shard").option("compression", "zstd").parquet(path))
     texts = spark.read.schema("lang string, text string, shard long").parquet(path)
+    parts = 1 + stored_bytes(spark, path) // PART_BYTES
     none = dict.fromkeys(range(1, longest), zlib.compress(bytes(BITMAP // 8), 1))
     before = [none]  # the bitmaps before each scan
     counts, scan = None, 0
-    is_total = F.endswith("key", F.lit("\n"))
     while True:
         now, ago = before[scan], before[scan - shards] if scan >= shards else none
         if scan >= shards and now == ago:
-            return _phrases(counts.where((F.col("n") >= least) | is_total))
+            return _phrases(counts.mapInArrow(_frequent(least), COUNTS))
         bitmaps = spark.sparkContext.broadcast({words: (now[words], ago[words]) for words in now})
         part = (texts.where(F.col("shard") == scan % shards).select("lang", "text")
-                .mapInArrow(_count(scan < shards, bitmaps), COUNTS).withColumn("seen", F.lit(scan)))
+                .mapInArrow(_dealt(_count(scan < shards, bitmaps), scan, parts), BLOCKS))
         # A phrase was counted from the scan that first met it on, or from an earlier one.
-        unfinished = F.col("seen") + shards - 1 > scan
         counts = written((part if counts is None else counts.unionByName(part))
-                         .groupBy("key").agg(F.sum("n").alias("n"), F.min("seen").alias("seen"))
-                         .where((F.col("n") >= least) | is_total | unfinished), "phrase-counts")
-        before.append(frequent_bitmaps(_phrases(counts.where(F.col("n") >= least)), longest))
+                         .groupBy("part").applyInArrow(_merge(least, scan - shards + 2), BLOCKS), "phrase-counts")
+        before.append(frequent_bitmaps(counts, least, longest))
         scan += 1
 
 

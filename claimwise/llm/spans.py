@@ -12,8 +12,10 @@ def same_bytes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, like: np.
     lengths = ends - starts
     if not np.array_equal(lengths, lengths[like]):
         return False
+    others = np.flatnonzero(like != np.arange(len(like)))
+    starts, lengths, like = starts[others], lengths[others], starts[like[others]]
     return all(np.array_equal(data[gathered(starts[lo:hi], lengths[lo:hi])],
-                              data[gathered(starts[like[lo:hi]], lengths[lo:hi])])
+                              data[gathered(like[lo:hi], lengths[lo:hi])])
                for lo, hi in chunks(lengths))
 
 

@@ -10,7 +10,7 @@ from claimwise.functions.text import is_present
 from claimwise.operators.cleaning import current_claims, drop_repeated_encounters
 from claimwise.plans.cleaning import CLEANED_VIEWS_SQL
 from claimwise.plans.inputs import Inputs
-from claimwise.sources.tables import stored_bytes
+from claimwise.sources.tables import stored_bytes, table_path
 
 #: What is said of a claim whose best policy row passes so many checks.
 DECISIONS = ("unknown_subscriber", "not_in_force", "not_eligible", "disease_not_covered", "covered")
@@ -90,7 +90,7 @@ def care_episodes(spark: SparkSession, input_dir: str, gap: int = 30) -> DataFra
     """
     t = Inputs(spark, input_dir)
     parts = max(spark.sparkContext.defaultParallelism,
-                stored_bytes(spark, input_dir, "claims", "encounters") // PART_BYTES)
+                stored_bytes(spark, *(table_path(input_dir, name) for name in ("claims", "encounters"))) // PART_BYTES)
     claims = current_claims(t.raw("claims").repartition(parts, "claim_id"))
     visits = drop_repeated_encounters(t.raw("encounters").repartition(parts, "encounter_id"))
     none = F.lit(None).cast("decimal(18,2)")
